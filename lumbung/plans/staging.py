@@ -13,14 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.operators.dedup import keep_greatest
-from lumbung.operators.merge import append, pair_with_history, rows_absent_from_batch, upsert
+from lumbung.operators.merge import append, upsert
 from lumbung.plans.extract import (
     ORDER_EXTRACT_ALL_DAYS_SQL,
     USER_EXTRACT_ALL_DAYS_SQL,
     all_order_lines_extract,
     all_users_extract,
-    order_extract_sql,
-    order_lines_extract,
     user_extract_sql,
     users_extract,
 )
@@ -65,26 +63,11 @@ def upsert_user_rows(history: DataFrame, batch: DataFrame) -> DataFrame:
     return upsert(history, batch, USER_KEY)
 
 
-# The demonstration merge: history of Q1 2024, and a batch overlapping its last
-# week whose values differ, so that the winner shows.
+# Date ranges of the append example: Q1 history and a batch overlapping its last week.
 HISTORY_DAYS = ("2024-01-01", "2024-03-31")
 BATCH_DAYS = ("2024-03-25", "2024-04-07")
 
 
-def resent_order_batch(src: Sources) -> DataFrame:
-    """Order batch of BATCH_DAYS with subtotal raised by 1.00, as a re-sent batch with edits."""
-    batch = order_lines_extract(src, *BATCH_DAYS)
-    return batch.withColumn("subtotal", (F.col("subtotal") + F.lit(1)).cast("decimal(18,2)"))
-
-
-def resent_user_batch(src: Sources) -> DataFrame:
-    """User batch of BATCH_DAYS whose missing external ids were assigned and phones edited."""
-    batch = users_extract(src, *BATCH_DAYS)
-    return batch.withColumn(
-        "bosnet_id", F.coalesce(F.col("bosnet_id"), F.concat(F.lit("NEW-"), F.col("user_id").cast("string")))
-    ).withColumn("phone", F.concat(F.col("phone"), F.lit("#")))
-
-
 def write_staging(spark: SparkSession, rows: DataFrame, label: str, schema) -> DataFrame:
     """Publish rows as a staging table in a fresh folder and return the table read back."""
     store = VersionedStore(spark, new_run_dir(spark, label))
@@ -104,46 +87,13 @@ def initial_load_user_staging(spark: SparkSession, source_dir: str) -> DataFrame
     return write_staging(spark, rows, "user-staging", USER_STAGING)
 
 
-def upsert_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge an edited order batch into Q1 order history; batch rows replace whole rows."""
-    src = load_sources(spark, source_dir)
-    return upsert_orders(order_lines_extract(src, *HISTORY_DAYS), resent_order_batch(src))
-
-
-def upsert_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge an edited user batch into Q1 user history on (user_id, bosnet_id)."""
-    src = load_sources(spark, source_dir)
-    return upsert_user_rows(users_extract(src, *HISTORY_DAYS), resent_user_batch(src))
-
-
 def append_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Q1 user history with an overlapping batch appended, repeats kept."""
+    """Q1 2024 user extract with the extract of 2024-03-25..2024-04-07 appended, repeats kept."""
     src = load_sources(spark, source_dir)
     return append(users_extract(src, *HISTORY_DAYS), users_extract(src, *BATCH_DAYS))
 
 
-def history_rows_absent_from_batch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """History order lines whose order the new batch does not carry."""
-    src = load_sources(spark, source_dir)
-    return rows_absent_from_batch(order_lines_extract(src, *HISTORY_DAYS), resent_order_batch(src), "order_id")
-
-
-def compare_batch_with_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each batch line beside the history line of the same order and product."""
-    src = load_sources(spark, source_dir)
-    paired = pair_with_history(
-        resent_order_batch(src),
-        order_lines_extract(src, *HISTORY_DAYS),
-        ORDER_KEY,
-        ["subtotal", "total"],
-        ["subtotal", "total"],
-    )
-    return paired.select(
-        "order_id", "product_id", "batch_subtotal", "history_subtotal", "batch_total", "history_total", "matched"
-    )
-
-
-def _keep_greatest_sql(rows_sql: str, keys, columns) -> str:
+def keep_greatest_sql(rows_sql: str, keys, columns) -> str:
     order = ", ".join(f"{c} DESC NULLS LAST" for c in columns if c not in keys)
     cols = ", ".join(columns)
     return (
@@ -152,7 +102,7 @@ def _keep_greatest_sql(rows_sql: str, keys, columns) -> str:
     )
 
 
-def _upsert_sql(history_sql: str, batch_sql: str, keys, columns) -> str:
+def upsert_sql(history_sql: str, batch_sql: str, keys, columns) -> str:
     order = ", ".join(["side__ DESC"] + [f"{c} DESC NULLS LAST" for c in columns if c not in keys])
     cols = ", ".join(columns)
     return (
@@ -162,33 +112,9 @@ def _upsert_sql(history_sql: str, batch_sql: str, keys, columns) -> str:
     )
 
 
-ORDER_STAGING_SQL = _keep_greatest_sql(ORDER_EXTRACT_ALL_DAYS_SQL, ORDER_KEY, ORDER_STAGING_COLUMNS)
-USER_STAGING_SQL = _keep_greatest_sql(USER_EXTRACT_ALL_DAYS_SQL, USER_KEY, USER_STAGING_COLUMNS)
+ORDER_STAGING_SQL = keep_greatest_sql(ORDER_EXTRACT_ALL_DAYS_SQL, ORDER_KEY, ORDER_STAGING_COLUMNS)
+USER_STAGING_SQL = keep_greatest_sql(USER_EXTRACT_ALL_DAYS_SQL, USER_KEY, USER_STAGING_COLUMNS)
 
-_ORDER_COLS_WITH_RAISED_SUBTOTAL = ", ".join(
-    "CAST(subtotal + 1 AS DECIMAL(18,2)) AS subtotal" if c == "subtotal" else c for c in ORDER_STAGING_COLUMNS
-)
-RESENT_ORDER_BATCH_SQL = f"SELECT {_ORDER_COLS_WITH_RAISED_SUBTOTAL} FROM ({order_extract_sql(*BATCH_DAYS)}) b"
-_USER_COLS_EDITED = ", ".join(
-    "coalesce(bosnet_id, 'NEW-' || CAST(user_id AS VARCHAR)) AS bosnet_id"
-    if c == "bosnet_id"
-    else ("phone || '#' AS phone" if c == "phone" else c)
-    for c in USER_STAGING_COLUMNS
-)
-RESENT_USER_BATCH_SQL = f"SELECT {_USER_COLS_EDITED} FROM ({user_extract_sql(*BATCH_DAYS)}) b"
-ORDER_HISTORY_SQL = order_extract_sql(*HISTORY_DAYS)
-USER_HISTORY_SQL = user_extract_sql(*HISTORY_DAYS)
-
-UPSERT_ORDER_LINES_SQL = _upsert_sql(ORDER_HISTORY_SQL, RESENT_ORDER_BATCH_SQL, ORDER_KEY, ORDER_STAGING_COLUMNS)
-UPSERT_USERS_SQL = _upsert_sql(USER_HISTORY_SQL, RESENT_USER_BATCH_SQL, USER_KEY, USER_STAGING_COLUMNS)
-APPEND_USERS_SQL = f"SELECT * FROM ({USER_HISTORY_SQL}) h UNION ALL SELECT * FROM ({user_extract_sql(*BATCH_DAYS)}) b"
-HISTORY_ROWS_ABSENT_FROM_BATCH_SQL = (
-    f"SELECT * FROM ({ORDER_HISTORY_SQL}) h WHERE NOT EXISTS "
-    f"(SELECT 1 FROM ({RESENT_ORDER_BATCH_SQL}) b WHERE b.order_id = h.order_id)"
-)
-COMPARE_BATCH_WITH_HISTORY_SQL = (
-    "SELECT b.order_id, b.product_id, b.subtotal AS batch_subtotal, h.subtotal AS history_subtotal, "
-    "b.total AS batch_total, h.total AS history_total, h.order_id IS NOT NULL OR h.found__ IS NOT NULL AS matched "
-    f"FROM ({RESENT_ORDER_BATCH_SQL}) b LEFT JOIN (SELECT *, TRUE AS found__ FROM ({ORDER_HISTORY_SQL}) x) h "
-    "ON b.order_id IS NOT DISTINCT FROM h.order_id AND b.product_id IS NOT DISTINCT FROM h.product_id"
+APPEND_USERS_SQL = (
+    f"SELECT * FROM ({user_extract_sql(*HISTORY_DAYS)}) h UNION ALL SELECT * FROM ({user_extract_sql(*BATCH_DAYS)}) b"
 )
