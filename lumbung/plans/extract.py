@@ -20,10 +20,12 @@ adaptive execution splits a hot customer. Lines join the orders on order id.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumbung.functions.calendar import JAKARTA, LocalCalendar
+from lumbung.functions.calendar import JAKARTA, LocalCalendar, as_date
 from lumbung.functions.columns import full_name, normalize_code, point_to_text
 from lumbung.operators.lookups import checked_broadcast
 from lumbung.sources.schemas import ORDER_STAGING_COLUMNS, USER_STAGING_COLUMNS
@@ -257,3 +259,20 @@ ORDER_EXTRACT_ALL_DAYS_SQL = ORDER_EXTRACT_SQL_TEMPLATE.format(where="o.created_
 USER_EXTRACT_ALL_DAYS_SQL = USER_EXTRACT_SQL_TEMPLATE.format(where="u.created_at IS NOT NULL")
 EXTRACT_ORDER_LINES_SQL = order_extract_sql(ORDER_EXTRACT_FIRST, ORDER_EXTRACT_LAST)
 EXTRACT_USERS_SQL = user_extract_sql(USER_EXTRACT_FIRST, USER_EXTRACT_LAST)
+
+
+LAST_SEVEN_DAYS_RUN_DATE = "2024-03-11"
+
+
+def last_seven_days(run_date) -> tuple[str, str]:
+    """The seven local days ending the day before ``run_date``."""
+    day = as_date(run_date)
+    return (day - dt.timedelta(days=7)).isoformat(), (day - dt.timedelta(days=1)).isoformat()
+
+
+def extract_last_seven_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order extract of the seven local days before 2024-03-11."""
+    return order_lines_extract(load_sources(spark, source_dir), *last_seven_days(LAST_SEVEN_DAYS_RUN_DATE))
+
+
+EXTRACT_LAST_SEVEN_DAYS_SQL = order_extract_sql(*last_seven_days(LAST_SEVEN_DAYS_RUN_DATE))
