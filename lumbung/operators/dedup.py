@@ -3,22 +3,23 @@
 Rows sharing a key (NULL equal to NULL) collapse to the one that is greatest
 on the ranking columns taken in order, each compared descending with NULL
 lowest. This is a deterministic total order, so reruns and independent
-implementations pick the same survivor.
+implementations pick the same survivor; rows that tie on every ranking column
+are identical, so it does not matter which of them is kept.
 
-It runs as one aggregation of ``max(struct(...))``: Spark's struct ordering
-compares fields left to right with NULL smallest, which is exactly the rule.
-The partial aggregate runs before the shuffle, so repeated keys are reduced
-map-side and a hot key never ships all of its rows to one task.
+It runs as ``row_number() = 1`` over a window partitioned by the key. Spark
+plans that filter as a group limit applied on both sides of the shuffle, so a
+key repeated many times is cut to one row per task before it is shuffled and
+a hot key never ships all of its rows to one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BEST = "__best"
+_RANK = "__rank"
 
 
 def keep_greatest(
@@ -34,7 +35,7 @@ def keep_greatest(
     """
     keys = list(keys)
     ranking = [c for c in (ranking or df.columns) if c not in keys]
-    output = list(output or [c for c in df.columns])
-    best = df.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias(_BEST))
-    cols = [F.col(c) if c in keys else F.col(f"{_BEST}.{c}").alias(c) for c in output]
-    return best.select(*cols)
+    output = list(output or df.columns)
+    window = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in ranking])
+    ranked = df.withColumn(_RANK, F.row_number().over(window))
+    return ranked.where(F.col(_RANK) == 1).select(*output)
