@@ -18,6 +18,7 @@ from lumbung.functions.columns import label_by_rules
 from lumbung.operators.ordering import top_k
 from lumbung.operators.pairs import products_bought_together
 from lumbung.plans import mart
+from lumbung.plans.extract import all_order_lines_extract
 from lumbung.plans.staging import ORDER_STAGING_SQL, USER_STAGING_SQL, order_staging, user_staging
 from lumbung.sources.tables import load_sources
 
@@ -267,12 +268,22 @@ def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def basket_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of orders per count of distinct products."""
-    return basket_sizes(_staging(spark, source_dir))
+    return basket_sizes(staging_keys(load_sources(spark, source_dir)))
+
+
+def staging_keys(src) -> DataFrame:
+    """The (order_id, product_id) keys of order staging.
+
+    Staging keeps exactly one row per distinct key of the extract, so its key
+    set is the extract's distinct keys; reports that need only the keys skip
+    choosing the surviving row.
+    """
+    return all_order_lines_extract(src).select("order_id", "product_id").distinct()
 
 
 def product_pairs_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product pairs that share at least 20 orders."""
-    return products_bought_together(_staging(spark, source_dir), 20)
+    return products_bought_together(staging_keys(load_sources(spark, source_dir)), 20)
 
 
 def approx_daily_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
