@@ -130,9 +130,23 @@ def flatten_orders(orders: DataFrame, src: Sources, calendar: LocalCalendar = JA
     return x.select(*[out[c].alias(c) if c in out else F.col(c) for c in ORDER_STAGING_COLUMNS])
 
 
-def order_lines_extract(src: Sources, first, last, calendar: LocalCalendar = JAKARTA) -> DataFrame:
-    """Order extract for local days first..last inclusive."""
+def order_lines_extract(
+    src: Sources, first, last, calendar: LocalCalendar = JAKARTA, prune_lines: bool = True
+) -> DataFrame:
+    """Order extract for local days first..last inclusive.
+
+    With ``prune_lines``, the id range of the selected orders is looked up
+    first (a small aggregate over the pushed-down day filter) and pushed into
+    the lines scan as ``order_id BETWEEN lo AND hi``. Lines are stored in the
+    order they were written, so Parquet skips the row groups of other days
+    instead of reading the whole history for one day. The filter only removes
+    lines that could not join, so the result is the same either way.
+    """
     orders = src.shop_orders.where(calendar.created_between(F.col("created_at"), first, last))
+    if prune_lines:
+        lo, hi = orders.agg(F.min("id"), F.max("id")).first()
+        lines = src.order_lines.where(F.col("order_id").between(lo, hi)) if lo is not None else src.order_lines.limit(0)
+        src = src.replace(order_lines=lines)
     return flatten_orders(orders, src, calendar)
 
 
