@@ -34,25 +34,34 @@ def pair_counter(flush_pairs: int = _FLUSH_PAIRS):
     time. Built in a function so it ships by value to executors.
     """
 
-    def _pairs_of_runs(orders: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (a, b), a < b, of products sharing an order, for rows sorted by (order, product)."""
+    def _pairs_of_runs(orders: np.ndarray, products: np.ndarray):
+        """Yield (a, b), a < b, of products sharing an order, in chunks of about flush_pairs.
+
+        Rows are sorted by (order, product). Each row pairs with the rows to its
+        right in the same order; rows are taken in slices so that one very large
+        order never materialises all of its pairs at once.
+        """
         n = len(orders)
         if n < 2:
-            empty = np.empty(0, dtype=np.int64)
-            return empty, empty
+            return
         starts = np.flatnonzero(np.r_[True, orders[1:] != orders[:-1]])
         lengths = np.diff(np.r_[starts, n])
         run_end = np.repeat(starts + lengths, lengths)
         after = run_end - np.arange(n) - 1  # partners to the right in the same order
-        total = int(after.sum())
-        if total == 0:
-            empty = np.empty(0, dtype=np.int64)
-            return empty, empty
-        left = np.repeat(np.arange(n), after)
-        first_slot = np.repeat(np.cumsum(after) - after, after)
-        right = left + 1 + (np.arange(total) - first_slot)
-        return products[left], products[right]
-
+        ends = np.cumsum(after)
+        lo = 0
+        while lo < n:
+            base = ends[lo - 1] if lo else 0
+            hi = int(np.searchsorted(ends, base + flush_pairs, side="right"))
+            hi = max(hi, lo + 1)
+            part = after[lo:hi]
+            total = int(part.sum())
+            if total:
+                left = np.repeat(np.arange(lo, hi), part)
+                first_slot = np.repeat(np.cumsum(part) - part, part)
+                right = left + 1 + (np.arange(total) - first_slot)
+                yield products[left], products[right]
+            lo = hi
 
     def _count(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
         frame = pd.DataFrame({"product_a": a, "product_b": b})
@@ -80,25 +89,25 @@ def pair_counter(flush_pairs: int = _FLUSH_PAIRS):
             cut = int(np.searchsorted(orders, last, side="left"))
             carry = rows.iloc[cut:]
             done = rows.iloc[:cut]
-            a, b = _pairs_of_runs(done["order_id"].to_numpy(np.int64), done["product_id"].to_numpy(np.int64))
-            if len(a):
+            for a, b in _pairs_of_runs(done["order_id"].to_numpy(np.int64), done["product_id"].to_numpy(np.int64)):
                 pending_a.append(a)
                 pending_b.append(b)
                 pending += len(a)
-            if pending >= flush_pairs:
-                yield from flush()
+                if pending >= flush_pairs:
+                    yield from flush()
         if len(carry):
-            a, b = _pairs_of_runs(carry["order_id"].to_numpy(np.int64), carry["product_id"].to_numpy(np.int64))
-            if len(a):
+            for a, b in _pairs_of_runs(carry["order_id"].to_numpy(np.int64), carry["product_id"].to_numpy(np.int64)):
                 pending_a.append(a)
                 pending_b.append(b)
                 pending += len(a)
+                if pending >= flush_pairs:
+                    yield from flush()
         yield from flush()
 
     return _count_partition
 
 
-def products_bought_together(items: DataFrame, min_orders: int) -> DataFrame:
+def products_bought_together(items: DataFrame, min_orders: int, flush_pairs: int = _FLUSH_PAIRS) -> DataFrame:
     """(product_a, product_b, orders) for pairs on at least ``min_orders`` orders.
 
     ``items`` has columns order_id and product_id; NULL products are ignored
@@ -109,6 +118,6 @@ def products_bought_together(items: DataFrame, min_orders: int) -> DataFrame:
     frequent = support.where(F.col("n") >= min_orders).select("product_id")
     kept = basket.join(checked_broadcast(frequent), "product_id", "left_semi")
     runs = kept.repartition("order_id").sortWithinPartitions("order_id", "product_id")
-    partial = runs.select("order_id", "product_id").mapInPandas(pair_counter(), PAIR_SCHEMA)
+    partial = runs.select("order_id", "product_id").mapInPandas(pair_counter(flush_pairs), PAIR_SCHEMA)
     totals = partial.groupBy("product_a", "product_b").agg(F.sum("orders").alias("orders"))
     return totals.where(F.col("orders") >= min_orders)

@@ -189,9 +189,21 @@ def flatten_users(users: DataFrame, src: Sources, calendar: LocalCalendar = JAKA
     return x.select(*[out[c].alias(c) if c in out else F.col(c) for c in USER_STAGING_COLUMNS])
 
 
-def users_extract(src: Sources, first, last, calendar: LocalCalendar = JAKARTA) -> DataFrame:
-    """User extract for customers registered on local days first..last inclusive."""
+def users_extract(
+    src: Sources, first, last, calendar: LocalCalendar = JAKARTA, prune_profiles: bool = True
+) -> DataFrame:
+    """User extract for customers registered on local days first..last inclusive.
+
+    With ``prune_profiles``, the id range of the selected users is pushed into
+    the profile scan, as the order extract does for lines.
+    """
     users = src.app_users.where(calendar.created_between(F.col("created_at"), first, last))
+    if prune_profiles:
+        lo, hi = users.agg(F.min("id"), F.max("id")).first()
+        profiles = (
+            src.user_profiles.where(F.col("user_id").between(lo, hi)) if lo is not None else src.user_profiles.limit(0)
+        )
+        src = src.replace(user_profiles=profiles)
     return flatten_users(users, src, calendar)
 
 

@@ -31,9 +31,11 @@ def test_pairs_match_brute_force_with_a_hot_order_and_small_batches(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
         got = {(r.product_a, r.product_b): r.orders for r in products_bought_together(df, 4).collect()}
+        chunked = {(r.product_a, r.product_b): r.orders for r in products_bought_together(df, 4, 5).collect()}
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == brute_pairs(rows, 4)
+    assert chunked == got
 
 
 def test_number_rows_is_dense_and_ordered_across_partitions(spark):
