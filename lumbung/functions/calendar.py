@@ -57,9 +57,28 @@ class LocalCalendar:
         return (utc_ts >= ntz_literal(lo)) & (utc_ts < ntz_literal(hi))
 
 
+    def created_on_previous_day(self, utc_ts: Column, run_date) -> Column:
+        """True for timestamps on the local day before ``run_date`` (the daily window)."""
+        day = as_date(run_date) - dt.timedelta(days=1)
+        return self.created_between(utc_ts, day, day)
+
+    def local_timestamp(self, utc_ts: Column) -> Column:
+        """The local wall-clock time of a UTC timestamp, still zone-free."""
+        return utc_ts + F.make_dt_interval(F.lit(0), F.lit(self.offset_hours))
+
+
 JAKARTA = LocalCalendar(7)
 
 
+def timestamp_text(ts: Column, with_time: bool = True) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' (or 'yyyy-MM-dd') text of a zone-free timestamp.
+
+    Cutting the cast text avoids ``date_format``, which passes through the
+    session time zone.
+    """
+    return F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19 if with_time else 10)
+
+
 def utc_date(ts: Column) -> Column:
     """The calendar date of a UTC timestamp, unshifted."""
     return F.to_date(ts)

@@ -33,3 +33,27 @@ def new_token() -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job under the shared root."""
     return f"{shared_root(spark)}/lumbung-runs/{label}-{new_token()}"
+
+
+# Settings for cluster runs at large scale, applied when building the session.
+# Adaptive execution re-plans joins from measured sizes, splits skewed join
+# partitions (a customer or order with a large share of rows) and coalesces
+# small shuffle partitions; the initial partition count is high so that no
+# shuffle partition of a large table outgrows executor memory.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+}
+
+
+def apply_scale_settings(builder):
+    """A SparkSession builder with ``SCALE_SETTINGS`` applied."""
+    for key, value in SCALE_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder

@@ -82,3 +82,26 @@ def test_rule_lists_have_their_documented_sizes():
     assert len(rules.HUB_BRAND_IDS) == 32
     assert len(rules.NONHUB_BRAND_IDS) == 57
     assert not set(rules.HUB_BRAND_IDS) & set(rules.NONHUB_BRAND_IDS)
+
+
+def test_previous_day_window_and_timestamp_text(spark):
+    from lumbung.functions.calendar import timestamp_text
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2024, 3, 9, 16, 59, 59),), (dt.datetime(2024, 3, 9, 17, 0),), (dt.datetime(2024, 3, 10, 17, 0),)],
+        "ts timestamp_ntz",
+    )
+    kept = df.where(JAKARTA.created_on_previous_day(F.col("ts"), "2024-03-11")).collect()
+    assert [r.ts for r in kept] == [dt.datetime(2024, 3, 9, 17, 0)]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        text = df.select(
+            timestamp_text(JAKARTA.local_timestamp(F.col("ts"))).alias("t"), timestamp_text(F.col("ts"), False).alias("d")
+        ).collect()
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+    assert [(r.t, r.d) for r in text] == [
+        ("2024-03-09 23:59:59", "2024-03-09"),
+        ("2024-03-10 00:00:00", "2024-03-09"),
+        ("2024-03-11 00:00:00", "2024-03-10"),
+    ]
