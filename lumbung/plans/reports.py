@@ -162,6 +162,40 @@ def approx_brand_quantiles(staging: DataFrame, accuracy: int = 10000) -> DataFra
     )
 
 
+def principal_monthly(staging: DataFrame) -> DataFrame:
+    """Per month and brand owner (principal): orders and line subtotal.
+
+    The principal name is kept as staged; a principal id staged under two
+    names gives two rows, like the principal dimension.
+    """
+    rows = staging.select(
+        F.trunc("tanggal", "MM").alias("month"), "principal_id", "principal_name", "order_id", "subtotal"
+    )
+    return rows.groupBy("month", "principal_id", "principal_name").agg(
+        F.countDistinct("order_id").alias("orders"), _sum("subtotal").alias("line_subtotal")
+    )
+
+
+def order_cohorts(staging: DataFrame) -> DataFrame:
+    """Per month: ordering customers split into those ordering for the first time and returning ones.
+
+    A customer's first month is the month of their earliest local order day.
+    Customer-months are distinct per customer, so the hot account of a
+    wholesale buyer is one row per month by the time it is grouped.
+    """
+    active = staging.where(F.col("user_id").isNotNull()).select(
+        "user_id", F.trunc("tanggal", "MM").alias("month")
+    ).distinct()
+    first = active.groupBy("user_id").agg(F.min("month").alias("first_month"))
+    tagged = active.join(first, "user_id")
+    is_new = F.col("month") == F.col("first_month")
+    return tagged.groupBy("month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(is_new, 1)).alias("new_customers"),
+        F.count(F.when(~is_new, 1)).alias("returning_customers"),
+    )
+
+
 def midnight_crossings(staging: DataFrame) -> DataFrame:
     orders = per_order(staging)
     shifted = F.when(utc_date(F.col("order_date")) != F.col("tanggal"), 1).otherwise(0)
@@ -296,6 +330,16 @@ def approx_subtotal_quantiles_by_brand(spark: SparkSession, source_dir: str) ->
     return approx_brand_quantiles(_staging(spark, source_dir))
 
 
+def principal_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly orders and line sales per brand owner."""
+    return principal_monthly(_staging(spark, source_dir))
+
+
+def customer_order_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly ordering customers split into new and returning."""
+    return order_cohorts(_staging(spark, source_dir))
+
+
 def orders_crossing_local_midnight(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per local day, orders whose UTC date differs from it."""
     return midnight_crossings(_staging(spark, source_dir))
@@ -419,3 +463,15 @@ FACT_KEYS_MISSING_DIMENSION_SQL = " UNION ALL ".join(
         ("date", "date_id", mart.DIM_DATE_SQL),
     ]
 )
+PRINCIPAL_MONTHLY_SALES_SQL = (
+    "SELECT CAST(date_trunc('month', tanggal) AS DATE) AS month, principal_id, principal_name, "
+    "count(DISTINCT order_id) AS orders, CAST(sum(subtotal) AS DECIMAL(28,2)) AS line_subtotal "
+    f"FROM {S} s GROUP BY 1, 2, 3"
+)
+CUSTOMER_ORDER_COHORTS_SQL = (
+    "SELECT month, count(*) AS customers, count(*) FILTER (WHERE month = first_month) AS new_customers, "
+    "count(*) FILTER (WHERE month <> first_month) AS returning_customers FROM ("
+    "SELECT a.user_id, a.month, min(a.month) OVER (PARTITION BY a.user_id) AS first_month FROM ("
+    f"SELECT DISTINCT user_id, CAST(date_trunc('month', tanggal) AS DATE) AS month FROM {S} s "
+    "WHERE user_id IS NOT NULL) a) t GROUP BY month"
+)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumbung.operators.lookups import checked_broadcast
 from lumbung.plans.reports import daily_sales
 from lumbung.sources.schemas import ORDER_STAGING
 from lumbung.sources.store import VersionedStore
@@ -35,7 +36,7 @@ def daily_sales_updater(staging_root: str, sales_root: str):
         if not months:
             return
         staging = staging_store.read_parts(months, ORDER_STAGING)
-        recomputed = daily_sales(staging.join(F.broadcast(days), "tanggal", "left_semi"))
+        recomputed = daily_sales(staging.join(checked_broadcast(days), "tanggal", "left_semi"))
         old = sales_store.read_parts([DAILY_PART])
         merged = recomputed if old is None else old.join(days, "tanggal", "left_anti").unionByName(recomputed)
         sales_store.publish({DAILY_PART: merged}, info={"epoch": epoch})

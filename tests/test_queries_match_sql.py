@@ -61,6 +61,8 @@ PAIRS = [
     (reports.fact_with_dimension_names, reports.FACT_WITH_DIMENSION_NAMES_SQL),
     (reports.fact_keys_missing_dimension, reports.FACT_KEYS_MISSING_DIMENSION_SQL),
     (reports.orders_crossing_local_midnight, reports.ORDERS_CROSSING_LOCAL_MIDNIGHT_SQL),
+    (reports.principal_monthly_sales, reports.PRINCIPAL_MONTHLY_SALES_SQL),
+    (reports.customer_order_cohorts, reports.CUSTOMER_ORDER_COHORTS_SQL),
 ]
 
 
