@@ -2,11 +2,12 @@
 
 Orders and their lines (or users and their profiles) arrive as two unbounded
 streams, in any order relative to each other. Both streams are unioned into
-one envelope and grouped by the business key (order id, user id). A keyed
-state store (``applyInPandasWithState``) holds each key's header and rows, so
-a line may arrive before its order and a profile before its user; nothing is
-dropped as late and no watermark closes a key. Each micro-batch emits the
-complete current rows of every key it touched.
+one envelope keyed by the business key (order id, user id). A keyed state
+store (``applyInPandasWithState``) holds each key's header and rows, so a line
+may arrive before its order and a profile before its user; nothing is dropped
+as late and no watermark closes a key. State entries cover blocks of
+neighbouring ids, which keeps the state store's fixed cost per group low.
+Each micro-batch emits the complete current rows of every key it touched.
 
 A ``foreachBatch`` sink flattens those rows with the static lookup tables,
 reduces them exactly as the batch staging does, and replaces the touched keys'
@@ -100,45 +101,61 @@ def user_events(users: DataFrame, profiles: DataFrame) -> DataFrame:
     return u.unionByName(p)
 
 
+BLOCK = "__block"
+
+# Keys (order or user ids) share one state entry per block of this many ids.
+# Streaming state has a fixed cost per group; blocks of neighbouring ids keep
+# that cost low while each entry stays small (a few dozen keys and their rows).
+BLOCK_SIZE = 64
+
+
 def keyed_assembler(key_name: str, header_kind: str, header_fields, row_fields, row_identity: str | None):
-    """Per-key state: the latest header and the rows seen so far.
+    """Per-block state: for every key in the block, its latest header and its rows.
 
     Rows are a multiset (repeats kept) unless ``row_identity`` names a field
     that identifies a row, in which case a re-sent row replaces the old one.
-    Emits the key's complete current rows whenever a header is known: one per
-    row, or one row-less row. Built in a function so it ships by value.
+    For every key touched in a micro-batch whose header is known, emits the
+    key's complete current rows: one per row, or one row-less row. Built in a
+    function so it ships by value to executors.
     """
     header_fields = list(header_fields)
     row_fields = list(row_fields)
     columns = [key_name, "kind", *header_fields, *row_fields]
 
-    def assemble(key, batches, state):
-        if state.exists:
-            header, rows = pickle.loads(state.get[0])
-        else:
-            header, rows = None, []
+    def assemble(block, batches, state):
+        entries = pickle.loads(state.get[0]) if state.exists else {}
+        touched = set()
         for pdf in batches:
             pdf = pdf.astype(object).where(pdf.notna(), None)
             for rec in pdf.to_dict("records"):
+                key = rec[key_name]
+                header, rows = entries.get(key, (None, []))
                 if rec["kind"] == header_kind:
                     header = {f: rec[f] for f in header_fields}
                 else:
                     row = {f: rec[f] for f in row_fields}
                     if row_identity is not None:
                         rows = [r for r in rows if r[row_identity] != row[row_identity]]
-                    rows.append(row)
-        state.update((pickle.dumps((header, rows)),))
-        if header is None:
-            return
-        body = rows or [{f: None for f in row_fields}]
-        out = [{key_name: key[0], "kind": "row", **header, **r} for r in body]
-        yield pd.DataFrame(out, columns=columns)
+                    rows = rows + [row]
+                entries[key] = (header, rows)
+                touched.add(key)
+        state.update((pickle.dumps(entries),))
+        out = []
+        for key in touched:
+            header, rows = entries[key]
+            if header is None:
+                continue
+            for r in rows or [{f: None for f in row_fields}]:
+                out.append({key_name: key, "kind": "row", **header, **r})
+        if out:
+            yield pd.DataFrame(out, columns=columns)
 
     return assemble
 
 
 def _assembled(events: DataFrame, key: str, envelope, assembler) -> DataFrame:
-    return events.groupBy(key).applyInPandasWithState(
+    blocked = events.withColumn(BLOCK, F.floor(F.col(key) / BLOCK_SIZE))
+    return blocked.groupBy(BLOCK).applyInPandasWithState(
         assembler, envelope, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
