@@ -33,22 +33,27 @@ from lumbung.sources.store import VersionedStore
 from lumbung.sources.tables import load_sources
 
 
-def _fact(staging: DataFrame, columns) -> DataFrame:
+def _fact(staging: DataFrame, columns, keyed: bool) -> DataFrame:
     cols = [date_key(utc_date(F.col("order_date"))).alias("date_id") if c == "date_id" else F.col(c) for c in columns]
-    return staging.select(*cols).distinct()
+    projected = staging.select(*cols)
+    # Both key columns are projected, so rows of a staging table with one row
+    # per (order_id, product_id) are already distinct; the shuffle is skipped.
+    return projected if keyed else projected.distinct()
 
 
-def fact_lines(staging: DataFrame) -> DataFrame:
+def fact_lines(staging: DataFrame, keyed: bool = False) -> DataFrame:
     """Keys, both dates, five line measures and seven order measures; whole-row distinct.
 
-    Order measures repeat on every line of an order: only the line measures add up.
+    Order measures repeat on every line of an order: only the line measures
+    add up. ``keyed`` says the input already has one row per
+    (order_id, product_id), as staging built by this library has.
     """
-    return _fact(staging, FACT_COLUMNS)
+    return _fact(staging, FACT_COLUMNS, keyed)
 
 
-def narrow_fact_lines(staging: DataFrame) -> DataFrame:
+def narrow_fact_lines(staging: DataFrame, keyed: bool = False) -> DataFrame:
     """The fact with subtotal, total, total_dpp, total_ppn and total_voucher only."""
-    return _fact(staging, NARROW_FACT_COLUMNS)
+    return _fact(staging, NARROW_FACT_COLUMNS, keyed)
 
 
 def user_dimension(staging: DataFrame) -> DataFrame:
@@ -190,12 +195,12 @@ def _staging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order-line fact over order staging built from a source folder."""
-    return fact_lines(_staging(spark, source_dir))
+    return fact_lines(_staging(spark, source_dir), keyed=True)
 
 
 def fact_order_lines_narrow(spark: SparkSession, source_dir: str) -> DataFrame:
     """The narrow order-line fact over order staging built from a source folder."""
-    return narrow_fact_lines(_staging(spark, source_dir))
+    return narrow_fact_lines(_staging(spark, source_dir), keyed=True)
 
 
 def dim_user(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -205,8 +205,11 @@ def midnight_crossings(staging: DataFrame) -> DataFrame:
 
 
 def fact_with_names(staging: DataFrame) -> DataFrame:
-    """The fact left-joined to five dimensions; repeated dimension ids multiply rows."""
-    fact = mart.fact_lines(staging)
+    """The fact left-joined to five dimensions; repeated dimension ids multiply rows.
+
+    ``staging`` has one row per (order_id, product_id), so the fact is its projection.
+    """
+    fact = mart.fact_lines(staging, keyed=True)
     users = mart.user_dimension(staging).select(F.col("id").alias("u_id"), "customer")
     products = mart.product_dimension(staging).select(F.col("id").alias("p_id"), "product_name")
     brands = mart.brand_dimension(staging).select(F.col("id").alias("b_id"), "productbrand_name")
@@ -231,7 +234,7 @@ DIMENSION_DAYS = ("2024-01-01", "2024-03-31")
 
 def missing_dimension_keys(fact_staging: DataFrame, dim_staging: DataFrame) -> DataFrame:
     """Per dimension, distinct non-NULL fact keys that no dimension row carries."""
-    fact = mart.fact_lines(fact_staging)
+    fact = mart.fact_lines(fact_staging, keyed=True)
     checks = [
         ("user", "user_id", mart.user_dimension(dim_staging)),
         ("product", "product_id", mart.product_dimension(dim_staging)),
