@@ -117,7 +117,7 @@ def flatten_orders(orders: DataFrame, src: Sources, calendar: LocalCalendar = JA
         "ppn",
         "discount",
     )
-    x = o.join(lines, o.order_id == lines.l_order_id, "left")
+    x = _orders_with_lines(o, lines)
     chain = checked_broadcast(product_chain(src))
     x = x.join(chain, x.l_detail_id == chain.pd_id, "left")
     out = {
@@ -130,6 +130,29 @@ def flatten_orders(orders: DataFrame, src: Sources, calendar: LocalCalendar = JA
     return x.select(*[out[c].alias(c) if c in out else F.col(c) for c in ORDER_STAGING_COLUMNS])
 
 
+def _orders_with_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders left-joined to their lines, written so that a hot order can be split.
+
+    Adaptive execution splits skewed partitions of either side of an inner
+    join, but only of the preserved side of an outer join. An order with a very
+    large share of all lines would sit in the lines side of ``orders LEFT JOIN
+    lines``, so the join is an inner join (either side splittable) plus the
+    orders that have no line at all, found by an anti join against the
+    distinct order ids of the lines (pre-aggregated before their shuffle).
+    """
+    matched = orders.join(lines, orders.order_id == lines.l_order_id, "inner")
+    with_lines = lines.select(F.col("l_order_id").alias("order_id")).distinct()
+    lineless = orders.join(with_lines, "order_id", "left_anti")
+    line_cols = [f for f in lines.schema.fields]
+    # Line-less orders are few; hashing them by order id like the matched rows
+    # lets the union keep that partitioning, so later steps keyed by order
+    # (staging's de-duplication, per-order reports) need no further shuffle.
+    lineless = lineless.select(
+        *orders.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in line_cols]
+    ).repartition("order_id")
+    return matched.select(*orders.columns, *[f.name for f in line_cols]).unionByName(lineless)
+
+
 def order_lines_extract(
     src: Sources, first, last, calendar: LocalCalendar = JAKARTA, prune_lines: bool = True
 ) -> DataFrame:
