@@ -28,3 +28,17 @@ def test_staging_and_reports_stay_on_the_jvm(spark, small_dir):
     text = plan_text(daily_sales(order_staging(load_sources(spark, small_dir))))
     assert "Python" not in text
     assert "CartesianProduct" not in text
+
+
+def test_staging_reuses_the_order_partitioning_of_the_line_join(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(order_staging(load_sources(spark, small_dir)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = text.split("\n")
+    window = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line)
+    union = next(i for i, line in enumerate(lines) if "Union" in line)
+    assert window < union
+    assert not any("Exchange" in line for line in lines[window:union])
+    assert "SortMergeJoin" in text and ", Inner" in text
