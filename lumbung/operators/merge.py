@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumbung.operators.dedup import keep_greatest
+from lumbung.operators.lookups import checked_broadcast
 
 _SIDE = "__side"
 
 
-def upsert(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """History and batch merged on ``keys`` (NULL equal to NULL); batch rows win whole."""
+def _ranked_union(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     columns = history.columns
     tagged = history.select(F.lit(0).alias(_SIDE), *columns).unionByName(
         batch.select(F.lit(1).alias(_SIDE), *columns)
@@ -30,6 +30,29 @@ def upsert(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     return keep_greatest(tagged, keys, ranking=ranking, output=columns)
 
 
+def upsert(history: DataFrame, batch: DataFrame, keys: Sequence[str], history_keyed: bool = False) -> DataFrame:
+    """History and batch merged on ``keys`` (NULL equal to NULL); batch rows win whole.
+
+    ``history_keyed`` says history already holds one row per key, as staging
+    written by this library does. Then only history rows whose key occurs in
+    the batch can change: the batch's distinct keys are broadcast (after a size
+    check) and the other history rows pass through an anti join without being
+    shuffled, so a daily merge shuffles about a day's rows, not all of staging.
+    """
+    columns = history.columns
+    if not history_keyed:
+        return _ranked_union(history, batch, keys)
+    batch_keys = batch.select(*[F.col(k).alias(f"__k_{k}") for k in keys]).distinct()
+    lookup = checked_broadcast(batch_keys)
+    cond = None
+    for k in keys:
+        part = F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+        cond = part if cond is None else cond & part
+    untouched = history.join(lookup, cond, "left_anti").select(*columns)
+    touched = history.join(lookup, cond, "left_semi").select(*columns)
+    return untouched.unionByName(_ranked_union(touched, batch, keys))
+
+
 def append(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Every row of both, as a multiset; nothing is de-duplicated."""
     return history.unionByName(batch, allowMissingColumns=True)

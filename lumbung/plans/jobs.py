@@ -71,14 +71,26 @@ def land_yesterdays_users(spark: SparkSession, src: Sources, landing_root: str,
 # Staging -----------------------------------------------------------------
 
 
-def _stage(spark, landing_root, dataset, batch, staging_root, schema, keys, merge=None) -> DataFrame:
+def _is_keyed(store: VersionedStore) -> bool:
+    """Whether the newest staging commit records one row per key."""
+    info = store.latest_info()
+    return bool(info and info.get("keyed") is True)
+
+
+def _stage(spark, landing_root, dataset, batch, staging_root, schema, keys, appending=False) -> DataFrame:
     incoming = landing.read_landed(spark, landing_root, dataset, batch, schema)
     store = VersionedStore(spark, staging_root)
     history = store.read_parts([STAGING_PART], schema)
+    keyed = history is not None and _is_keyed(store)
     if history is None:  # no staging yet: the batch alone, reduced the same way
         history = incoming.limit(0)
-    merged = (merge or (lambda h, b: upsert(h, b, keys)))(history, incoming)
-    store.publish({STAGING_PART: merged}, info={"batch": batch, "through": landing.batch_days(batch)[1].isoformat()})
+    if appending:
+        merged, keyed_after = append(history, incoming), False
+    else:
+        # A keyed staging only reshuffles the keys the batch touches.
+        merged, keyed_after = upsert(history, incoming, keys, history_keyed=keyed), True
+    info = {"batch": batch, "through": landing.batch_days(batch)[1].isoformat(), "keyed": keyed_after}
+    store.publish({STAGING_PART: merged}, info=info)
     return store.read(STAGING_PART, schema)
 
 
@@ -102,7 +114,7 @@ def append_user_batch_to_staging(spark: SparkSession, landing_root: str, batch:
 
     Not idempotent by design: running it twice appends the batch twice.
     """
-    return _stage(spark, landing_root, landing.USERS, batch, staging_root, USER_STAGING, USER_KEY, merge=append)
+    return _stage(spark, landing_root, landing.USERS, batch, staging_root, USER_STAGING, USER_KEY, appending=True)
 
 
 def stage_orders_by_month(spark: SparkSession, landing_root: str, batch: str, staging_root: str) -> DataFrame:
@@ -116,20 +128,26 @@ def stage_orders_by_month(spark: SparkSession, landing_root: str, batch: str, st
     month = F.date_format(F.col("tanggal"), "yyyy-MM")
     touched = sorted(r[0] for r in incoming.select(month.alias("m")).distinct().collect())
     store = VersionedStore(spark, staging_root)
+    keyed = _is_keyed(store)
     history = store.read_parts(touched, ORDER_STAGING)
     if history is None:
         history = incoming.limit(0)
-    merged = upsert(history, incoming, ORDER_KEY).withColumn("month", month)
+    merged = upsert(history, incoming, ORDER_KEY, history_keyed=keyed).withColumn("month", month)
     if touched:
-        store.publish_split(merged, "month", touched, info={"batch": batch})
+        store.publish_split(merged, "month", touched, info={"batch": batch, "keyed": keyed})
     return store.read_parts(None, ORDER_STAGING)
 
 
-def split_staging_by_month(spark: SparkSession, staging: DataFrame, staging_root: str) -> None:
-    """Store an existing order staging table as one part per month of tanggal."""
+def split_staging_by_month(spark: SparkSession, staging: DataFrame, staging_root: str, keyed: bool = False) -> None:
+    """Store an existing order staging table as one part per month of tanggal.
+
+    ``keyed`` records that the table holds one row per key, which lets later
+    merges leave untouched keys in place.
+    """
     month = F.date_format(F.col("tanggal"), "yyyy-MM")
     months = sorted(r[0] for r in staging.select(month.alias("m")).distinct().collect() if r[0] is not None)
-    VersionedStore(spark, staging_root).publish_split(staging.withColumn("month", month), "month", months)
+    store = VersionedStore(spark, staging_root)
+    store.publish_split(staging.withColumn("month", month), "month", months, info={"keyed": keyed})
 
 
 # Entry points for one day and for catching up -------------------------------

@@ -96,7 +96,9 @@ def test_monthly_staging_rewrites_only_touched_months(spark, small_dir, scratch)
     src = load_sources(spark, small_dir)
     staging = order_staging(src)
     root = f"{scratch}/staging"
-    jobs.split_staging_by_month(spark, staging.where(F.col("tanggal") < F.lit("2024-03-01").cast("date")), root)
+    jobs.split_staging_by_month(
+        spark, staging.where(F.col("tanggal") < F.lit("2024-03-01").cast("date")), root, keyed=True
+    )
     before = VersionedStore(spark, root).latest()
     batch = jobs.land_orders(spark, src, f"{scratch}/landing", "2024-02-28", "2024-03-02")
     out = jobs.stage_orders_by_month(spark, f"{scratch}/landing", batch, root)
@@ -104,3 +106,18 @@ def test_monthly_staging_rewrites_only_touched_months(spark, small_dir, scratch)
     assert {m for m in after if after[m] != before.get(m)} == {"2024-02", "2024-03"}
     expected = staging.where(F.col("tanggal") <= F.lit("2024-03-02").cast("date"))
     assert multiset(out) == multiset(expected)
+
+
+def test_upsert_after_an_append_reduces_the_whole_table(spark, small_dir, scratch):
+    from lumbung.plans.staging import user_staging
+
+    src = load_sources(spark, small_dir)
+    landing_root, staging_root = f"{scratch}/landing", f"{scratch}/staging"
+    batch = jobs.land_users(spark, src, landing_root, "2024-01-01", "2024-02-15")
+    jobs.append_user_batch_to_staging(spark, landing_root, batch, staging_root)
+    jobs.append_user_batch_to_staging(spark, landing_root, batch, staging_root)
+    other = jobs.land_users(spark, src, landing_root, "2024-02-16", "2024-02-20")
+    out = jobs.stage_users(spark, landing_root, other, staging_root)
+    day = F.col("tanggal_regist")
+    expected = user_staging(src).where(day.between(F.lit("2024-01-01").cast("date"), F.lit("2024-02-20").cast("date")))
+    assert multiset(out) == multiset(expected)

@@ -83,3 +83,16 @@ def test_pairing_matches_null_keys_and_keeps_unmatched(spark):
     out = pair_with_history(b, h, ["order_id", "product_id"], ["subtotal"], ["subtotal"])
     got = sorted(tuple(r) for r in out.fillna(-1).collect())
     assert got == [(1, -1, 9, 3, True), (1, 10, 8, 4, True), (1, 10, 8, 5, True), (2, 20, 1, -1, False)]
+
+
+def test_keyed_history_merge_equals_the_full_merge(spark):
+    h = spark.createDataFrame([(1, 10, 5), (1, None, 6), (2, 20, 1), (3, 30, None), (None, None, 2)], ORDER)
+    b = spark.createDataFrame([(1, 10, 7), (1, None, None), (4, 40, 1), (4, 40, 2), (None, None, 9)], ORDER)
+    keys = ["order_id", "product_id"]
+    assert rows_nullsafe(upsert(h, b, keys, history_keyed=True)) == rows_nullsafe(upsert(h, b, keys))
+    empty = b.limit(0)
+    assert rows_nullsafe(upsert(h, empty, keys, history_keyed=True)) == rows_nullsafe(h)
+
+
+def rows_nullsafe(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
