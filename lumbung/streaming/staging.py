@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from lumbung.operators.lookups import checked_broadcast
 from lumbung.plans.extract import flatten_orders, flatten_users
 from lumbung.plans.reports import DAILY_SALES_BY_LOCAL_DAY_SQL
 from lumbung.plans.staging import ORDER_STAGING_SQL, USER_STAGING_SQL, reduce_order_rows, reduce_user_rows
@@ -181,7 +182,9 @@ def _replace_keys(
     touched = sorted(r[0] for r in fresh.select(month.alias("m")).distinct().collect() if r[0] is not None)
     if touched:
         old = store.read_parts(touched, schema)
-        keys = fresh.select(key).distinct()
+        # The touched ids of one micro-batch are few: broadcast them (after a
+        # size check) so the untouched rows of old staging are not shuffled.
+        keys = checked_broadcast(fresh.select(key).distinct())
         kept = fresh if old is None else old.join(keys, key, "left_anti").select(*schema.fieldNames()).unionByName(fresh)
         store.publish_split(kept.withColumn("month", month), "month", touched, info={"epoch": epoch})
     return touched
