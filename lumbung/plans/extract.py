@@ -11,11 +11,15 @@ User extract: customers registered on a range of local days, with each
 profile (a user without profile gives no row), postal code and geography.
 
 Plan shape: the date filter is a UTC range on the stored timestamp and reaches
-the Parquet scan. The reference chains (products, postal codes) are resolved
-among the small lookup tables first and then joined once, broadcast behind a
-row-count check. Users and profiles join as a customer lookup keyed by user
-id; that side grows with the business, so Spark picks the algorithm and
-adaptive execution splits a hot customer. Lines join the orders on order id.
+the Parquet scan, and for day ranges the id range of the chosen orders is
+pushed into the lines scan. The reference chains (products, postal codes) are
+resolved among the small lookup tables first and then joined once, broadcast
+behind a row-count check. Users and profiles join as a customer lookup keyed
+by user id; that side grows with the business, so Spark picks the algorithm
+and adaptive execution splits a hot customer. Lines join the orders on order
+id as an inner join plus an anti join for line-less orders, so a hot order
+can be split too, and the result stays hash-partitioned by order id for the
+de-duplication that follows.
 """
 
 from __future__ import annotations
