@@ -12,7 +12,7 @@ profile (a user without profile gives no row), postal code and geography.
 
 Plan shape: the date filter is a UTC range on the stored timestamp and reaches
 the Parquet scan, and for day ranges the id range of the chosen orders is
-pushed into the lines scan. The reference chains (products, postal codes) are
+pushed into the lines scan. The lookup chains (products, postal codes) are
 resolved among the small lookup tables first and then joined once, broadcast
 behind a row-count check. Users and profiles join as a customer lookup keyed
 by user id; that side grows with the business, so Spark picks the algorithm
