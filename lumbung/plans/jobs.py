@@ -25,7 +25,8 @@ from lumbung.plans.extract import order_extract_sql, order_lines_extract, user_e
 from lumbung.session import new_run_dir
 from lumbung.sources import landing
 from lumbung.sources.csv import read_csv_table
-from lumbung.sources.schemas import ORDER_KEY, ORDER_STAGING, USER_KEY, USER_STAGING
+from lumbung.sources.jdbc import read_by_query, replace_table
+from lumbung.sources.schemas import ORDER_KEY, ORDER_STAGING, SOURCE_SCHEMAS, USER_KEY, USER_STAGING
 from lumbung.sources.store import VersionedStore
 from lumbung.sources.tables import Sources, load_sources
 
@@ -216,6 +217,68 @@ def refresh_from_csv(spark: SparkSession, csv_path: str, target_root: str, schem
     return store.read(STAGING_PART, schema)
 
 
+# Relational database targets and sources ------------------------------------
+
+
+def publish_to_database(
+    spark: SparkSession,
+    store_root: str,
+    url: str,
+    tables: dict[str, str] | None = None,
+    options: dict[str, str] | None = None,
+    batch_size: int = 10_000,
+) -> list[str]:
+    """Replace database tables with the latest versions of a store's parts.
+
+    ``tables`` maps part names (``all`` for a staging table, table names for a
+    mart) to database table names; by default every part keeps its name. The
+    rows come from the committed Parquet versions, so a failure on the database
+    side never loses them and the publish can simply be run again.
+    """
+    store = VersionedStore(spark, store_root)
+    names = tables or {part: part for part in store.latest()}
+    for part, target in names.items():
+        replace_table(store.read(part), url, target, batch_size=batch_size, options=options)
+    return list(names.values())
+
+
+def read_sources_from_database(
+    spark: SparkSession,
+    url: str,
+    num_partitions: int = 8,
+    options: dict[str, str] | None = None,
+    tables=None,
+) -> Sources:
+    """Source tables read from the operational database, each split into id ranges.
+
+    The id bounds of each table are read first (one small query), then the
+    table is read by ``num_partitions`` parallel range queries on ``id`` (or
+    ``order_id`` for lines), and cast to the declared schema.
+    """
+    frames = {}
+    for name in tables or SOURCE_SCHEMAS:
+        schema = SOURCE_SCHEMAS[name]
+        column = "order_id" if name == "order_lines" else "id"
+        cols = ", ".join(f.name for f in schema.fields if f.name != "location")
+        if name == "user_profiles":
+            cols += ", location_x, location_y"
+        bounds = read_by_query(spark, url, f"SELECT min({column}) AS lo, max({column}) AS hi FROM {name}", options=options).first()
+        query = f"SELECT {cols} FROM {name}"
+        if bounds is None or bounds["lo"] is None:
+            df = read_by_query(spark, url, query, options=options)
+        else:
+            df = read_by_query(
+                spark, url, query, column, int(bounds["lo"]), int(bounds["hi"]), num_partitions, options=options
+            )
+        if name == "user_profiles":
+            point = F.when(F.col("location_x").isNotNull() | F.col("location_y").isNotNull(),
+                           F.struct(F.col("location_x").cast("double").alias("x"),
+                                    F.col("location_y").cast("double").alias("y")))
+            df = df.withColumn("location", point)
+        frames[name] = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return Sources(**frames)
+
+
 # Registered runs over a source folder, each in a fresh job folder ----------
 
 DAILY_RUN_DATE = "2024-03-11"
