@@ -61,19 +61,39 @@ def repeated_keys(rows: DataFrame) -> DataFrame:
 
 
 def dangling_counts(src: Sources) -> DataFrame:
-    """Per reference: rows pointing to a missing parent and rows with a NULL reference."""
+    """Per reference: rows pointing to a missing parent and rows with a NULL reference.
+
+    All references of one child table are checked in a single pass over it:
+    the child is left-joined to each parent's id set in turn (small parents are
+    broadcast after a size check) and one aggregation counts every reference,
+    so the largest tables are scanned once rather than once per reference.
+    """
     out = None
-    for name, child, column, parent in REFERENCES:
-        values = getattr(src, child).select(F.col(column).alias("v"))
-        ids = getattr(src, parent).select(F.col("id").alias("v")).distinct().withColumn("found", F.lit(True))
-        if parent in _LOOKUP_PARENTS:
-            ids = checked_broadcast(ids)
-        joined = values.join(ids, "v", "left")
-        row = joined.agg(
-            F.count(F.when(F.col("v").isNotNull() & F.col("found").isNull(), 1)).alias("dangling_rows"),
-            F.count(F.when(F.col("v").isNull(), 1)).alias("null_rows"),
-        ).select(F.lit(name).alias("reference"), "dangling_rows", "null_rows")
-        out = row if out is None else out.unionByName(row)
+    for child in dict.fromkeys(c for _, c, _, _ in REFERENCES):
+        refs = [(i, name, column, parent) for i, (name, c, column, parent) in enumerate(REFERENCES) if c == child]
+        rows = getattr(src, child).select(*[F.col(column).alias(f"v{i}") for i, _, column, _ in refs])
+        counts = []
+        for i, name, column, parent in refs:
+            ids = getattr(src, parent).select(F.col("id").alias(f"p{i}")).distinct().withColumn(f"f{i}", F.lit(True))
+            if parent in _LOOKUP_PARENTS:
+                ids = checked_broadcast(ids)
+            rows = rows.join(ids, F.col(f"v{i}") == F.col(f"p{i}"), "left").drop(f"p{i}")
+            value, found = F.col(f"v{i}"), F.col(f"f{i}")
+            counts += [
+                F.count(F.when(value.isNotNull() & found.isNull(), 1)).alias(f"d{i}"),
+                F.count(F.when(value.isNull(), 1)).alias(f"n{i}"),
+            ]
+        totals = rows.agg(*counts)
+        per_ref = F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(name).alias("reference"), F.col(f"d{i}").alias("dangling_rows"), F.col(f"n{i}").alias("null_rows"))
+                    for i, name, _, _ in refs
+                ]
+            )
+        )
+        part = totals.select(per_ref.alias("r")).select("r.reference", "r.dangling_rows", "r.null_rows")
+        out = part if out is None else out.unionByName(part)
     return out
 
 
