@@ -205,7 +205,8 @@ def order_staging_sink(
     store = VersionedStore(spark, staging_root)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        if _already_done(store, epoch):
+        staged = _already_done(store, epoch)
+        if staged and on_commit is None:
             return
         orders = batch.select(
             *_typed(batch, SOURCE_SCHEMAS["shop_orders"], {"id": "order_id"})
@@ -216,7 +217,10 @@ def order_staging_sink(
         src = lookups.replace(order_lines=lines)
         fresh = reduce_order_rows(flatten_orders(orders.where(F.col("created_at").isNotNull()), src)).persist()
         try:
-            _replace_keys(spark, store, fresh, "order_id", "tanggal", ORDER_STAGING, epoch)
+            # A replayed epoch that reached staging before a stop only redoes
+            # the follow-up step, which checks its own epoch.
+            if not staged:
+                _replace_keys(spark, store, fresh, "order_id", "tanggal", ORDER_STAGING, epoch)
             if on_commit is not None:
                 on_commit(spark, fresh, epoch)
         finally:

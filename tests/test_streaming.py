@@ -60,3 +60,37 @@ def test_user_stream_equals_batch_staging(spark, small_dir, scratch):
     query.awaitTermination()
     got = VersionedStore(spark, f"{scratch}/staging").read_parts(None, USER_STAGING)
     assert multiset(got) == multiset(user_staging(src))
+
+
+def test_a_replayed_epoch_finishes_the_sales_update_after_a_stop(spark, small_dir, scratch):
+    from lumbung.streaming.staging import LINE_FIELDS, ORDER_FIELDS, order_staging_sink
+
+    src = load_sources(spark, small_dir)
+    o = src.shop_orders.select(F.col("id").alias("order_id"), *[F.col(c).cast("string").alias(c) for c in ORDER_FIELDS])
+    lines = src.order_lines.select(
+        F.col("order_id").alias("l_order_id"), *[F.col(c).cast("string").alias(c) for c in LINE_FIELDS]
+    )
+    assembled = o.join(lines, o.order_id == lines.l_order_id, "left").select(
+        "order_id", F.lit("row").alias("kind"), *ORDER_FIELDS, *LINE_FIELDS,
+        F.col("l_order_id").isNotNull().alias("has_line"),
+    )
+    staging_root, sales_root = f"{scratch}/staging", f"{scratch}/sales"
+    update = daily_sales_updater(staging_root, sales_root)
+    calls = []
+
+    def stopping_update(session, fresh, epoch):
+        calls.append(epoch)
+        if len(calls) == 1:
+            raise RuntimeError("stopped between the two commits")
+        update(session, fresh, epoch)
+
+    sink = order_staging_sink(spark, src, staging_root, stopping_update)
+    try:
+        sink(assembled, 0)
+    except RuntimeError:
+        pass
+    sink(assembled, 0)  # the replay after the restart
+    expected = order_staging(src)
+    assert multiset(VersionedStore(spark, staging_root).read_parts(None, ORDER_STAGING)) == multiset(expected)
+    assert multiset(VersionedStore(spark, sales_root).read(DAILY_PART)) == multiset(daily_sales(expected))
+    assert calls == [0, 0]
