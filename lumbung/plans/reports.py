@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.functions import rules
-from lumbung.functions.calendar import date_key, utc_date
+from lumbung.functions.calendar import utc_date
 from lumbung.functions.columns import label_by_rules
 from lumbung.operators.ordering import top_k
 from lumbung.operators.pairs import products_bought_together

@@ -10,7 +10,6 @@ become one row, without summing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lumbung.operators.dedup import keep_greatest
 from lumbung.operators.merge import append, upsert

@@ -1,7 +1,6 @@
 """Job laws: reruns, backfills, first loads, failures and the CSV reader."""
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lumbung.plans import jobs
