@@ -72,17 +72,18 @@ def land_yesterdays_users(spark: SparkSession, src: Sources, landing_root: str,
 # Staging -----------------------------------------------------------------
 
 
-def _is_keyed(store: VersionedStore) -> bool:
+def _is_keyed(store: VersionedStore, snapshot: dict | None = None) -> bool:
     """Whether the newest staging commit records one row per key."""
-    info = store.latest_info()
+    info = store.latest_info(snapshot)
     return bool(info and info.get("keyed") is True)
 
 
 def _stage(spark, landing_root, dataset, batch, staging_root, schema, keys, appending=False) -> DataFrame:
     incoming = landing.read_landed(spark, landing_root, dataset, batch, schema)
     store = VersionedStore(spark, staging_root)
-    history = store.read_parts([STAGING_PART], schema)
-    keyed = history is not None and _is_keyed(store)
+    snapshot = store.snapshot()
+    history = store.read_parts([STAGING_PART], schema, snapshot)
+    keyed = history is not None and _is_keyed(store, snapshot)
     if history is None:  # no staging yet: the batch alone, reduced the same way
         history = incoming.limit(0)
     if appending:
@@ -91,8 +92,8 @@ def _stage(spark, landing_root, dataset, batch, staging_root, schema, keys, appe
         # A keyed staging only reshuffles the keys the batch touches.
         merged, keyed_after = upsert(history, incoming, keys, history_keyed=keyed), True
     info = {"batch": batch, "through": landing.batch_days(batch)[1].isoformat(), "keyed": keyed_after}
-    store.publish({STAGING_PART: merged}, info=info)
-    return store.read(STAGING_PART, schema)
+    commit = store.publish({STAGING_PART: merged}, info=info)
+    return store.read_version(STAGING_PART, commit, schema)
 
 
 def stage_orders(spark: SparkSession, landing_root: str, batch: str, staging_root: str) -> DataFrame:
@@ -129,8 +130,9 @@ def stage_orders_by_month(spark: SparkSession, landing_root: str, batch: str, st
     month = F.date_format(F.col("tanggal"), "yyyy-MM")
     touched = sorted(r[0] for r in incoming.select(month.alias("m")).distinct().collect())
     store = VersionedStore(spark, staging_root)
-    keyed = _is_keyed(store)
-    history = store.read_parts(touched, ORDER_STAGING)
+    snapshot = store.snapshot()
+    keyed = _is_keyed(store, snapshot)
+    history = store.read_parts(touched, ORDER_STAGING, snapshot)
     if history is None:
         history = incoming.limit(0)
     merged = upsert(history, incoming, ORDER_KEY, history_keyed=keyed).withColumn("month", month)
@@ -213,8 +215,8 @@ def catch_up_orders(spark: SparkSession, src: Sources, landing_root: str, stagin
 def refresh_from_csv(spark: SparkSession, csv_path: str, target_root: str, schema=None) -> DataFrame:
     """Replace a side table with the rows of a CSV file; a missing old table is fine."""
     store = VersionedStore(spark, target_root)
-    store.publish({STAGING_PART: read_csv_table(spark, csv_path, schema)}, info={"source": csv_path})
-    return store.read(STAGING_PART, schema)
+    commit = store.publish({STAGING_PART: read_csv_table(spark, csv_path, schema)}, info={"source": csv_path})
+    return store.read_version(STAGING_PART, commit, schema)
 
 
 # Relational database targets and sources ------------------------------------

@@ -176,9 +176,9 @@ def build_mart(
     second = staging if second_staging is None else second_staging
     parts = {name: builder(staging if which == 1 else second) for name, builder, which in tables}
     store = VersionedStore(spark, target_root)
-    store.publish(parts)
+    commit = store.publish(parts)
     counts = [
-        store.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+        store.read_version(name, commit).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
         for name, _, _ in tables
@@ -283,8 +283,8 @@ def _rebuild(spark: SparkSession, source_dir: str, tables, label: str) -> DataFr
     # computed once and every mart table scans it, instead of re-deriving it.
     run = new_run_dir(spark, label)
     staging_store = VersionedStore(spark, f"{run}/staging")
-    staging_store.publish({"all": _staging(spark, source_dir)})
-    staging = staging_store.read("all", ORDER_STAGING)
+    commit = staging_store.publish({"all": _staging(spark, source_dir)})
+    staging = staging_store.read_version("all", commit, ORDER_STAGING)
     return build_mart(spark, tables, staging, f"{run}/mart")
 
 

@@ -70,8 +70,8 @@ BATCH_DAYS = ("2024-03-25", "2024-04-07")
 def write_staging(spark: SparkSession, rows: DataFrame, label: str, schema) -> DataFrame:
     """Publish rows as a staging table in a fresh folder and return the table read back."""
     store = VersionedStore(spark, new_run_dir(spark, label))
-    store.publish({"all": rows}, info={"keyed": True})
-    return store.read("all", schema)
+    commit = store.publish({"all": rows}, info={"keyed": True})
+    return store.read_version("all", commit, schema)
 
 
 def initial_load_order_staging(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,9 +35,9 @@ def landing_store(spark: SparkSession, landing_root: str, dataset: str) -> Versi
     return VersionedStore(spark, f"{landing_root.rstrip('/')}/{dataset}", compression="gzip")
 
 
-def land(spark: SparkSession, rows: DataFrame, landing_root: str, dataset: str, batch: str) -> None:
-    """Write one batch; a rerun with the same id replaces it."""
-    landing_store(spark, landing_root, dataset).publish({batch: rows}, info={"batch": batch})
+def land(spark: SparkSession, rows: DataFrame, landing_root: str, dataset: str, batch: str) -> str:
+    """Write one batch; a rerun with the same id replaces it. Returns the commit."""
+    return landing_store(spark, landing_root, dataset).publish({batch: rows}, info={"batch": batch})
 
 
 def is_landed(spark: SparkSession, landing_root: str, dataset: str, batch: str) -> bool:
