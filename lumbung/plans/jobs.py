@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from lumbung.functions.calendar import as_date
 from lumbung.operators.merge import append, upsert
 from lumbung.plans.extract import order_extract_sql, order_lines_extract, user_extract_sql, users_extract
+from lumbung.plans.staging import order_staging, user_staging
 from lumbung.session import new_run_dir
 from lumbung.sources import landing
 from lumbung.sources.csv import read_csv_table
@@ -153,6 +154,20 @@ def split_staging_by_month(spark: SparkSession, staging: DataFrame, staging_root
     store.publish_split(staging.withColumn("month", month), "month", months, info={"keyed": keyed})
 
 
+def initial_load_orders(spark: SparkSession, src: Sources, staging_root: str) -> DataFrame:
+    """Build order staging from every order and publish it as a keyed staging table."""
+    store = VersionedStore(spark, staging_root)
+    commit = store.publish({STAGING_PART: order_staging(src)}, info={"keyed": True})
+    return store.read_version(STAGING_PART, commit, ORDER_STAGING)
+
+
+def initial_load_users(spark: SparkSession, src: Sources, staging_root: str) -> DataFrame:
+    """Build user staging from every registered user and publish it as a keyed staging table."""
+    store = VersionedStore(spark, staging_root)
+    commit = store.publish({STAGING_PART: user_staging(src)}, info={"keyed": True})
+    return store.read_version(STAGING_PART, commit, USER_STAGING)
+
+
 # Entry points for one day and for catching up -------------------------------
 
 
@@ -288,6 +303,18 @@ BACKFILL_ORDERS = ("2024-01-01", "2024-04-03", "2024-04-04")
 BACKFILL_USERS = ("2024-01-01", "2024-04-02", "2024-04-03")
 
 
+def initial_load_order_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build order staging from all orders in a source folder, write it, and return it."""
+    run = new_run_dir(spark, "order-staging")
+    return initial_load_orders(spark, load_sources(spark, source_dir), f"{run}/staging")
+
+
+def initial_load_user_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build user staging from all registered users in a source folder, write it, and return it."""
+    run = new_run_dir(spark, "user-staging")
+    return initial_load_users(spark, load_sources(spark, source_dir), f"{run}/staging")
+
+
 def land_daily_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the order lines of the day before 2024-03-11 and read the batch back."""
     run = new_run_dir(spark, "land-orders")

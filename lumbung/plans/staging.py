@@ -21,16 +21,12 @@ from lumbung.plans.extract import (
     user_extract_sql,
     users_extract,
 )
-from lumbung.session import new_run_dir
 from lumbung.sources.schemas import (
     ORDER_KEY,
-    ORDER_STAGING,
     ORDER_STAGING_COLUMNS,
     USER_KEY,
-    USER_STAGING,
     USER_STAGING_COLUMNS,
 )
-from lumbung.sources.store import VersionedStore
 from lumbung.sources.tables import Sources, load_sources
 
 
@@ -67,25 +63,6 @@ HISTORY_DAYS = ("2024-01-01", "2024-03-31")
 BATCH_DAYS = ("2024-03-25", "2024-04-07")
 
 
-def write_staging(spark: SparkSession, rows: DataFrame, label: str, schema) -> DataFrame:
-    """Publish rows as a staging table in a fresh folder and return the table read back."""
-    store = VersionedStore(spark, new_run_dir(spark, label))
-    commit = store.publish({"all": rows}, info={"keyed": True})
-    return store.read_version("all", commit, schema)
-
-
-def initial_load_order_staging(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build order staging from all orders, write it as a table, and return it."""
-    rows = order_staging(load_sources(spark, source_dir))
-    return write_staging(spark, rows, "order-staging", ORDER_STAGING)
-
-
-def initial_load_user_staging(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build user staging from all registered users, write it as a table, and return it."""
-    rows = user_staging(load_sources(spark, source_dir))
-    return write_staging(spark, rows, "user-staging", USER_STAGING)
-
-
 def append_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Q1 2024 user extract with the extract of 2024-03-25..2024-04-07 appended, repeats kept."""
     src = load_sources(spark, source_dir)

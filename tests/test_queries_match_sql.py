@@ -13,8 +13,8 @@ PAIRS = [
     (extract.extract_order_lines, extract.EXTRACT_ORDER_LINES_SQL),
     (extract.extract_users, extract.EXTRACT_USERS_SQL),
     (extract.extract_last_seven_days, extract.EXTRACT_LAST_SEVEN_DAYS_SQL),
-    (staging.initial_load_order_staging, staging.ORDER_STAGING_SQL),
-    (staging.initial_load_user_staging, staging.USER_STAGING_SQL),
+    (jobs.initial_load_order_staging, staging.ORDER_STAGING_SQL),
+    (jobs.initial_load_user_staging, staging.USER_STAGING_SQL),
     (staging.append_users, staging.APPEND_USERS_SQL),
     (jobs.land_daily_order_lines, jobs.LAND_DAILY_ORDER_LINES_SQL),
     (jobs.land_daily_registrations, jobs.LAND_DAILY_REGISTRATIONS_SQL),
@@ -79,7 +79,7 @@ def test_extracts_and_staging_have_the_declared_schemas(spark, small_dir):
     def shape(schema):
         return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
-    for query in (extract.extract_order_lines, staging.initial_load_order_staging, jobs.land_daily_order_lines):
+    for query in (extract.extract_order_lines, jobs.initial_load_order_staging, jobs.land_daily_order_lines):
         assert shape(query(spark, small_dir).schema) == shape(ORDER_STAGING)
-    for query in (extract.extract_users, staging.initial_load_user_staging):
+    for query in (extract.extract_users, jobs.initial_load_user_staging):
         assert shape(query(spark, small_dir).schema) == shape(USER_STAGING)
