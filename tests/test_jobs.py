@@ -120,3 +120,15 @@ def test_upsert_after_an_append_reduces_the_whole_table(spark, small_dir, scratc
     day = F.col("tanggal_regist")
     expected = user_staging(src).where(day.between(F.lit("2024-01-01").cast("date"), F.lit("2024-02-20").cast("date")))
     assert multiset(out) == multiset(expected)
+
+
+def test_restart_after_landing_reuses_the_landed_batch(spark, small_dir, scratch):
+    src = load_sources(spark, small_dir)
+    staging_root, landing_root = f"{scratch}/staging", f"{scratch}/landing"
+    jobs.initial_load_orders(spark, src.replace(shop_orders=src.shop_orders.where(F.col("id") < 0)), staging_root)
+    jobs.land_orders(spark, src, landing_root, "2024-01-01")  # the run stopped here, before staging
+    landed = VersionedStore(spark, f"{landing_root}/{landing.ORDERS}").commits().count()
+    out = jobs.run_order_day(spark, src, landing_root, staging_root, "2024-01-02")
+    assert VersionedStore(spark, f"{landing_root}/{landing.ORDERS}").commits().count() == landed
+    day = F.col("tanggal") == F.lit("2024-01-01").cast("date")
+    assert multiset(out) == multiset(order_staging(src).where(day))
