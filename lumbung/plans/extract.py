@@ -35,6 +35,8 @@ from lumbung.operators.lookups import checked_broadcast
 from lumbung.sources.schemas import ORDER_STAGING_COLUMNS, USER_STAGING_COLUMNS
 from lumbung.sources.tables import Sources, load_sources
 
+PRODUCT_TABLES = ["product_details", "products", "product_brands", "principals", "distributors"]
+
 ORDER_EXTRACT_FIRST = "2024-01-01"
 ORDER_EXTRACT_LAST = "2024-04-03"
 USER_EXTRACT_FIRST = "2024-01-01"
@@ -108,7 +110,11 @@ def flatten_orders(orders: DataFrame, src: Sources, calendar: LocalCalendar = JA
         "total_discount",
         "total_golden_promo",
     )
-    depots = checked_broadcast(src.depots.select(F.col("id").alias("depo_id"), F.col("name").alias("depo_name")))
+    depots = src.cached(
+        "depots",
+        ["depots"],
+        lambda: checked_broadcast(src.depots.select(F.col("id").alias("depo_id"), F.col("name").alias("depo_name"))),
+    )
     o = o.join(depots, o.o_depo_id == depots.depo_id, "left")
     customers = customer_lookup(src)
     o = o.join(customers, o.o_user_id == customers.c_user_id, "left")
@@ -122,7 +128,7 @@ def flatten_orders(orders: DataFrame, src: Sources, calendar: LocalCalendar = JA
         "discount",
     )
     x = _orders_with_lines(o, lines)
-    chain = checked_broadcast(product_chain(src))
+    chain = src.cached("product_chain", PRODUCT_TABLES, lambda: checked_broadcast(product_chain(src)))
     x = x.join(chain, x.l_detail_id == chain.pd_id, "left")
     out = {
         "tanggal": calendar.local_date(F.col("created_at")),
@@ -205,7 +211,7 @@ def flatten_users(users: DataFrame, src: Sources, calendar: LocalCalendar = JAKA
         F.col("user_id").alias("p_user_id"), "postal_code_id", "first_name", "last_name", "address", "location"
     )
     x = u.join(p, u.user_id == p.p_user_id, "inner")
-    geo = checked_broadcast(postal_chain(src))
+    geo = src.cached("postal_chain", ["postal_codes", "regions"], lambda: checked_broadcast(postal_chain(src)))
     x = x.join(geo, x.postal_code_id == geo.pc_id, "left")
     out = {
         "name": full_name(F.col("first_name"), F.col("last_name")),

@@ -7,7 +7,7 @@ can push filters and column pruning into the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,12 +35,25 @@ class Sources:
     depots: DataFrame
     postal_codes: DataFrame
     regions: DataFrame
+    # Lookups derived from these tables within one job run (see ``cached``).
+    lookup_cache: dict = field(default_factory=dict, compare=False, repr=False)
 
     def replace(self, **tables: DataFrame) -> "Sources":
-        """A copy with some tables swapped, e.g. streamed micro-batches for orders."""
+        """A copy with some tables swapped, e.g. streamed micro-batches for orders.
+
+        The copy shares the lookup cache; cache entries are keyed by the tables
+        they were built from, so swapped tables never reuse a stale lookup.
+        """
         current = {name: getattr(self, name) for name in SOURCE_SCHEMAS}
         current.update(tables)
-        return Sources(**current)
+        return Sources(**current, lookup_cache=self.lookup_cache)
+
+    def cached(self, name: str, tables, build):
+        """``build()`` once per job run for the given input tables, then reused."""
+        key = (name, *[id(getattr(self, t)) for t in tables])
+        if key not in self.lookup_cache:
+            self.lookup_cache[key] = build()
+        return self.lookup_cache[key]
 
 
 def load_sources(spark: SparkSession, source_dir: str) -> Sources:
