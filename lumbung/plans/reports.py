@@ -19,7 +19,9 @@ from lumbung.operators.ordering import top_k
 from lumbung.operators.pairs import products_bought_together
 from lumbung.plans import mart
 from lumbung.plans.extract import all_order_lines_extract
+from lumbung.plans.jobs import initial_load_orders
 from lumbung.plans.staging import ORDER_STAGING_SQL, USER_STAGING_SQL, order_staging, user_staging
+from lumbung.session import new_run_dir
 from lumbung.sources.tables import load_sources
 
 SUM = "decimal(28,2)"
@@ -348,14 +350,23 @@ def orders_crossing_local_midnight(spark: SparkSession, source_dir: str) -> Data
     return midnight_crossings(_staging(spark, source_dir))
 
 
+def _written_staging(spark: SparkSession, source_dir: str, label: str) -> DataFrame:
+    """Order staging written once to a fresh run folder and read back.
+
+    Queries that derive several tables from staging read the written table,
+    as the mart does, instead of recomputing staging once per table.
+    """
+    return initial_load_orders(spark, load_sources(spark, source_dir), f"{new_run_dir(spark, label)}/staging")
+
+
 def fact_with_dimension_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """The star query: fact rows with dimension names."""
-    return fact_with_names(_staging(spark, source_dir))
+    return fact_with_names(_written_staging(spark, source_dir, "star-query"))
 
 
 def fact_keys_missing_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact keys of Q2 2024 that the dimensions built from Q1 2024 lack."""
-    staging = _staging(spark, source_dir)
+    staging = _written_staging(spark, source_dir, "fact-key-check")
     day = F.col("tanggal")
     fact_part = staging.where(day.between(F.lit(FACT_DAYS[0]).cast("date"), F.lit(FACT_DAYS[1]).cast("date")))
     dim_part = staging.where(day.between(F.lit(DIMENSION_DAYS[0]).cast("date"), F.lit(DIMENSION_DAYS[1]).cast("date")))
