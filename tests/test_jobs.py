@@ -132,3 +132,13 @@ def test_restart_after_landing_reuses_the_landed_batch(spark, small_dir, scratch
     assert VersionedStore(spark, f"{landing_root}/{landing.ORDERS}").commits().count() == landed
     day = F.col("tanggal") == F.lit("2024-01-01").cast("date")
     assert multiset(out) == multiset(order_staging(src).where(day))
+
+
+def test_csv_reader_without_a_schema_infers_types_and_nulls_tokens(spark, scratch):
+    path = f"{scratch}/inferred.csv"
+    # Made-up export rows with missing-value tokens in a text column.
+    text = 'id,name,score\n1,NULL,2.5\n2,"A ""B""",3.0\n3,None,\n'
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
+    df = read_csv_table(spark, path)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "string", "double"]
+    assert sorted(tuple(r) for r in df.collect()) == [(1, None, 2.5), (2, 'A "B"', 3.0), (3, None, None)]
