@@ -247,6 +247,18 @@ def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
 
 
+def without_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``documents`` (text, ...) that the model does not call toxic."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    at = documents.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.score(batch.column(at)) < 0.5))
+
+    return documents.mapInArrow(clean, documents.schema)
+
+
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity scores of a source folder's documents, learned from its labels."""
     documents = spark.read.parquet(f"{source_dir}/documents.parquet")
