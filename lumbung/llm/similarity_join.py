@@ -153,15 +153,16 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75, r
     members = (
         sets.where("grams is not null")
         .select(F.explode("grams").alias("gram"), F.col("set_id").alias("node"), "n")
-        .withColumns({"head": F.first("node").over(by_node), "next": F.lead("node").over(by_node)})
-        .where("head <> node or next <> node")  # a column of one document brings nothing together
-        .select("gram", "node", "n", "head")
+        .withColumns({"head": F.first(F.struct("node", "n")).over(by_node), "next": F.lead("node").over(by_node)})
+        .where("head.node <> node or next <> node")  # a column of one document brings nothing together
+        .select("gram", "node", "n", F.col("head.node").alias("head"), F.col("head.n").alias("head_n"))
         .distinct()
     )
     members = stored(members, f"{folder}/columns")
     texts = stored(_member_texts(rows, sets, members), f"{folder}/texts")
 
-    open_pairs = members.where("head <> node").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
+    near = f"100 * n >= {percent} * head_n and 100 * head_n >= {percent} * n"
+    open_pairs = members.where(f"head <> node and {near}").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
     tested, links, turn, complete = None, None, 0, False
     while True:
         here = f"{folder}/round-{turn}"
