@@ -5,12 +5,14 @@ overlap counts of all documents are A x A'. Only the cells that can reach the
 wanted Jaccard similarity are worked out:
 
 1. Documents with equal sets are one row of the matrix.
-2. A pair that reaches similarity t shares one of the first n - ceil(t n) + 1
+2. A pair that reaches similarity t shares k of the first n - ceil(t n) + k
    n-grams of either document, in any order that both follow. Only these
-   columns are indexed. The order puts n-grams that stand in many documents
-   last, so boilerplate seldom brings two documents together.
-3. Pairs whose sizes rule out the similarity are dropped. For the rest, blocks
-   of pairs are multiplied out over all their columns.
+   columns are indexed, with k in proportion to n. The order puts n-grams that
+   stand in many documents last, so boilerplate seldom brings two documents
+   together.
+3. Pairs are dropped if they share too few of these columns for their sizes, or
+   if the sizes alone rule out the similarity. For the rest, blocks of pairs are
+   multiplied out over all their columns.
 
 Copies are never expanded into all pairs. Within each column, documents are
 first compared with one of them; later rounds compare only documents that are
@@ -69,6 +71,11 @@ def frequent_grams(texts: DataFrame, width: int) -> np.ndarray:
     return top.toPandas()["gram"].to_numpy(dtype=np.int64).view(np.uint64)
 
 
+def least_shared(n):
+    """How many of the indexed columns a set of ``n`` n-grams shares with every similar set of ``n`` or more."""
+    return 1 + n // 16
+
+
 def _index(width: int, percent: int, frequent):
     """Rows (doc_id, text_id, set_id, n, grams): each text's set and the columns it is indexed under.
 
@@ -94,7 +101,7 @@ def _index(width: int, percent: int, frequent):
                     place = np.minimum(np.searchsorted(ordered, own), len(ordered) - 1)
                     late = np.where(ordered[place] == own, rank[place], 0)
                     own = own[np.argsort(late, kind="stable")]
-                grams.append(own[: n - (percent * n + 99) // 100 + 1].view(np.int64))
+                grams.append(own[: n - (percent * n + 99) // 100 + least_shared(n)].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -144,25 +151,33 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75, r
     folder = new_run_dir(spark, "similarity-join")
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     frequent = spark.sparkContext.broadcast(frequent_grams(rows.select("text"), width))
-    sets = rows.mapInArrow(
+    indexed = rows.mapInArrow(
         _index(width, percent, frequent), "doc_id long, text_id long, set_id long, n long, grams array<long>"
     )
-    sets = stored(sets, f"{folder}/sets")
+    # The columns take most of the space, so they go straight into the exchange.
+    sets = stored(indexed.drop("grams"), f"{folder}/sets")
 
     by_node = Window.partitionBy("gram").orderBy("node")
     members = (
-        sets.where("grams is not null")
+        indexed.where("grams is not null")
         .select(F.explode("grams").alias("gram"), F.col("set_id").alias("node"), "n")
         .withColumns({"head": F.first(F.struct("node", "n")).over(by_node), "next": F.lead("node").over(by_node)})
         .where("head.node <> node or next <> node")  # a column of one document brings nothing together
         .select("gram", "node", "n", F.col("head.node").alias("head"), F.col("head.n").alias("head_n"))
         .distinct()
     )
+    # A set that shares few columns with all others together is similar to none.
+    members = stored(members, f"{folder}/shared-columns")
+    shared = members.groupBy("node", "n").agg(F.count("*").alias("shared"))
+    members = members.join(shared.where(f"shared >= 1 + {percent} * n div 1600").select("node"), "node")
     members = stored(members, f"{folder}/columns")
     texts = stored(_member_texts(rows, sets, members), f"{folder}/texts")
 
     near = f"100 * n >= {percent} * head_n and 100 * head_n >= {percent} * n"
-    open_pairs = members.where(f"head <> node and {near}").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
+    open_pairs = members.where(f"head <> node and {near}").select(
+        F.col("node").alias("a"), F.col("head").alias("b"), F.least("n", "head_n").alias("n")
+    )
+    open_pairs = _often_shared(open_pairs)
     tested, links, turn, complete = None, None, 0, False
     while True:
         here = f"{folder}/round-{turn}"
@@ -180,7 +195,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75, r
         if not members_left:
             break
         turn += 1
-        complete = pairs_left <= 8 * members_left or turn > rounds
+        complete = pairs_left <= 100 * members_left or turn > rounds
         open_pairs = _pairs_across(placed, mixed, percent, None if complete else turn)
         open_pairs = open_pairs.join(tested, ["a", "b"], "left_anti")
 
@@ -197,7 +212,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75, r
 
 def _member_texts(rows: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
     """(node, text): one text for each set that shares a column."""
-    holders = sets.where("grams is not null").join(members.select(F.col("node").alias("set_id")).distinct(), "set_id")
+    holders = sets.join(members.select(F.col("node").alias("set_id")).distinct(), "set_id")
     holders = holders.groupBy("set_id").agg(F.min(F.struct("text_id", "doc_id")).alias("held"))
     holders = holders.select(F.col("set_id").alias("node"), "held.text_id", F.col("held.doc_id").alias("held_id"))
     return rows.join(holders, "text_id").where("doc_id <=> held_id").select("node", "text")
@@ -234,7 +249,17 @@ def _pairs_across(placed: DataFrame, mixed: DataFrame, percent: int, turn: int |
     across = here.where("component <> main").join(others, "gram").where(
         f"component <> other_component and 100 * n >= {percent} * other_n and 100 * other_n >= {percent} * n"
     )
-    return across.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+    # Where both lie outside the main component, the column gives the pair in both directions.
+    across = across.where("other_component = main or node > other")
+    return _often_shared(
+        across.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"), F.least("n", "other_n").alias("n"))
+    )
+
+
+def _often_shared(pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) that occur in enough columns for the size ``n`` of the smaller set."""
+    counted = pairs.groupBy("a", "b", "n").agg(F.count("*").alias("shared"))
+    return counted.where("shared >= 1 + n div 16").select("a", "b")
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
