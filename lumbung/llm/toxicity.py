@@ -31,7 +31,7 @@ TABLE_BITS = 17
 SUBSEQUENCES = [(0, *rest) for rest in combinations(range(1, SPAN), 3)]
 
 LANDMARKS = 128
-TRAINING_TEXTS = 2000  # of each label, at most
+TRAINING_TEXTS = 1200  # of each label, at most
 TRAINING_CHARS = 20_000  # longer texts are scored, but not learned from
 ROUNDS = 3
 
@@ -98,13 +98,13 @@ def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _kernel(words: list[str], landmarks: np.ndarray) -> np.ndarray:
     """Kernel values of words (rows) with landmarks, given by their subsequence weights."""
     out = np.zeros((len(words), landmarks.shape[1]), dtype=np.float64)
-    for begin in range(0, len(words), 2000):
-        own, places, weights = _features(words[begin : begin + 2000])
+    for begin in range(0, len(words), 200):
+        own, places, weights = _features(words[begin : begin + 200])
         order = np.argsort(own, kind="stable")
         own, places, weights = own[order], places[order], weights[order]
         edges = np.flatnonzero(np.diff(own, prepend=-1))
         if len(edges):
-            sums = np.add.reduceat(landmarks[places] * weights[:, None], edges)
+            sums = np.add.reduceat(landmarks[places] * weights[:, None].astype(np.float32), edges)
             out[begin + own[edges]] = sums
     return out
 
@@ -177,7 +177,7 @@ def train(texts: list[str], toxic: list[int], seed: int = 0) -> ToxicityModel:
         own, places, weights = _features(marks)
         landmarks = np.zeros((1 << TABLE_BITS, len(marks)), dtype=np.float32)
         np.add.at(landmarks, (places, own), weights)
-        among = landmarks.T.astype(np.float64) @ landmarks
+        among = (landmarks.T @ landmarks).astype(np.float64)
         values, vectors = np.linalg.eigh(among)
         root = vectors / np.sqrt(np.maximum(values, 1e-6 * values.max()))
         others = some + hard
@@ -186,11 +186,11 @@ def train(texts: list[str], toxic: list[int], seed: int = 0) -> ToxicityModel:
         known = np.array([count[w][1] for w in insults], dtype=float)
         weight = np.concatenate((known / known.sum(), np.full(len(others), 1 / len(others)))) * 100
         w, offset = _train_svm(x, y, weight)
-        table = (landmarks @ (root @ w)).astype(np.float32)
+        table = landmarks @ (root @ w).astype(np.float32)
         everything = sorted(count)
         scores = np.concatenate(
-            [word_scores(read_letters(next(blocks(pa.array([" ".join(everything[i : i + 50_000])]), 1 << 40))), table)
-             for i in range(0, len(everything), 50_000)]
+            [word_scores(read_letters(next(blocks(pa.array([" ".join(everything[i : i + 10_000])]), 1 << 40))), table)
+             for i in range(0, len(everything), 10_000)]
         )
         by_word = dict(zip(everything, scores.tolist(), strict=True))
         worst = [max(words, key=by_word.get) for words, bad in zip(owned, toxic, strict=True) if bad and words]
