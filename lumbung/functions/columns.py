@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def full_name(first: Column, last: Column) -> Column:
@@ -18,18 +16,20 @@ def normalize_code(code: Column) -> Column:
     return F.trim(F.upper(code))
 
 
-def _six_significant_formatter():
-    """An Arrow-batched formatter of doubles to at most six significant digits.
+def six_significant(value: Column) -> Column:
+    """A double as text with at most six significant digits, like C's ``%g``.
 
-    C-style %g rounds the exact binary value and drops trailing zeros; Spark's
-    format_string rounds the shortest decimal instead, which differs on ties
-    such as 106.8275. Built in a function so it ships by value to executors.
+    Trailing zeros and a trailing point are left out. Sizes below 0.0001 or from
+    a million on are written with an exponent.
     """
-
-    def six_significant(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: None if pd.isna(v) else "%.6g" % v)
-
-    return F.pandas_udf(six_significant, T.StringType())
+    size = F.abs(value)
+    decimals = F.when(size == 0, 0)
+    for power in range(5, -5, -1):
+        decimals = decimals.when(size >= 10.0**power, 5 - power)
+    plain = F.replace(F.call_function("format_number", value, decimals.otherwise(0)), F.lit(","), F.lit(""))
+    plain = F.when(F.contains(plain, F.lit(".")), F.regexp_replace(plain, r"\.?0+$", "")).otherwise(plain)
+    exponent = F.regexp_replace(F.format_string("%.5e", value), r"\.?0+e", "e")
+    return F.when((size == 0) | ((size >= 1e-4) & (size < 999999.5)), plain).otherwise(exponent)
 
 
 def point_to_text(point: Column) -> Column:
@@ -38,9 +38,7 @@ def point_to_text(point: Column) -> Column:
     NULL when the point or either coordinate is NULL.
     """
     x, y = point.getField("x"), point.getField("y")
-    six = _six_significant_formatter()
-    text = F.concat(six(x), F.lit(", "), six(y))
-    return F.when(x.isNotNull() & y.isNotNull(), text)
+    return F.when(x.isNotNull() & y.isNotNull(), F.concat(six_significant(x), F.lit(", "), six_significant(y)))
 
 
 def label_by_rules(value: Column, rules) -> Column:

@@ -136,11 +136,11 @@ def basket_sizes(staging: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_customers(staging: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per local day: exact row count and a HyperLogLog++ estimate of distinct customers."""
+def approx_daily_customers(staging: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per local day: exact row count and an estimate of distinct customers from a sketch of 2**lg_k cells."""
     return staging.groupBy("tanggal").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("customers_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("customers_estimate"),
     )
 
 

@@ -65,12 +65,19 @@ USER_ENVELOPE = T.StructType(
 )
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None, files_per_trigger: int = 1):
+def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int = 1) -> DataFrame:
     """A source table read as an unbounded stream of Parquet files with its declared schema."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def table_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """A table of a source folder as a stream, whether it is one file or a folder of files.
+
+    A stream takes a folder or a pattern, but not the path of a single file. The
+    pattern here matches the table's own name only.
+    """
+    return read_stream(spark, f"{source_dir}/{table}.parque[t]", table)
 
 
 def _as_text(cols, prefix: str = ""):
@@ -298,8 +305,8 @@ def start_user_staging_stream(
 
 def _run_order_stream(spark: SparkSession, source_dir: str, label: str, with_sales: bool):
     run = new_run_dir(spark, label)
-    orders = read_stream(spark, source_dir, "shop_orders", "shop_orders.parquet")
-    lines = read_stream(spark, source_dir, "order_lines", "order_lines.parquet")
+    orders = table_stream(spark, source_dir, "shop_orders")
+    lines = table_stream(spark, source_dir, "order_lines")
     hook = daily_sales_updater(f"{run}/staging", f"{run}/daily_sales") if with_sales else None
     query = start_order_staging_stream(
         spark, orders, lines, load_sources(spark, source_dir), f"{run}/staging", f"{run}/checkpoint", hook
@@ -323,8 +330,8 @@ def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_registrations_to_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream users and profiles from a source folder into user staging; returns staging."""
     run = new_run_dir(spark, "user-stream")
-    users = read_stream(spark, source_dir, "app_users", "app_users.parquet")
-    profiles = read_stream(spark, source_dir, "user_profiles", "user_profiles.parquet")
+    users = table_stream(spark, source_dir, "app_users")
+    profiles = table_stream(spark, source_dir, "user_profiles")
     query = start_user_staging_stream(
         spark, users, profiles, load_sources(spark, source_dir), f"{run}/staging", f"{run}/checkpoint"
     )
