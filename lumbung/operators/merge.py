@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumbung.operators.dedup import keep_greatest
-from lumbung.operators.lookups import checked_broadcast
 
 _SIDE = "__side"
 
@@ -34,23 +33,21 @@ def upsert(history: DataFrame, batch: DataFrame, keys: Sequence[str], history_ke
     """History and batch merged on ``keys`` (NULL equal to NULL); batch rows win whole.
 
     ``history_keyed`` says history already holds one row per key, as staging
-    written by this library does. Then only history rows whose key occurs in
-    the batch can change: the batch's distinct keys are broadcast (after a size
-    check) and the other history rows pass through an anti join without being
-    shuffled, so a daily merge shuffles about a day's rows, not all of staging.
+    written by this library does. Then only history rows within the batch's
+    range of the first key can change. The rest pass through a plain filter, so
+    a daily merge, whose new ids lie close together, shuffles about a day's rows
+    and not all of staging. The range costs one small job over the batch.
     """
     columns = history.columns
     if not history_keyed:
         return _ranked_union(history, batch, keys)
-    batch_keys = batch.select(*[F.col(k).alias(f"__k_{k}") for k in keys]).distinct()
-    lookup = checked_broadcast(batch_keys)
-    cond = None
-    for k in keys:
-        part = F.col(k).eqNullSafe(F.col(f"__k_{k}"))
-        cond = part if cond is None else cond & part
-    untouched = history.join(lookup, cond, "left_anti").select(*columns)
-    touched = history.join(lookup, cond, "left_semi").select(*columns)
-    return untouched.unionByName(_ranked_union(touched, batch, keys))
+    first = F.col(keys[0])
+    low, high = batch.agg(F.min(first), F.max(first)).first()
+    within = first.isNull()
+    if low is not None:
+        within = within | first.between(low, high)
+    untouched = history.where(~within).select(*columns)
+    return untouched.unionByName(_ranked_union(history.where(within), batch, keys))
 
 
 def append(history: DataFrame, batch: DataFrame) -> DataFrame:

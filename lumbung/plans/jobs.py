@@ -71,6 +71,44 @@ def land_yesterdays_users(spark: SparkSession, src: Sources, landing_root: str,
 
 
 # Staging -----------------------------------------------------------------
+#
+# Every staging commit records the local days that staging holds in full, as
+# sorted day ranges under "covered". Catching up stages exactly the other days.
+
+FIRST_DAY = dt.date(1, 1, 1)
+
+
+def covered_until(day) -> dict:
+    """Commit info for a staging table that holds every local day up to ``day``."""
+    return {"covered": [[FIRST_DAY.isoformat(), as_date(day).isoformat()]]}
+
+
+def covered_days(store: VersionedStore, schema, snapshot: dict | None = None) -> list[tuple[dt.date, dt.date]]:
+    """The ranges of local days that a staging table holds in full, in order.
+
+    A table whose commits record none was loaded from all history: its last
+    staged day may have been unfinished then, so only the days before it count.
+    """
+    snapshot = store.snapshot() if snapshot is None else snapshot
+    info = store.latest_info(snapshot)
+    if info is None:
+        return []
+    if "covered" in info:
+        return [(as_date(first), as_date(last)) for first, last in info["covered"]]
+    day = "tanggal" if "tanggal" in schema.names else "tanggal_regist"
+    latest = store.read_parts(None, schema, snapshot).agg(F.max(day)).first()[0]
+    return [] if latest is None else [(FIRST_DAY, latest - ONE_DAY)]
+
+
+def _covered_with(ranges, batch: str) -> dict:
+    """Commit info for the covered ranges and the days of a batch: neighbouring ranges become one."""
+    joined: list[tuple[dt.date, dt.date]] = []
+    for first, last in sorted([*ranges, landing.batch_days(batch)]):
+        if joined and first <= joined[-1][1] + ONE_DAY:
+            joined[-1] = (joined[-1][0], max(joined[-1][1], last))
+        else:
+            joined.append((first, last))
+    return {"covered": [[first.isoformat(), last.isoformat()] for first, last in joined]}
 
 
 def _is_keyed(store: VersionedStore, snapshot: dict | None = None) -> bool:
@@ -90,9 +128,9 @@ def _stage(spark, landing_root, dataset, batch, staging_root, schema, keys, appe
     if appending:
         merged, keyed_after = append(history, incoming), False
     else:
-        # A keyed staging only reshuffles the keys the batch touches.
+        # A keyed staging only reshuffles the id range of the batch.
         merged, keyed_after = upsert(history, incoming, keys, history_keyed=keyed), True
-    info = {"batch": batch, "through": landing.batch_days(batch)[1].isoformat(), "keyed": keyed_after}
+    info = {"batch": batch, "keyed": keyed_after} | _covered_with(covered_days(store, schema, snapshot), batch)
     commit = store.publish({STAGING_PART: merged}, info=info)
     return store.read_version(STAGING_PART, commit, schema)
 
@@ -132,13 +170,14 @@ def stage_orders_by_month(spark: SparkSession, landing_root: str, batch: str, st
     touched = sorted(r[0] for r in incoming.select(month.alias("m")).distinct().collect())
     store = VersionedStore(spark, staging_root)
     snapshot = store.snapshot()
-    keyed = _is_keyed(store, snapshot)
+    keyed = not snapshot or _is_keyed(store, snapshot)  # a merge into nothing leaves unique keys
     history = store.read_parts(touched, ORDER_STAGING, snapshot)
     if history is None:
         history = incoming.limit(0)
     merged = upsert(history, incoming, ORDER_KEY, history_keyed=keyed).withColumn("month", month)
     if touched:
-        store.publish_split(merged, "month", touched, info={"batch": batch, "keyed": keyed})
+        info = {"batch": batch, "keyed": keyed} | _covered_with(covered_days(store, ORDER_STAGING, snapshot), batch)
+        store.publish_split(merged, "month", touched, info=info)
     return store.read_parts(None, ORDER_STAGING)
 
 
@@ -155,7 +194,10 @@ def split_staging_by_month(spark: SparkSession, staging: DataFrame, staging_root
 
 
 def initial_load_orders(spark: SparkSession, src: Sources, staging_root: str) -> DataFrame:
-    """Build order staging from every order and publish it as a keyed staging table."""
+    """Build order staging from every order and publish it as a keyed staging table.
+
+    The load may run during a day: catching up later stages its last day again.
+    """
     store = VersionedStore(spark, staging_root)
     commit = store.publish({STAGING_PART: order_staging(src)}, info={"keyed": True})
     return store.read_version(STAGING_PART, commit, ORDER_STAGING)
@@ -193,35 +235,36 @@ def run_user_day(spark: SparkSession, src: Sources, landing_root: str, staging_r
 
 
 def last_staged_day(spark: SparkSession, staging_root: str) -> dt.date | None:
-    """The last local day merged into order staging.
+    """The last local day that order staging holds in full; None when it holds none."""
+    covered = covered_days(VersionedStore(spark, staging_root), ORDER_STAGING)
+    return covered[-1][1] if covered else None
 
-    Taken from the newest staging commit when it records one, else from the
-    largest tanggal staged; None when there is no staging yet.
-    """
-    store = VersionedStore(spark, staging_root)
-    info = store.latest_info()
-    if info is None:
-        return None
-    if info.get("through"):
-        return as_date(info["through"])
-    latest = store.read(STAGING_PART, ORDER_STAGING).agg(F.max("tanggal")).first()[0]
-    return latest
+
+def missing_days(covered: list[tuple[dt.date, dt.date]], end: dt.date) -> list[dt.date]:
+    """The days up to ``end`` that lie between or after the covered ranges; ``end`` alone if there are none."""
+    if not covered:
+        return [end]
+    starts = [first for first, _ in covered[1:]] + [end + ONE_DAY]
+    missing = []
+    for (_, last), following in zip(covered, starts, strict=True):
+        gap = (min(following, end + ONE_DAY) - last).days
+        missing += [last + n * ONE_DAY for n in range(1, gap)]
+    return missing
 
 
 def catch_up_orders(spark: SparkSession, src: Sources, landing_root: str, staging_root: str, run_date) -> DataFrame:
-    """Land and stage every missed local day up to yesterday, one day at a time, in order.
+    """Land and stage every missing local day up to yesterday, one day at a time, in order.
 
-    Each completed day is recorded in its staging commit, so stopping after
-    any day and running again resumes after the last completed day; batches
-    already landed are reused rather than extracted again.
+    Missing are the days that no staging commit covers in full, gaps before
+    later runs included. Each completed day is recorded in its staging commit,
+    so stopping after any day and running again goes on with the days still
+    missing; a covered day is never merged again. Batches already landed are
+    reused rather than extracted again.
     """
-    last = last_staged_day(spark, staging_root)
-    end = yesterday(run_date)
-    day = (last + ONE_DAY) if last is not None else end
-    while day <= end:
+    store = VersionedStore(spark, staging_root)
+    for day in missing_days(covered_days(store, ORDER_STAGING), yesterday(run_date)):
         run_order_day(spark, src, landing_root, staging_root, day + ONE_DAY)
-        day += ONE_DAY
-    return VersionedStore(spark, staging_root).read(STAGING_PART, ORDER_STAGING)
+    return store.read_parts([STAGING_PART], ORDER_STAGING)
 
 
 # Side tables ---------------------------------------------------------------
@@ -253,9 +296,10 @@ def publish_to_database(
     side never loses them and the publish can simply be run again.
     """
     store = VersionedStore(spark, store_root)
-    names = tables or {part: part for part in store.latest()}
+    snapshot = store.snapshot()  # one for all tables, so that a rebuild meanwhile never mixes two marts
+    names = tables or {part: part for part in snapshot}
     for part, target in names.items():
-        replace_table(store.read(part), url, target, batch_size=batch_size, options=options)
+        replace_table(store.read(part, snapshot=snapshot), url, target, batch_size=batch_size, options=options)
     return list(names.values())
 
 

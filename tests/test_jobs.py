@@ -59,6 +59,34 @@ def test_catch_up_resumes_after_the_last_recorded_day(spark, small_dir, scratch)
     assert VersionedStore(spark, staging_root).commits().count() == commits
 
 
+def staged_between(src, first, last):
+    day = F.col("tanggal")
+    return order_staging(src).where(day.between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+
+
+def test_catch_up_completes_the_day_during_which_staging_was_loaded(spark, small_dir, scratch):
+    src = load_sources(spark, small_dir)
+    until_noon = src.shop_orders.where(F.col("created_at") < F.lit("2024-01-05 05:00:00").cast("timestamp_ntz"))
+    jobs.initial_load_orders(spark, src.replace(shop_orders=until_noon), f"{scratch}/staging")
+    out = jobs.catch_up_orders(spark, src, f"{scratch}/landing", f"{scratch}/staging", "2024-01-07")
+    assert multiset(out) == multiset(staged_between(src, "0001-01-01", "2024-01-06"))
+
+
+def test_catch_up_fills_a_gap_before_a_daily_run_and_leaves_backfilled_days(spark, small_dir, scratch):
+    src = load_sources(spark, small_dir)
+    staging_root, landing_root = f"{scratch}/staging", f"{scratch}/landing"
+    jobs.run_order_day(spark, src, landing_root, staging_root, "2024-01-04")
+    jobs.run_order_day(spark, src, landing_root, staging_root, "2024-01-07")
+    older = jobs.land_orders(spark, src, landing_root, "2024-01-01", "2024-01-02")
+    jobs.stage_orders(spark, landing_root, older, staging_root)
+    assert jobs.last_staged_day(spark, staging_root).isoformat() == "2024-01-06"
+    out = jobs.catch_up_orders(spark, src, landing_root, staging_root, "2024-01-07")
+    assert multiset(out) == multiset(staged_between(src, "2024-01-01", "2024-01-06"))
+    batches = {r.b for r in VersionedStore(spark, staging_root).commits().select(
+        F.get_json_object("info", "$.batch").alias("b")).collect()}
+    assert batches == {"2024-01-03", "2024-01-06", older, "2024-01-04", "2024-01-05"}
+
+
 def test_failed_write_leaves_the_previous_version_readable(spark, small_dir, scratch):
     store = VersionedStore(spark, scratch)
     good = spark.createDataFrame([(1, "a")], "id long, v string")

@@ -94,5 +94,14 @@ def test_keyed_history_merge_equals_the_full_merge(spark):
     assert rows_nullsafe(upsert(h, empty, keys, history_keyed=True)) == rows_nullsafe(h)
 
 
+def test_keyed_history_outside_the_batch_range_is_not_shuffled(spark, scratch):
+    h = spark.range(1000).selectExpr("id AS order_id", "id AS product_id", "1 AS subtotal")
+    b = spark.createDataFrame([(500, 500, 2), (510, 7, 2)], ORDER)
+    merged = upsert(h, b, ["order_id", "product_id"], history_keyed=True)
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+    assert merged.count() == 1001 and merged.where("subtotal = 2").count() == 2
+
+
 def rows_nullsafe(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
