@@ -39,16 +39,21 @@ class Packer:
 
     def __init__(self, limits: Limits | None = None):
         self.limits = limits or Limits()
-        self.room = np.array([self.limits.tokens, self.limits.segments, self.limits.loss_tokens], dtype=np.float64)
         self.keys: list = []
-        self.spans = np.zeros((0, 3), dtype=np.int64)  # start, stop, first loss-bearing token
+        self.tokens = 0  # of all open examples
+        # A column for each open example, and one to spare: what is left of it.
+        self.spans = np.zeros((3, OPEN_EXAMPLES + 1), dtype=np.int64)  # start, stop, first loss-bearing token
+        self.demands = np.zeros((2, OPEN_EXAMPLES + 1))  # tokens, loss-bearing tokens; the segment is always one
 
     def add(self, key, size: int, loss_from: int = 0) -> Iterator[list[tuple]]:
         """Take an example of ``size`` tokens that bears loss from ``loss_from`` on; yields sequences that got full."""
         if size > 0:
+            at, loss = len(self.keys), min(loss_from, size)
             self.keys.append(key)
-            self.spans = np.vstack([self.spans, [0, size, min(loss_from, size)]])
-        while len(self.keys) > OPEN_EXAMPLES or self.spans[:, 1].sum() - self.spans[:, 0].sum() > OPEN_EXAMPLES * self.limits.tokens:
+            self.spans[:, at] = 0, size, loss
+            self.demands[:, at] = size, size - loss
+            self.tokens += size
+        while len(self.keys) > OPEN_EXAMPLES or self.tokens > OPEN_EXAMPLES * self.limits.tokens:
             yield self._fill()
 
     def finish(self) -> Iterator[list[tuple]]:
@@ -56,38 +61,43 @@ class Packer:
         while self.keys:
             yield self._fill()
 
-    def _demands(self) -> np.ndarray:
-        start, stop, loss = self.spans.T
-        return np.stack([stop - start, np.ones(len(start)), stop - np.clip(loss, start, stop)], axis=1)
-
     def _take(self, at: int, size: int) -> tuple:
-        start, stop, _ = self.spans[at]
-        piece = (self.keys[at], int(start), int(size))
-        if start + size == stop:
-            self.keys.pop(at)
-            self.spans = np.delete(self.spans, at, axis=0)
+        start, stop, loss = self.spans[:, at].tolist()
+        piece = (self.keys[at], start, size)
+        self.tokens -= size
+        if start + size == stop:  # the last example moves to its place
+            last = self.keys.pop()
+            if at < len(self.keys):
+                self.keys[at] = last
+                self.spans[:, at] = self.spans[:, len(self.keys)]
+                self.demands[:, at] = self.demands[:, len(self.keys)]
         else:
-            self.spans[at, 0] += size
+            start += size
+            self.spans[0, at] = start
+            self.demands[:, at] = stop - start, stop - max(loss, start)
         return piece
 
     def _fill(self) -> list[tuple]:
-        left, sequence = self.room.copy(), []
-        while self.keys and left.min() >= 1:
-            demands = self._demands()
-            fits = np.flatnonzero((demands <= left).all(axis=1))
-            if len(fits):
-                at = int(fits[np.argmax((demands[fits] / self.room) @ (left / self.room))])
-                left -= demands[at]
-                sequence.append(self._take(at, int(demands[at, 0])))
-                continue
-            # Nothing fits whole: cut the example that can fill the most.
-            start, stop, loss = self.spans.T
-            size = np.minimum(np.minimum(stop - start, left[0]), np.maximum(loss - start, 0) + left[2]).astype(np.int64)
-            at = int(np.argmax(size))
-            if size[at] < LEAST_CUT and sequence:
-                break
-            sequence.append(self._take(at, int(size[at])))
-            left -= [size[at], 1, max(0, size[at] - max(0, loss[at] - start[at]))]
+        limits, sequence = self.limits, []
+        tokens, segments, loss_tokens = limits.tokens, limits.segments, limits.loss_tokens
+        while self.keys and min(tokens, segments, loss_tokens) >= 1:
+            size, bearing = self.demands[:, : len(self.keys)]
+            # The dot product of demand and room, as shares of the limits; the segment adds the same to all.
+            match = size * (tokens / limits.tokens**2) + bearing * (loss_tokens / limits.loss_tokens**2)
+            match[(size > tokens) | (bearing > loss_tokens)] = -1
+            at = int(match.argmax())
+            if match[at] >= 0:
+                taken, borne = int(size[at]), int(bearing[at])
+            else:  # Nothing fits whole: cut the example that can fill the most.
+                start, stop, loss = self.spans[:, : len(self.keys)]
+                most = np.minimum(np.minimum(stop - start, tokens), np.maximum(loss - start, 0) + loss_tokens)
+                at = int(most.argmax())
+                taken = int(most[at])
+                if taken < LEAST_CUT and sequence:
+                    break
+                borne = max(0, taken - max(0, int(loss[at] - start[at])))
+            sequence.append(self._take(at, taken))
+            tokens, segments, loss_tokens = tokens - taken, segments - 1, loss_tokens - borne
         return sequence
 
 
