@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from lumbung.llm.tokens import PieceEncoder
+from lumbung.llm.tokens import shared_encoder
 
 SEQUENCE_TOKENS = 2048
 LEAST_CUT = 16  # tokens; smaller gaps are padded
@@ -120,7 +120,7 @@ def pack_documents(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = PieceEncoder(tokenizer), Packer(limits)
+        encoder, packer = shared_encoder(tokenizer), Packer(limits)
         number = TaskContext.get().partitionId() << 36
         held: dict[int, tuple] = {}  # key: doc_id, ids, tokens not yet placed
         rows: list[tuple] = []

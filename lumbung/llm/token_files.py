@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lumbung.llm.rans import decode_segment, encode_segment
-from lumbung.llm.tokens import PieceEncoder
+from lumbung.llm.tokens import shared_encoder
 from lumbung.session import new_run_dir
 
 SEGMENT_IDS = 1 << 22
@@ -32,7 +32,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         number, size, docs, ids = 0, 0, [], []
 
         def row() -> pa.RecordBatch:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 
-MAX_CACHED = 700_000  # pieces of text whose ids a task remembers, about 120 MB
+MAX_CACHED = 700_000  # pieces of text whose ids an encoder remembers, about 120 MB
 TEXTS = 1000  # that are encoded at once
 
 
@@ -110,3 +111,9 @@ class PieceEncoder:
                 joined.append(piece)
             open_end = loose
         return joined
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> PieceEncoder:
+    """The encoder of a vocabulary file, with the pieces that earlier tasks of the same Python worker met."""
+    return PieceEncoder(path)
