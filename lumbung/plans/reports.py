@@ -56,6 +56,21 @@ def daily_sales(staging: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_region(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Customers, orders and line sales per province and regency of the customer.
+
+    ``orders`` is order staging, ``users`` user staging with one row per user.
+    Sales without a known customer come under NULL. Sales are added up per
+    customer before the join, so a customer with many lines joins as one row.
+    """
+    sales = per_order(orders).groupBy("user_id").agg(F.count("order_id").alias("orders"), F.sum("line_subtotal").alias("sales"))
+    return (
+        sales.join(users.select("user_id", "provinsi", "kabupaten"), "user_id", "left")
+        .groupBy("provinsi", "kabupaten")
+        .agg(F.count("user_id").alias("customers"), F.sum("orders").cast("bigint").alias("orders"), _sum("sales").alias("line_subtotal"))
+    )
+
+
 def monthly_sales_by_area(staging: DataFrame, areas=rules.AREAS_FULL) -> DataFrame:
     rows = staging.select(
         F.trunc("tanggal", "MM").alias("month"),
@@ -340,6 +355,12 @@ def principal_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return principal_monthly(_staging(spark, source_dir))
 
 
+def sales_by_customer_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by the province and regency where customers are, over all orders of a source folder."""
+    src = load_sources(spark, source_dir)
+    return sales_by_region(order_staging(src), user_staging(src))
+
+
 def customer_order_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly ordering customers split into new and returning."""
     return order_cohorts(_staging(spark, source_dir))
@@ -489,3 +510,8 @@ CUSTOMER_ORDER_COHORTS_SQL = (
     f"SELECT DISTINCT user_id, CAST(date_trunc('month', tanggal) AS DATE) AS month FROM {S} s "
     "WHERE user_id IS NOT NULL) a) t GROUP BY month"
 )
+SALES_BY_CUSTOMER_REGION_SQL = (
+    "SELECT u.provinsi, u.kabupaten, count(DISTINCT s.user_id) AS customers, count(DISTINCT s.order_id) AS orders, "
+    f"CAST(sum(s.subtotal) AS DECIMAL(28,2)) AS line_subtotal FROM {S} s "
+    f"LEFT JOIN ({USER_STAGING_SQL}) u ON s.user_id = u.user_id GROUP BY 1, 2"
+)

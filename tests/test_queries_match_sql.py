@@ -62,6 +62,7 @@ PAIRS = [
     (reports.fact_keys_missing_dimension, reports.FACT_KEYS_MISSING_DIMENSION_SQL),
     (reports.orders_crossing_local_midnight, reports.ORDERS_CROSSING_LOCAL_MIDNIGHT_SQL),
     (reports.principal_monthly_sales, reports.PRINCIPAL_MONTHLY_SALES_SQL),
+    (reports.sales_by_customer_region, reports.SALES_BY_CUSTOMER_REGION_SQL),
     (reports.customer_order_cohorts, reports.CUSTOMER_ORDER_COHORTS_SQL),
 ]
 
