@@ -56,6 +56,18 @@ def test_shared_passages_are_cut_from_later_documents(documents):
     assert passages.repeated_passages(none_of(documents)).count() == 0
 
 
+def passages_of(spark, texts):
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    return {(r.doc_id, r.kept_in) for r in passages.repeated_passages(frame).collect()}
+
+
+def test_a_text_with_copies_keeps_its_passage_once(spark):
+    sentence, passage = "Zuri " + prose(20, 20).lower(), "Zuri " + prose(21, 60)
+    copied = f"{sentence} {prose(22, 40)} {passage}"
+    texts = {1: f"{sentence} {prose(23, 40)}", 5: copied, 50: f"{sentence} {prose(24, 40)} {passage}", 100: copied}
+    assert passages_of(spark, texts) == {(50, 5), (100, 5)}
+
+
 def test_items_are_found_with_changes(spark, documents):
     item = prose(2, 70)[40:260]
     changed = item[:50] + "q" + item[52:120] + item[121:]
