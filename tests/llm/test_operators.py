@@ -68,6 +68,17 @@ def test_a_text_with_copies_keeps_its_passage_once(spark):
     assert passages_of(spark, texts) == {(50, 5), (100, 5)}
 
 
+def test_passages_in_any_script_and_case(spark):
+    greek, cyrillic = ({code: code - 97 + start for code in range(97, 123)} for start in (0x3B1, 0x430))
+    forms = [str.lower, str.upper, lambda text: text.lower().translate(greek), lambda text: text.lower().translate(cyrillic)]
+    texts = {}
+    for number, form in enumerate(forms):
+        for copy in (0, 10):
+            seed = 100 * number + copy
+            texts[number + copy] = form(f"{prose(seed + 31, 150)} {prose(number + 70, 52)} {prose(seed + 32, 150)}")
+    assert passages_of(spark, texts) == {(10, 0), (11, 1), (12, 2), (13, 3)}
+
+
 def test_items_are_found_with_changes(spark, documents):
     item = prose(2, 70)[40:260]
     changed = item[:50] + "q" + item[52:120] + item[121:]
