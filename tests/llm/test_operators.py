@@ -76,7 +76,15 @@ def test_passages_in_any_script_and_case(spark):
         for copy in (0, 10):
             seed = 100 * number + copy
             texts[number + copy] = form(f"{prose(seed + 31, 150)} {prose(number + 70, 52)} {prose(seed + 32, 150)}")
-    assert passages_of(spark, texts) == {(10, 0), (11, 1), (12, 2), (13, 3)}
+    texts |= {20: prose(60, 40) + " ha" * 60, 21: prose(61, 40) + " ha" * 60}
+    assert passages_of(spark, texts) == {(10, 0), (11, 1), (12, 2), (13, 3), (21, 20)}
+
+
+def test_passages_of_common_sentences(spark):
+    a, b, c, d = ("Zuri " + prose(seed, 14).lower() for seed in range(40, 44))
+    parts = {1: (a, b), 2: (c, d), 10: (a, b, c, d), 15: (a, b), 16: (c, d), 20: (a, b, c, d)}
+    texts = {key: " ".join([prose(key + 200, 30), *own, prose(key + 300, 30)]) for key, own in parts.items()}
+    assert passages_of(spark, texts) == {(20, 10)}
 
 
 def test_items_are_found_with_changes(spark, documents):
