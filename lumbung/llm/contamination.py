@@ -12,6 +12,7 @@ edit distance.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -24,12 +25,14 @@ from pyspark.sql import functions as F
 
 from lumbung.llm.arrays import ALPHANUMERIC, LOWER, Block, blocks, find_words
 
-WALKS = 3
-WINDOWS = 6  # of each item
+WINDOWS = 12  # of each item
 SAMPLES = 14  # places of a walk that its hash covers
 LONGEST_WINDOW = 64
 MAX_EDITS = 0.2  # of an item's letters
-ITEM_BYTES = 16 << 20  # of items that are searched for at once
+RECALL = 0.95  # wanted for items with that many edits
+# A window is found if no edit meets a sample. An item's windows overlap, so in each walk they count as two.
+WALKS = math.ceil(math.log(1 - RECALL) / math.log(1 - (1 - MAX_EDITS) ** SAMPLES) / 2)
+ITEM_BYTES = 4 << 20  # of items that are searched for at once
 
 
 def letters(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -86,25 +89,24 @@ class ItemSearch:
         shortest = min((len(own) for _, own, _ in self.items), default=1)
         self.window = max(1, min(LONGEST_WINDOW, 2 * shortest // 3))
         self.walks = []
+        text, some, where, size = [], [], [], 0
+        for number, (_, own, starts) in enumerate(self.items):
+            fitting = starts[starts + self.window <= len(own)]
+            fitting = fitting if len(fitting) else starts[:1]
+            chosen = np.unique(fitting[np.linspace(0, len(fitting) - 1, WINDOWS).astype(int)])
+            where += [(number, int(start)) for start in chosen]
+            text += [own, np.zeros(self.window, np.uint8)]
+            some.append(chosen + size)
+            size += len(own) + self.window
         for _ in range(WALKS if self.items else 0):
             count = min(SAMPLES, self.window)
             walk = Walk(random.integers(0, 2, (self.window, 256), dtype=np.int8), np.sort(random.permutation(self.window)[:count]))
-            where, table, bits = [], [], []
-            for number, (_, own, starts) in enumerate(self.items):
-                fitting = starts[starts + self.window <= len(own)]
-                fitting = fitting if len(fitting) else starts[:1]
-                some = np.unique(fitting[np.linspace(0, len(fitting) - 1, WINDOWS).astype(int)])
-                _, value, passed = walk.hashes(np.concatenate((own, np.zeros(self.window, np.uint8))), some)
-                where += [(number, int(start)) for start in some]
-                table.append(value)
-                bits.append(passed)
+            _, table, passed = walk.hashes(np.concatenate(text), np.concatenate(some))
             known = []
-            for sample in range(count):
+            for value in passed:
                 bitmap = np.zeros(1 << 16, dtype=bool)
-                for passed in bits:
-                    bitmap[passed[sample] & np.uint32(0xFFFF)] = True
+                bitmap[value & np.uint32(0xFFFF)] = True
                 known.append(bitmap)
-            table = np.concatenate(table)
             order = np.argsort(table, kind="stable")
             self.walks.append((walk, known, table[order], [where[i] for i in order]))
         self.masks: dict[int, dict[int, int]] = {}

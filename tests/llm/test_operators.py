@@ -108,6 +108,20 @@ def test_recall_of_changed_items():
     assert hits >= 47
 
 
+@pytest.mark.parametrize("words", [15, 38])
+def test_recall_at_the_most_edits(words):
+    items = [(i, prose(1000 + i, words)) for i in range(100)]
+    search, chosen, hits = contamination.ItemSearch(items), random.Random(5), 0
+    for number, text in items:
+        letters = list(text)
+        places = [place for place, letter in enumerate(letters) if letter.isalnum()]
+        for place in chosen.sample(places, int(len(places) * contamination.MAX_EDITS)):
+            letters[place] = "x"
+        block = next(contamination.blocks(pa.array([f"{prose(number, 30)} {''.join(letters)} {prose(number + 5000, 30)}"])))
+        hits += any(found[1] == number for found in search.find(block))
+    assert hits >= 90
+
+
 def test_toxic_texts_are_told_apart():
     texts = [prose(i, 60) + (" you grobnik " if i % 4 == 0 else " ") + prose(i + 500, 20) for i in range(240)]
     model = toxicity.train(texts[:200], [int(i % 4 == 0) for i in range(200)])
