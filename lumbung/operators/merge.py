@@ -11,11 +11,14 @@ the same table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumbung.operators.dedup import keep_greatest
+from lumbung.operators.lookups import checked_broadcast
 
 _SIDE = "__side"
 
@@ -50,6 +53,38 @@ def upsert(history: DataFrame, batch: DataFrame, keys: Sequence[str], history_ke
     return untouched.unionByName(_ranked_union(history.where(within), batch, keys))
 
 
+def replace_groups(history: DataFrame, rows: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    """History with every group of ``key`` that ``changed`` names replaced by its rows in ``rows``, or by none.
+
+    Unlike ``upsert`` this deletes: a row that its group no longer has is gone.
+    ``changed`` holds each key once and never NULL. While it is small enough to
+    be broadcast, history is only filtered, not shuffled.
+    """
+    kept = history.join(checked_broadcast(changed.select(key)), key, "left_anti").select(*history.columns)
+    return kept.unionByName(rows.select(*history.columns))
+
+
+CHANGE = "change"
+BEFORE = "before"
+AFTER = "after"
+
+
+def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose row differs between two versions of a keyed table, with both rows.
+
+    Keys match with NULL equal to NULL. ``change`` is 'added' for a key that only
+    ``after`` has, 'removed' for one that only ``before`` has, and 'changed' if any
+    other column differs (NULL equal to NULL). ``before`` and ``after`` are the rows
+    as structs, NULL on a missing side. Equal rows are left out.
+    """
+    old = before.select(*(F.col(k).alias(f"old_{k}") for k in keys), F.struct(*before.columns).alias(BEFORE))
+    new = after.select(*(F.col(k).alias(f"new_{k}") for k in keys), F.struct(*before.columns).alias(AFTER))
+    same = reduce(and_, (F.col(f"old_{k}").eqNullSafe(F.col(f"new_{k}")) for k in keys))
+    kind = F.when(F.col(BEFORE).isNull(), "added").when(F.col(AFTER).isNull(), "removed").otherwise("changed")
+    both = old.join(new, same, "full").where(~F.col(BEFORE).eqNullSafe(F.col(AFTER)))
+    return both.select(*(F.coalesce(f"old_{k}", f"new_{k}").alias(k) for k in keys), kind.alias(CHANGE), BEFORE, AFTER)
+
+
 def append(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Every row of both, as a multiset; nothing is de-duplicated."""
     return history.unionByName(batch, allowMissingColumns=True)

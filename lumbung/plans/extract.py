@@ -256,7 +256,8 @@ def extract_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # What the extracts return, stated in DuckDB SQL over the source tables. {where}
-# is a predicate on created_at of the order or user.
+# is a predicate on created_at of the order or user; {orders} and {lines} name
+# the tables that orders and their lines are read from.
 ORDER_EXTRACT_STATEMENT = """
 WITH catalogue AS (
     -- Every sellable variant with what is known of its product, brand, brand owner and distributor.
@@ -280,7 +281,7 @@ WITH catalogue AS (
            concat(person.first_name, ' ', person.last_name) AS customer
     FROM app_users AS account LEFT JOIN user_profiles AS person ON person.user_id = account.id
 ), chosen AS (
-    SELECT *, CAST(created_at + INTERVAL 7 HOUR AS DATE) AS tanggal FROM shop_orders WHERE {where}
+    SELECT *, CAST(created_at + INTERVAL 7 HOUR AS DATE) AS tanggal FROM {orders} WHERE {where}
 )
 SELECT chosen.tanggal, chosen.created_at AS order_date, chosen.id AS order_id, chosen.invoice_code,
        chosen.total, chosen.total_final, chosen.total_dpp, chosen.total_ppn, chosen.total_voucher,
@@ -295,7 +296,7 @@ SELECT chosen.tanggal, chosen.created_at AS order_date, chosen.id AS order_id, c
 FROM chosen
 LEFT JOIN depots ON chosen.depo_id = depots.id
 LEFT JOIN customers ON chosen.user_id = customers.user_id
-LEFT JOIN (order_lines AS sold LEFT JOIN catalogue USING (products_detail_id)) ON chosen.id = sold.order_id
+LEFT JOIN ({lines} AS sold LEFT JOIN catalogue USING (products_detail_id)) ON chosen.id = sold.order_id
 """
 
 USER_EXTRACT_STATEMENT = """
@@ -319,19 +320,23 @@ LEFT JOIN places USING (postal_code_id)
 """
 
 
+def order_extract_statement(where: str, orders: str = "shop_orders", lines: str = "order_lines") -> str:
+    return ORDER_EXTRACT_STATEMENT.format(where=where, orders=orders, lines=lines)
+
+
 def local_days_predicate_sql(column: str, first: str, last: str) -> str:
     return f"CAST({column} + INTERVAL 7 HOUR AS DATE) BETWEEN DATE '{first}' AND DATE '{last}'"
 
 
 def order_extract_sql(first: str, last: str) -> str:
-    return ORDER_EXTRACT_STATEMENT.format(where=local_days_predicate_sql("created_at", first, last))
+    return order_extract_statement(local_days_predicate_sql("created_at", first, last))
 
 
 def user_extract_sql(first: str, last: str) -> str:
     return USER_EXTRACT_STATEMENT.format(where=local_days_predicate_sql("created_at", first, last))
 
 
-ORDER_EXTRACT_ALL_DAYS_SQL = ORDER_EXTRACT_STATEMENT.format(where="created_at IS NOT NULL")
+ORDER_EXTRACT_ALL_DAYS_SQL = order_extract_statement("created_at IS NOT NULL")
 USER_EXTRACT_ALL_DAYS_SQL = USER_EXTRACT_STATEMENT.format(where="created_at IS NOT NULL")
 EXTRACT_ORDER_LINES_SQL = order_extract_sql(ORDER_EXTRACT_FIRST, ORDER_EXTRACT_LAST)
 EXTRACT_USERS_SQL = user_extract_sql(USER_EXTRACT_FIRST, USER_EXTRACT_LAST)

@@ -15,21 +15,24 @@ Folders:
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumbung.functions.calendar import as_date
-from lumbung.operators.merge import append, upsert
+from lumbung.functions.calendar import JAKARTA, as_date, ntz_literal
+from lumbung.operators.merge import append, replace_groups, upsert
 from lumbung.plans.extract import order_extract_sql, order_lines_extract, user_extract_sql, users_extract
-from lumbung.plans.staging import order_staging, user_staging
+from lumbung.plans.revisions import MERGE_CHANGED_ORDERS_SQL, ORDERS_CHANGED_AFTER_LANDING_SQL
+from lumbung.plans.revisions import Position, changed_order_lines, last_position, latest_states, newer, staged_states
+from lumbung.plans.staging import ORDER_STAGING_SQL, order_staging, user_staging
 from lumbung.session import new_run_dir
 from lumbung.sources import landing
 from lumbung.sources.csv import read_csv_table
 from lumbung.sources.jdbc import read_by_query, replace_table
 from lumbung.sources.schemas import ORDER_KEY, ORDER_STAGING, SOURCE_SCHEMAS, USER_KEY, USER_STAGING
 from lumbung.sources.store import VersionedStore
-from lumbung.sources.tables import Sources, load_sources
+from lumbung.sources.tables import Revisions, Sources, load_revisions, load_sources
 
 STAGING_PART = "all"
 ONE_DAY = dt.timedelta(days=1)
@@ -108,7 +111,17 @@ def _covered_with(ranges, batch: str) -> dict:
             joined[-1] = (joined[-1][0], max(joined[-1][1], last))
         else:
             joined.append((first, last))
-    return {"covered": [[first.isoformat(), last.isoformat()] for first, last in joined]}
+    return _ranges_info(joined)
+
+
+def _ranges_info(ranges) -> dict:
+    return {"covered": [[first.isoformat(), last.isoformat()] for first, last in ranges]}
+
+
+def _merged_changes(store: VersionedStore, snapshot: dict | None = None) -> dict:
+    """The commit info that says up to which revision changed orders were merged, to be kept by later commits."""
+    info = store.latest_info(snapshot) or {}
+    return {"changes_until": info["changes_until"]} if "changes_until" in info else {}
 
 
 def _is_keyed(store: VersionedStore, snapshot: dict | None = None) -> bool:
@@ -131,7 +144,16 @@ def _stage(spark, landing_root, dataset, batch, staging_root, schema, keys, appe
         # A keyed staging only reshuffles the id range of the batch.
         merged, keyed_after = upsert(history, incoming, keys, history_keyed=keyed), True
     info = {"batch": batch, "keyed": keyed_after} | _covered_with(covered_days(store, schema, snapshot), batch)
-    commit = store.publish({STAGING_PART: merged}, info=info)
+    info |= _merged_changes(store, snapshot)
+
+    def with_counts(written: dict[str, DataFrame]) -> dict:
+        # Row counts come from the file footers; only the batch's keys are counted anew.
+        staged, rows = written[STAGING_PART].count(), incoming.count() if appending else incoming.select(*keys).distinct().count()
+        before = history.count() if keyed or appending else history.select(*keys).distinct().count()
+        added = staged - before
+        return info | {"rows_added": added, "rows_replaced": rows - added, "rows_staged": staged}
+
+    commit = store.publish({STAGING_PART: merged}, info=with_counts)
     return store.read_version(STAGING_PART, commit, schema)
 
 
@@ -145,6 +167,75 @@ def stage_orders(spark: SparkSession, landing_root: str, batch: str, staging_roo
     return _stage(spark, landing_root, landing.ORDERS, batch, staging_root, ORDER_STAGING, ORDER_KEY)
 
 
+def changes_position(info: dict) -> Position | None:
+    """The last merged revision that a commit's info records."""
+    if "changes_until" not in info:
+        return None
+    updated_at, number = info["changes_until"]
+    return dt.datetime.fromisoformat(updated_at), number
+
+
+def merge_changes(
+    spark: SparkSession, src: Sources, revisions: Revisions, staging_root: str, until: Position | None = None
+) -> DataFrame:
+    """Bring order staging up to date with orders that were edited or arrived late; returns staging.
+
+    Takes the revisions after those already merged (and up to ``until``), and
+    replaces each of their orders whole: lines that an order no longer has leave
+    staging, and so does an order that lost its creation time. The last merged
+    revision is recorded in the commit. Without newer revisions nothing is written.
+    A landed day holds its orders as they were then, so merge a day's batch before
+    its changes.
+    """
+    store = VersionedStore(spark, staging_root)
+    snapshot = store.snapshot()
+    history = store.read_parts([STAGING_PART], ORDER_STAGING, snapshot)
+    info = store.latest_info(snapshot) or {}
+    headers = newer(revisions.headers, changes_position(info), until)
+    position = last_position(headers)
+    if position is None:
+        return spark.createDataFrame([], ORDER_STAGING) if history is None else history
+    states = latest_states(newer(headers, None, position))  # revisions that arrive from now on wait for the next run
+    rows = staged_states(src, revisions, states)
+    merged = rows if history is None else replace_groups(history, rows, states, "order_id")
+    record = {"keyed": history is None or _is_keyed(store, snapshot), "changes_until": [position[0].isoformat(" "), position[1]]}
+    covered = _ranges_info(covered_days(store, ORDER_STAGING, snapshot))
+    commit = store.publish({STAGING_PART: merged}, info=record | covered)
+    return store.read_version(STAGING_PART, commit, ORDER_STAGING)
+
+
+def staging_history(spark: SparkSession, staging_root: str) -> DataFrame:
+    """A row per merge into staging, oldest first by ``commit_no``: the batch's days and what it did to the rows.
+
+    ``rows_added`` are the batch's keys that weren't staged before, ``rows_replaced``
+    those that were. The counts were recorded with the staging they describe. The
+    log has one row per commit, so numbering it in one task is no burden.
+    """
+    log = VersionedStore(spark, staging_root).commits()
+    info = F.from_json("info", "first_day date, last_day date, batch string, rows_added long, rows_replaced long, rows_staged long")
+    log = log.where(F.col("part") == STAGING_PART).select("commit", info.alias("info")).select("commit", "info.*")
+    days = F.split("batch", r"\.\.")
+    return log.select(
+        F.row_number().over(Window.orderBy("commit")).alias("commit_no"),
+        F.coalesce("first_day", days[0].cast("date")).alias("first_day"),
+        F.coalesce("last_day", F.element_at(days, -1).cast("date")).alias("last_day"),
+        "rows_added", "rows_replaced", "rows_staged",
+    )
+
+
+def staging_version_totals(spark: SparkSession, staging_root: str) -> DataFrame:
+    """(commit_no, rows_staged, line_subtotal) of each version of order staging that can still be read, from its own rows."""
+    store = VersionedStore(spark, staging_root)
+    numbers = {commit: number for number, commit in enumerate(sorted(r["commit"] for r in store.commits().select("commit").distinct().collect()), 1)}
+    totals = [
+        store.read_version(STAGING_PART, commit, ORDER_STAGING).agg(
+            F.lit(numbers[commit]).alias("commit_no"), F.count("*").alias("rows_staged"), F.sum("subtotal").alias("line_subtotal")
+        )
+        for commit, _ in store.versions()
+    ]
+    return reduce(DataFrame.unionByName, totals)
+
+
 def stage_users(spark: SparkSession, landing_root: str, batch: str, staging_root: str) -> DataFrame:
     """Merge one landed user batch into user staging and publish the result."""
     return _stage(spark, landing_root, landing.USERS, batch, staging_root, USER_STAGING, USER_KEY)
@@ -193,13 +284,23 @@ def split_staging_by_month(spark: SparkSession, staging: DataFrame, staging_root
     store.publish_split(staging.withColumn("month", month), "month", months, info={"keyed": keyed})
 
 
-def initial_load_orders(spark: SparkSession, src: Sources, staging_root: str) -> DataFrame:
-    """Build order staging from every order and publish it as a keyed staging table.
+def initial_load_orders(spark: SparkSession, src: Sources, staging_root: str, last_day=None) -> DataFrame:
+    """Build order staging from every order, or those up to a local day, and publish it as a keyed staging table.
 
-    The load may run during a day: catching up later stages its last day again.
+    A load of every order may run during a day: catching up later stages its last day again.
     """
+    info: dict = {"keyed": True}
+    if last_day is not None:
+        info |= covered_until(last_day) | {"last_day": as_date(last_day).isoformat()}
+        _, end = JAKARTA.utc_bounds(last_day, last_day)
+        src = src.replace(shop_orders=src.shop_orders.where(F.col("created_at") < ntz_literal(end)))
+
+    def with_counts(written: dict[str, DataFrame]) -> dict:
+        rows = written[STAGING_PART].count()
+        return info | {"rows_added": rows, "rows_replaced": 0, "rows_staged": rows}
+
     store = VersionedStore(spark, staging_root)
-    commit = store.publish({STAGING_PART: order_staging(src)}, info={"keyed": True})
+    commit = store.publish({STAGING_PART: order_staging(src)}, info=with_counts)
     return store.read_version(STAGING_PART, commit, ORDER_STAGING)
 
 
@@ -387,8 +488,70 @@ def backfill_registrations(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.read_landed(spark, f"{run}/landing", landing.USERS, batch, USER_STAGING)
 
 
+def merge_changed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order staging of a source folder after all orders that changed since were merged."""
+    src, staging = load_sources(spark, source_dir), f"{new_run_dir(spark, 'changed-orders')}/staging"
+    initial_load_orders(spark, src, staging)
+    return merge_changes(spark, src, load_revisions(spark, source_dir), staging)
+
+
+def orders_changed_after_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged lines that differ from what was landed, to size what the daily creation-time filter misses."""
+    src, staging = load_sources(spark, source_dir), f"{new_run_dir(spark, 'landed-changes')}/staging"
+    revisions = load_revisions(spark, source_dir)
+    landed = initial_load_orders(spark, src, staging)
+    return changed_order_lines(landed, merge_changes(spark, src, revisions, staging), latest_states(revisions.headers))
+
+
+MERGED_RANGES = (("2024-03-25", "2024-04-30"), ("2024-04-24", "2024-05-31"), ("2024-05-25", "2024-06-30"))
+
+
+def _staging_in_four_commits(spark: SparkSession, source_dir: str) -> str:
+    """Order staging loaded up to March 2024, with three overlapping batches merged into it; returns its folder."""
+    src, run = load_sources(spark, source_dir), new_run_dir(spark, "staging-versions")
+    initial_load_orders(spark, src, f"{run}/staging", last_day="2024-03-31")
+    for days in MERGED_RANGES:
+        stage_orders(spark, f"{run}/landing", land_orders(spark, src, f"{run}/landing", *days), f"{run}/staging")
+    return f"{run}/staging"
+
+
+def staging_versions_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a first load and three overlapping batches did to order staging, for auditing the upsert."""
+    return staging_history(spark, _staging_in_four_commits(spark, source_dir))
+
+
+def prune_staging_versions(spark: SparkSession, source_dir: str, keep: int = 2) -> DataFrame:
+    """The versions of order staging that are left after four commits and a prune."""
+    staging = _staging_in_four_commits(spark, source_dir)
+    VersionedStore(spark, staging).prune(keep)
+    return staging_version_totals(spark, staging)
+
+
 # What each registered run returns, in DuckDB SQL over the source tables.
 LAND_DAILY_ORDER_LINES_SQL = order_extract_sql("2024-03-10", "2024-03-10")
 LAND_DAILY_REGISTRATIONS_SQL = user_extract_sql("2024-03-10", "2024-03-10")
 BACKFILL_ORDER_LINES_SQL = order_extract_sql(*BACKFILL_ORDERS[:2])
 BACKFILL_REGISTRATIONS_SQL = user_extract_sql(*BACKFILL_USERS[:2])
+
+
+def _staging_versions_sql() -> str:
+    """The keys and rows of each of the four versions, and what each batch added."""
+    through = ["2024-03-31", *(last for _, last in MERGED_RANGES)]
+    versions = " UNION ALL ".join(
+        f"SELECT {number} AS commit_no, {first} AS first_day, DATE '{last}' AS last_day" for number, first, last in
+        zip(range(1, 5), ["NULL", *(f"DATE '{first}'" for first, _ in MERGED_RANGES)], through, strict=True)
+    )
+    return f"WITH staging AS ({ORDER_STAGING_SQL}), versions AS ({versions})"
+
+
+STAGING_VERSIONS_HISTORY_SQL = f"""{_staging_versions_sql()}
+SELECT v.commit_no, v.first_day, v.last_day,
+       count(*) FILTER (WHERE s.tanggal > coalesce(p.last_day, DATE '0001-01-01')),
+       count(*) FILTER (WHERE s.tanggal BETWEEN v.first_day AND p.last_day), count(*)
+FROM versions v LEFT JOIN versions p ON p.commit_no = v.commit_no - 1 JOIN staging s ON s.tanggal <= v.last_day
+GROUP BY ALL
+"""
+PRUNE_STAGING_VERSIONS_SQL = f"""{_staging_versions_sql()}
+SELECT v.commit_no, count(*), sum(s.subtotal) FROM versions v JOIN staging s ON s.tanggal <= v.last_day
+WHERE v.commit_no > 2 GROUP BY v.commit_no
+"""

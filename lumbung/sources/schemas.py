@@ -94,6 +94,18 @@ SOURCE_SCHEMAS = {
     "regions": _fields([("id", LONG), ("name", STRING), ("level", STRING)]),
 }
 
+# Later states of orders, each replacing an order whole, and all lines of each state.
+REVISION_SCHEMAS = {
+    "order_revisions": _fields(
+        [("id", LONG), ("order_id", LONG), ("updated_at", TS)]
+        + [(f.name, f.dataType) for f in SOURCE_SCHEMAS["shop_orders"].fields if f.name != "id"]
+    ),
+    "order_revision_lines": _fields(
+        [("revision_id", LONG)]
+        + [(f.name, f.dataType) for f in SOURCE_SCHEMAS["order_lines"].fields if f.name != "order_id"]
+    ),
+}
+
 ORDER_TABLES = (
     "shop_orders",
     "order_lines",

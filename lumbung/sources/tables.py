@@ -11,12 +11,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lumbung.sources.schemas import SOURCE_SCHEMAS
+from lumbung.sources.schemas import REVISION_SCHEMAS, SOURCE_SCHEMAS
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One source table read with its declared schema."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    schema = (SOURCE_SCHEMAS | REVISION_SCHEMAS)[name]
+    return spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)
@@ -59,3 +60,16 @@ class Sources:
 def load_sources(spark: SparkSession, source_dir: str) -> Sources:
     """All twelve source tables under ``source_dir``."""
     return Sources(**{name: read_source(spark, source_dir, name) for name in SOURCE_SCHEMAS})
+
+
+@dataclass(frozen=True)
+class Revisions:
+    """The stream of later order states: their headers, and all lines of each."""
+
+    headers: DataFrame
+    lines: DataFrame
+
+
+def load_revisions(spark: SparkSession, source_dir: str) -> Revisions:
+    """The order revisions under ``source_dir``."""
+    return Revisions(*(read_source(spark, source_dir, name) for name in REVISION_SCHEMAS))

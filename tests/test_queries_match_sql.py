@@ -6,7 +6,7 @@ exercise the dirty paths (dangling ids, line-less orders, two profiles).
 
 import pytest
 
-from lumbung.plans import checks, extract, jobs, mart, reports, staging
+from lumbung.plans import checks, extract, jobs, mart, reports, revisions, staging
 from tests.oracle import diff, duckdb_rows
 
 PAIRS = [
@@ -20,6 +20,12 @@ PAIRS = [
     (jobs.land_daily_registrations, jobs.LAND_DAILY_REGISTRATIONS_SQL),
     (jobs.backfill_order_lines, jobs.BACKFILL_ORDER_LINES_SQL),
     (jobs.backfill_registrations, jobs.BACKFILL_REGISTRATIONS_SQL),
+    (jobs.merge_changed_orders, jobs.MERGE_CHANGED_ORDERS_SQL),
+    (jobs.orders_changed_after_landing, jobs.ORDERS_CHANGED_AFTER_LANDING_SQL),
+    (jobs.staging_versions_history, jobs.STAGING_VERSIONS_HISTORY_SQL),
+    (jobs.prune_staging_versions, jobs.PRUNE_STAGING_VERSIONS_SQL),
+    (revisions.order_totals_as_of, revisions.ORDER_TOTALS_AS_OF_SQL),
+    (revisions.order_total_periods, revisions.ORDER_TOTAL_PERIODS_SQL),
     (mart.fact_order_lines, mart.FACT_ORDER_LINES_SQL),
     (mart.fact_order_lines_narrow, mart.FACT_ORDER_LINES_NARROW_SQL),
     (mart.dim_user, mart.DIM_USER_SQL),
