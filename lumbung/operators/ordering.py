@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 _MID = "__mid"
 _PART = "__part"
+_PLACE = "__place"
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, position: str = "position") -> DataFrame:
@@ -43,3 +44,9 @@ def number_rows(df: DataFrame, order: Sequence[Column], position: str = "positio
     return numbered.select(
         (F.col("__offset") + local + 1).cast("int").alias(position), *df.columns
     )
+
+
+def first_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
+    """The first ``k`` rows of each group; each task sends at most k rows of a group to the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn(_PLACE, place).where(F.col(_PLACE) <= k).drop(_PLACE)

@@ -6,7 +6,7 @@ exercise the dirty paths (dangling ids, line-less orders, two profiles).
 
 import pytest
 
-from lumbung.plans import checks, extract, jobs, mart, reports, revisions, staging
+from lumbung.plans import checks, extract, jobs, mart, outlets, reports, revisions, staging
 from tests.oracle import diff, duckdb_rows
 
 PAIRS = [
@@ -26,6 +26,8 @@ PAIRS = [
     (jobs.prune_staging_versions, jobs.PRUNE_STAGING_VERSIONS_SQL),
     (revisions.order_totals_as_of, revisions.ORDER_TOTALS_AS_OF_SQL),
     (revisions.order_total_periods, revisions.ORDER_TOTAL_PERIODS_SQL),
+    (outlets.outlet_account_groups, outlets.OUTLET_ACCOUNT_GROUPS_SQL),
+    (outlets.nearest_other_customer, outlets.NEAREST_OTHER_CUSTOMER_SQL),
     (mart.fact_order_lines, mart.FACT_ORDER_LINES_SQL),
     (mart.fact_order_lines_narrow, mart.FACT_ORDER_LINES_NARROW_SQL),
     (mart.dim_user, mart.DIM_USER_SQL),
