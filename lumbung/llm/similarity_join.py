@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lumbung.llm.arrays import LOWER, blocks, distinct, find_words, mix, shingle_sets, shingles, word_hashes
-from lumbung.llm.components import connected_components, stored
+from lumbung.operators.components import connected_components, stored
 from lumbung.session import new_run_dir
 
 FREQUENT_IN_BLOCK = 3
