@@ -132,12 +132,11 @@ MERGED = "lang string, source string, other string, value long, terms long"
 
 def _merge(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
     """One pair task: the two sources' arrays of a block of terms; a side without such terms has no row."""
-    given = (left if left.num_rows else right).slice(0, 1).to_pylist()[0]
-    sides = []
+    given, sides = left if left.num_rows else right, []
     for side, total in ((left, "total"), (right, "other_total")):
         terms = side.column("terms").combine_chunks()
         terms = terms.flatten() if isinstance(terms, pa.ListArray) else terms.chunk(0).flatten()
-        sides += [terms.field(0).to_numpy(), terms.field(1).to_numpy(), int(given[total])]
+        sides += [terms.field(0).to_numpy(), terms.field(1).to_numpy(), int(given.column(total)[0].as_py())]
     value, terms = merge_counts(*sides)
     names = {name: [key[at].as_py()] for at, name in enumerate(("lang", "source", "other"))}
     return pa.table(names | {"value": pa.array([value], pa.int64()), "terms": pa.array([terms], pa.int64())})
