@@ -18,6 +18,7 @@ has a narrow fact and three sales areas.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +121,10 @@ def product_listing(staging: DataFrame) -> DataFrame:
     return number_rows(dim, order)
 
 
+NAME_COLUMNS = (
+    "customer", "product_name", "productbrand_name", "principal_name", "distributor_name", "depo_name", "day_of_week"
+)
+
 Builder = Callable[[DataFrame], DataFrame]
 
 # (table, builder, input) where input 1 is staging and input 2 the second staging.
@@ -166,15 +171,20 @@ def build_mart(
     staging: DataFrame,
     target_root: str,
     second_staging: DataFrame | None = None,
+    keyed: bool = False,
 ) -> DataFrame:
     """Write every table of a mart under one new version and publish them at once.
 
+    ``keyed`` says that the staging tables hold one row per (order_id, product_id),
+    as merges leave them; the fact is then written without a shuffle.
+
     Returns (table_name, row_count) read back from the published tables. A
     failed or stopped rebuild publishes nothing, so readers keep the previous
     version; a rerun starts a new version. No sort order is stored.
     """
     second = staging if second_staging is None else second_staging
-    parts = {name: builder(staging if which == 1 else second) for name, builder, which in tables}
+    facts = {fact_lines: partial(fact_lines, keyed=keyed), narrow_fact_lines: partial(narrow_fact_lines, keyed=keyed)}
+    parts = {name: facts.get(builder, builder)(staging if which == 1 else second) for name, builder, which in tables}
     store = VersionedStore(spark, target_root)
     commit = store.publish(parts)
     counts = [
@@ -189,6 +199,27 @@ def build_mart(
     return out
 
 
+def mart_contents(spark: SparkSession, target_root: str) -> DataFrame:
+    """(table_name, id, name, row_count): what each published table of a mart holds.
+
+    ``id`` is a fact row's order, and ``name`` the table's name column: the weekday of
+    a date, and NULL in the fact.
+    """
+    store = VersionedStore(spark, target_root)
+    snapshot = store.snapshot()
+    contents = []
+    for table in sorted(snapshot):
+        rows = store.read(table, snapshot=snapshot)
+        named = [c for c in rows.columns if c in NAME_COLUMNS and table != "fact_fo"]
+        rows = rows.select(
+            F.lit(table).alias("table_name"),
+            F.col("order_id" if table == "fact_fo" else "id").cast("long").alias("id"),
+            (F.col(named[0]) if named else F.lit(None).cast("string")).alias("name"),
+        )
+        contents.append(rows.groupBy("table_name", "id", "name").agg(F.count("*").alias("row_count")))
+    return reduce(DataFrame.unionByName, contents)
+
+
 def _staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_staging(load_sources(spark, source_dir))
 
@@ -285,7 +316,7 @@ def _rebuild(spark: SparkSession, source_dir: str, tables, label: str) -> DataFr
     staging_store = VersionedStore(spark, f"{run}/staging")
     commit = staging_store.publish({"all": _staging(spark, source_dir)})
     staging = staging_store.read_version("all", commit, ORDER_STAGING)
-    return build_mart(spark, tables, staging, f"{run}/mart")
+    return build_mart(spark, tables, staging, f"{run}/mart", keyed=True)
 
 
 def rebuild_mart_full(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -392,42 +423,39 @@ def _counts_sql(tables) -> str:
     return " UNION ALL ".join(parts)
 
 
-REBUILD_MART_FULL_SQL = _counts_sql(
-    [
-        ("fact_fo", FACT_ORDER_LINES_SQL),
-        ("dim_user", DIM_USER_SQL),
-        ("dim_product", DIM_PRODUCT_SQL),
-        ("dim_product_brand", DIM_BRAND_HUB_SQL),
-        ("dim_product_brand_nothub", DIM_BRAND_NONHUB_SQL),
-        ("dim_principal", DIM_PRINCIPAL_SQL),
-        ("dim_distributor", DIM_DISTRIBUTOR_AREA_SQL),
-        ("dim_distributor_principal", DIM_DISTRIBUTOR_GROUP_BY_ID_SQL),
-        ("dim_depo", DIM_DEPOT_SQL),
-        ("dim_date", DIM_DATE_SQL),
-    ]
-)
-REBUILD_MART_ALTERNATE_SQL = _counts_sql(
-    [
-        ("fact_fo", FACT_ORDER_LINES_SQL),
-        ("dim_user", DIM_USER_SQL),
-        ("dim_product", DIM_PRODUCT_SQL),
-        ("dim_product_brand", DIM_BRAND_SQL),
-        ("dim_principal", DIM_PRINCIPAL_SQL),
-        ("dim_distributor", DIM_DISTRIBUTOR_AREA_SQL),
-        ("dim_distributor_principal", DIM_DISTRIBUTOR_GROUP_BY_NAME_SQL),
-        ("dim_depo", DIM_DEPOT_SQL),
-        ("dim_date", DIM_DATE_SQL),
-    ]
-)
-REBUILD_MART_BASIC_SQL = _counts_sql(
-    [
-        ("fact_fo", FACT_ORDER_LINES_NARROW_SQL),
-        ("dim_user", DIM_USER_SQL),
-        ("dim_product", DIM_PRODUCT_SQL),
-        ("dim_product_brand", DIM_BRAND_SQL),
-        ("dim_principal", DIM_PRINCIPAL_SQL),
-        ("dim_distributor", DIM_DISTRIBUTOR_AREA_BASIC_SQL),
-        ("dim_depo", DIM_DEPOT_SQL),
-        ("dim_date", DIM_DATE_SQL),
-    ]
-)
+FULL_MART_SQL = {
+    "fact_fo": FACT_ORDER_LINES_SQL,
+    "dim_user": DIM_USER_SQL,
+    "dim_product": DIM_PRODUCT_SQL,
+    "dim_product_brand": DIM_BRAND_HUB_SQL,
+    "dim_product_brand_nothub": DIM_BRAND_NONHUB_SQL,
+    "dim_principal": DIM_PRINCIPAL_SQL,
+    "dim_distributor": DIM_DISTRIBUTOR_AREA_SQL,
+    "dim_distributor_principal": DIM_DISTRIBUTOR_GROUP_BY_ID_SQL,
+    "dim_depo": DIM_DEPOT_SQL,
+    "dim_date": DIM_DATE_SQL,
+}
+ALTERNATE_MART_SQL = {
+    "fact_fo": FACT_ORDER_LINES_SQL,
+    "dim_user": DIM_USER_SQL,
+    "dim_product": DIM_PRODUCT_SQL,
+    "dim_product_brand": DIM_BRAND_SQL,
+    "dim_principal": DIM_PRINCIPAL_SQL,
+    "dim_distributor": DIM_DISTRIBUTOR_AREA_SQL,
+    "dim_distributor_principal": DIM_DISTRIBUTOR_GROUP_BY_NAME_SQL,
+    "dim_depo": DIM_DEPOT_SQL,
+    "dim_date": DIM_DATE_SQL,
+}
+BASIC_MART_SQL = {
+    "fact_fo": FACT_ORDER_LINES_NARROW_SQL,
+    "dim_user": DIM_USER_SQL,
+    "dim_product": DIM_PRODUCT_SQL,
+    "dim_product_brand": DIM_BRAND_SQL,
+    "dim_principal": DIM_PRINCIPAL_SQL,
+    "dim_distributor": DIM_DISTRIBUTOR_AREA_BASIC_SQL,
+    "dim_depo": DIM_DEPOT_SQL,
+    "dim_date": DIM_DATE_SQL,
+}
+REBUILD_MART_FULL_SQL = _counts_sql(FULL_MART_SQL.items())
+REBUILD_MART_ALTERNATE_SQL = _counts_sql(ALTERNATE_MART_SQL.items())
+REBUILD_MART_BASIC_SQL = _counts_sql(BASIC_MART_SQL.items())
