@@ -11,6 +11,7 @@ of one role share a header, with a line between their texts::
 
 In roles and texts, a backslash precedes every ``\\``, ``<`` and ``#``. So a
 control line, which has a ``<`` right after a line break, can't come from a text.
+A line break in a role is written as ``\\n``, so that its header stays one line.
 Everything here is a Spark expression.
 """
 
@@ -31,6 +32,16 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"\\([\\<#])", "$1")
 
 
+def header_line(role: Column) -> Column:
+    return F.replace(escaped(role), F.lit("\n"), F.lit("\\n"))
+
+
+def read_header(line: Column) -> Column:
+    """The role of a header line. Escaped backslashes are set apart first, as one may stand before an n."""
+    parts = F.transform(F.split(line, r"\\\\", -1), lambda part: unescaped(F.replace(part, F.lit("\\n"), F.lit("\n"))))
+    return F.array_join(parts, "\\")
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """(conv_id, formatted, segments) for each conversation of ``turns`` (conv_id, turn, role, text).
 
@@ -39,13 +50,13 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     conversation of its own. ``segments`` are the parts of ``formatted`` in
     order, each with ``loss``: true for the text of an assistant's turn.
     """
-    line = F.coalesce(F.regexp_replace("role", "\n", " "), F.lit("")).alias("role")
+    line = F.coalesce("role", F.lit("")).alias("role")
     turn = F.struct("turn", line, F.coalesce("text", F.lit("")).alias("text"))
     collected = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
 
     def parts(item: Column, at: Column) -> Column:
         before, after = F.get("turns", at - 1)["role"], F.get("turns", at + 1)["role"]
-        header = F.when(before.eqNullSafe(item["role"]), "").otherwise(F.concat(F.lit("### "), escaped(item["role"]), F.lit("\n")))
+        header = F.when(before.eqNullSafe(item["role"]), "").otherwise(F.concat(F.lit("### "), header_line(item["role"]), F.lit("\n")))
         closing = F.when(after.eqNullSafe(item["role"]), NEXT).otherwise(END)
         pieces = [(header, F.lit(False)), (escaped(item["text"]), item["role"] == "assistant"), (closing, F.lit(False))]
         return F.array(*[F.struct(text.alias("text"), loss.alias("loss")) for text, loss in pieces])
@@ -60,7 +71,7 @@ def read_turns(formatted: Column) -> Column:
 
     def turns(block: Column) -> Column:
         header = F.substring_index(block, "\n", 1)
-        role = unescaped(F.substr(header, F.lit(5)))
+        role = read_header(F.substr(header, F.lit(5)))
         texts = F.split(F.substr(block, F.char_length(header) + 2), NEXT, -1)
         return F.transform(texts, lambda text: F.struct(role.alias("role"), unescaped(text).alias("text")))
 

@@ -22,7 +22,7 @@ from lumbung.llm.tokens import shared_encoder
 
 SEQUENCE_TOKENS = 2048
 LEAST_CUT = 16  # tokens; smaller gaps are padded
-OPEN_EXAMPLES = 512  # that a task chooses from
+OPEN_EXAMPLES = 512  # that a task chooses from, or more if they don't fill a sequence yet
 
 
 @dataclass
@@ -30,7 +30,7 @@ class Limits:
     """What a sequence holds at most."""
 
     tokens: int = SEQUENCE_TOKENS
-    segments: int = 64
+    segments: int = SEQUENCE_TOKENS
     loss_tokens: int = SEQUENCE_TOKENS
 
 
@@ -42,8 +42,9 @@ class Packer:
         self.keys: list = []
         self.tokens = 0  # of all open examples
         # A column for each open example, and one to spare: what is left of it.
-        self.spans = np.zeros((3, OPEN_EXAMPLES + 1), dtype=np.int64)  # start, stop, first loss-bearing token
-        self.demands = np.zeros((2, OPEN_EXAMPLES + 1))  # tokens, loss-bearing tokens; the segment is always one
+        room = OPEN_EXAMPLES + self.limits.tokens + 1
+        self.spans = np.zeros((3, room), dtype=np.int64)  # start, stop, first loss-bearing token
+        self.demands = np.zeros((2, room))  # tokens, loss-bearing tokens; the segment is always one
 
     def add(self, key, size: int, loss_from: int = 0) -> Iterator[list[tuple]]:
         """Take an example of ``size`` tokens that bears loss from ``loss_from`` on; yields sequences that got full."""
@@ -53,7 +54,8 @@ class Packer:
             self.spans[:, at] = 0, size, loss
             self.demands[:, at] = size, size - loss
             self.tokens += size
-        while len(self.keys) > OPEN_EXAMPLES or self.tokens > OPEN_EXAMPLES * self.limits.tokens:
+        full = self.limits.tokens
+        while (len(self.keys) > OPEN_EXAMPLES and self.tokens >= full) or self.tokens > OPEN_EXAMPLES * full:
             yield self._fill()
 
     def finish(self) -> Iterator[list[tuple]]:
@@ -114,8 +116,8 @@ def pack_documents(
     document's ``doc_tokens``, placed at ``offset`` of sequence
     ``sequence_id``. The checksum is that of the piece's ids as little-endian
     unsigned 32-bit integers, which ``with_ids`` adds as a column. Every id
-    bears loss. Each task packs its own documents and leaves at most a few
-    sequences unfilled. Repeated rows are packed each.
+    bears loss. By default a sequence takes as many segments as fit. Each task
+    packs its own documents and leaves at most a few sequences unfilled. Repeated rows are packed each.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 

@@ -18,8 +18,9 @@ class PieceEncoder:
     The tokenizers used here never join what stands on both sides of a single
     space or line break between other characters, so a text can be cut there,
     and its ids are those of its pieces in a row. Where several white-space
-    characters meet, the text is not cut. Strings of special tokens in a text
-    are ordinary text.
+    characters meet, the text is not cut. As in the library itself, the string
+    of a special token in a text gives that token's id. Texts with one that
+    holds or takes in white space are not cut at all.
     """
 
     def __init__(self, path: str):
@@ -27,7 +28,8 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.uncut = [t.content for t in added if t.lstrip or t.rstrip or t.single_word or set(t.content) & {" ", "\n"}]
         self.known: dict[str, bytes] = {}
         self.mark, self.mark_id = self._find_mark()
 
@@ -36,6 +38,9 @@ class PieceEncoder:
         encoded: list[bytes] = []
         for begin in range(0, len(texts), TEXTS):
             cut = [self._pieces(text) if text else [] for text in texts[begin : begin + TEXTS]]
+            for at, text in enumerate(texts[begin : begin + TEXTS]) if self.uncut else ():
+                if text and any(string in text for string in self.uncut):
+                    cut[at] = [" " + text]
             wanted = set().union(*cut)
             loose = {piece for piece in wanted.difference(self.known) if self._is_loose(piece)}
             if loose:

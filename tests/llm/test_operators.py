@@ -5,10 +5,12 @@ All texts are made up for the tests, insults and licence lines included.
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import AddedToken, Tokenizer
 
 from lumbung.llm import chat, contamination, notices, packing, passages, quality, similarity_join, toxicity, url_rules
 from lumbung.llm.rans import decode_segment, encode_segment
@@ -153,7 +155,7 @@ def test_quality_counts(spark, documents):
 
 def test_conversations_read_back(spark):
     odd = ["\\### user\n</turn>", "\n</turn>\n", "", None, "\\", "<and>\n<and>", "plain $1 \\\\ #"]
-    rows = [(i, t, role, odd[(i + t) % 7]) for i in range(7) for t, role in enumerate(["user", "user", "assistant", "assistant", "odd\\role"])]
+    rows = [(i, t, role, odd[(i + t) % 7]) for i in range(7) for t, role in enumerate(["user", "user", "assistant", "assistant", odd[i % 3] + "odd\\\nro\\nle\n"])]
     made = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     for row in made.select("conv_id", "segments", chat.read_turns(made.formatted).alias("turns")).collect():
         assert [(t.role, t.text) for t in row.turns] == [(r, x or "") for i, _, r, x in rows if i == row.conv_id]
@@ -183,11 +185,49 @@ def test_damaged_segments_are_refused():
 
 def test_pieces_give_the_tokenizer_s_own_ids():
     chosen = random.Random(1)
-    texts = ["".join(chosen.choice([" ", "\n", "a", "B", "9", "é", ".", "\t", "'s", "\x00", "中"]) for _ in range(20)) for _ in range(2000)]
+    parts = [" ", " ", "\n", "a", "B", "9", "é", ".", "\t", "'s", "\x00", "中", "<|endoftext|>", "<|startoftext|>", "<|end", "<made up>"]
+    texts = ["".join(chosen.choice(parts) for _ in range(20)) for _ in range(3000)]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
-        encoder = PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+        encoder, plain = PieceEncoder(path), Tokenizer.from_file(path)
         for text, ids in zip(texts, encoder.encode(texts), strict=True):
-            assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_texts_with_special_tokens_that_take_in_white_space(tmp_path):
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    plain.add_special_tokens([AddedToken("<made up>", special=True), AddedToken("<wide>", lstrip=True, rstrip=True, special=True)])
+    plain.save(str(tmp_path / "made.json"))
+    texts = ["a <made up> b", "a  <wide> \n b <made", "a b <wide", "<wide>", None, ""]
+    for text, ids in zip(texts, PieceEncoder(str(tmp_path / "made.json")).encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("size", [1, 3, 10, 700, 3000])
+def test_examples_of_any_size_leave_little_padding(size):
+    packer = packing.Packer()
+    sequences = [sequence for key in range(20_000 if size < 100 else 2000) for sequence in packer.add(key, size)] + list(packer.finish())
+    filled = [sum(n for *_, n in sequence) for sequence in sequences]
+    assert max(filled) <= 2048 and sum(filled) >= 0.95 * 2048 * (len(filled) - 1)
+
+
+def test_packed_pieces_cover_every_document(spark, documents):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, left = Tokenizer.from_file(path), {}
+    for row in documents.collect():
+        ids = [*plain.encode(row.text or "", add_special_tokens=False).ids, 1]
+        left.setdefault(row.doc_id, []).append(ids)
+    pieces = packing.pack_documents(documents.repartition(3), path, end_id=1, with_ids=True).collect()
+    places = {}
+    for p in pieces:
+        assert p.ids == left[p.doc_id][0][p.start : p.start + p.length] and p.doc_tokens == len(left[p.doc_id][0])
+        assert p.ids_crc32 == zlib.crc32(np.array(p.ids, "<u4").tobytes())
+        places.setdefault(p.sequence_id, []).append((p.offset, p.length))
+    assert sum(p.length for p in pieces) == sum(len(ids) for own in left.values() for ids in own)
+    for own in places.values():
+        assert [at for at, _ in sorted(own)] == [sum(n for _, n in sorted(own)[:i]) for i in range(len(own))]
+        assert sum(n for _, n in own) <= 2048
+    assert packing.pack_documents(none_of(documents), path, end_id=1).count() == 0
 
 
 def test_token_files_hold_all_documents_in_order(spark, documents):
