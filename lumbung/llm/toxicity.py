@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lumbung.llm.arrays import LOWER, NOT_SPACE, Block, blocks, find_words
 
@@ -32,7 +33,7 @@ SUBSEQUENCES = [(0, *rest) for rest in combinations(range(1, SPAN), 3)]
 
 LANDMARKS = 128
 TRAINING_TEXTS = 1200  # of each label, at most
-TRAINING_CHARS = 20_000  # longer texts are scored, but not learned from
+TRAINING_CHARS = 6_000_000  # of the texts of each label together, about
 ROUNDS = 3
 
 _codes = np.random.default_rng(7).integers(0, 1 << TABLE_BITS, (4, 256), dtype=np.uint32)
@@ -204,9 +205,10 @@ def train(texts: list[str], toxic: list[int], seed: int = 0) -> ToxicityModel:
 
 
 def training_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, toxic) of a bounded, repeatable choice of labelled documents that are not held out.
+    """(doc_id, text, toxic) of a bounded, repeatable choice of labelled documents that are not held out.
 
-    At most TRAINING_TEXTS of each label are taken, so their ids can be sent to all tasks.
+    At most TRAINING_TEXTS of each label are taken, in the order of a hash of their
+    ids, until their texts reach TRAINING_CHARS. Texts are whole and of any length.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").where(~held_out(F.col("doc_id")))
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -214,7 +216,9 @@ def training_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     some = [known.where(F.col("toxic") == kind).orderBy(mixed, "doc_id").limit(TRAINING_TEXTS) for kind in (0, 1)]
     chosen = F.broadcast(some[0].unionByName(some[1]))
     texts = documents.select("doc_id", "text").join(chosen, "doc_id")
-    return texts.where(F.char_length("text") <= TRAINING_CHARS).select("doc_id", "text", "toxic")
+    earlier = Window.partitionBy("toxic").orderBy(mixed, "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.char_length("text")).over(earlier), F.lit(0))
+    return texts.withColumn("before", before).where(F.col("before") < TRAINING_CHARS).select("doc_id", "text", "toxic")
 
 
 def held_out(doc_id: Column) -> Column:
