@@ -8,6 +8,9 @@ few places. A hash over some random places of the copy therefore often agrees
 for a changed item and its original. Several walks, and several windows of each
 item, bring the chance of a miss down. Each hit is then confirmed by the exact
 edit distance.
+
+Windows are sized to items: items of like length are searched for together, and
+those too short for a walk are looked up as they are.
 """
 
 from __future__ import annotations
@@ -23,11 +26,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumbung.llm.arrays import ALPHANUMERIC, LOWER, Block, blocks, find_words
+from lumbung.llm.arrays import ALPHANUMERIC, LOWER, Block, Words, blocks, find_words, word_hashes
 
-WINDOWS = 12  # of each item
 SAMPLES = 14  # places of a walk that its hash covers
-LONGEST_WINDOW = 64
+# Letters of a window, and at every how many words of a text one begins; in items one begins at every word.
+# Items too short for the last window and half of it must be in a text unchanged.
+WINDOWS = {64: 3, 40: 2, 20: 1}
+RUN = 3  # letters in a row that are looked for before the edit distance is worked out
 MAX_EDITS = 0.2  # of an item's letters
 RECALL = 0.95  # wanted for items with that many edits
 # A window is found if no edit meets a sample. An item's windows overlap, so in each walk they count as two.
@@ -75,32 +80,29 @@ class Walk:
         return window, value, passed
 
 
-class ItemSearch:
-    """An index of benchmark items (item_id, text)."""
+def _runs(text: np.ndarray) -> np.ndarray:
+    """Every RUN letters in a row, as one number."""
+    wide = text.astype(np.int32)
+    return wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]
 
-    def __init__(self, items: list[tuple[int, str]], seed: int = 0):
-        random = np.random.default_rng(seed)
-        self.items = []
-        for item_id, text in items:
-            for block in blocks(pa.array([text or ""])):
-                own, _, starts, _ = letters(block)
-                if len(own):
-                    self.items.append((item_id, own, starts))
-        shortest = min((len(own) for _, own, _ in self.items), default=1)
-        self.window = max(1, min(LONGEST_WINDOW, 2 * shortest // 3))
-        self.walks = []
+
+class LikeItems:
+    """An index of items (item_id, letters, word starts) that are at least half as long again as the window."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray, np.ndarray]], window: int, random: np.random.Generator):
+        self.items, self.window, self.stride, self.walks = items, window, WINDOWS[window], []
+        self.masks: dict[int, dict[int, int]] = {}
         text, some, where, size = [], [], [], 0
-        for number, (_, own, starts) in enumerate(self.items):
-            fitting = starts[starts + self.window <= len(own)]
+        for number, (_, own, starts) in enumerate(items):
+            fitting = starts[starts + window <= len(own)]
             fitting = fitting if len(fitting) else starts[:1]
-            chosen = np.unique(fitting[np.linspace(0, len(fitting) - 1, WINDOWS).astype(int)])
-            where += [(number, int(start)) for start in chosen]
-            text += [own, np.zeros(self.window, np.uint8)]
-            some.append(chosen + size)
-            size += len(own) + self.window
-        for _ in range(WALKS if self.items else 0):
-            count = min(SAMPLES, self.window)
-            walk = Walk(random.integers(0, 2, (self.window, 256), dtype=np.int8), np.sort(random.permutation(self.window)[:count]))
+            where += [(number, int(start)) for start in fitting]
+            text += [own, np.zeros(window, np.uint8)]
+            some.append(fitting + size)
+            size += len(own) + window
+        for _ in range(WALKS):
+            samples = np.sort(random.permutation(window)[:SAMPLES])
+            walk = Walk(random.integers(0, 2, (window, 256), dtype=np.int8), samples)
             _, table, passed = walk.hashes(np.concatenate(text), np.concatenate(some))
             known = []
             for value in passed:
@@ -109,13 +111,9 @@ class ItemSearch:
                 known.append(bitmap)
             order = np.argsort(table, kind="stable")
             self.walks.append((walk, known, table[order], [where[i] for i in order]))
-        self.masks: dict[int, dict[int, int]] = {}
 
-    def find(self, block: Block) -> Iterator[tuple[int, int, int, int, int]]:
-        """(row, item_id, start, stop, edits), with places in the block's bytes, once for each text and item."""
-        if not self.items:
-            return
-        text, places, starts, first = letters(block)
+    def find(self, text: np.ndarray, starts: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """(row, item_id, start, stop, edits), with places in the letters, once for each text and item."""
         padded = np.concatenate((text, np.zeros(self.window + 1, np.uint8)))
         tried, done = set(), set()
         for walk, known, table, where in self.walks:
@@ -130,11 +128,25 @@ class ItemSearch:
                     tried.add((number, (at - offset) // 8))
                     slack = int(size * MAX_EDITS) + 8
                     begin, end = max(first[row], at - offset - slack), min(first[row + 1], at - offset + size + slack)
+                    if not self._may_hold(number, padded, int(at - offset - slack), slack):
+                        continue
                     edits, stop = self._distance(number, text[begin:end])
                     if edits <= MAX_EDITS * size:
                         done.add((row, number))
                         start = max(int(begin), int(begin) + stop - size)
-                        yield row, self.items[number][0], int(places[start]), int(places[begin + stop - 1]) + 1, edits
+                        yield row, self.items[number][0], start, int(begin) + stop, edits
+
+    def _may_hold(self, number: int, text: np.ndarray, begin: int, slack: int) -> bool:
+        """Whether enough runs of RUN letters of an item stand near their places in a text.
+
+        An edit changes at most RUN of them, so an item within the edits is never missed.
+        """
+        own = _runs(self.items[number][1])
+        near = _runs(text[max(0, begin) : begin + len(own) + 2 * slack + RUN - 1])
+        around = np.full(len(own) + 2 * slack, -1, dtype=np.int32)
+        around[max(0, -begin) : max(0, -begin) + len(near)] = near[: len(around) - max(0, -begin)]
+        found = (np.lib.stride_tricks.sliding_window_view(around, 2 * slack + 1) == own[:, None]).any(axis=1)
+        return np.count_nonzero(found) >= len(own) - RUN * int(MAX_EDITS * len(self.items[number][1]))
 
     def _distance(self, number: int, text: np.ndarray) -> tuple[int, int]:
         """The least edit distance between an item and any part of ``text``, and where that part ends."""
@@ -160,6 +172,68 @@ class ItemSearch:
         return best
 
 
+class ExactItems:
+    """An index of short items, found where the same letters stand as whole words."""
+
+    stride = 1
+
+    def __init__(self, items: list[tuple[int, np.ndarray, np.ndarray]]):
+        self.items: dict[int, dict[bytes, list[int]]] = {}
+        self.hashes = {}
+        for item_id, own, _ in items:
+            self.items.setdefault(len(own), {}).setdefault(own.tobytes(), []).append(item_id)
+        for size, known in self.items.items():
+            text = np.frombuffer(b"".join(known), dtype=np.uint8)
+            starts = np.arange(0, len(text), size)
+            self.hashes[size] = np.sort(word_hashes(text, Words(starts, starts + size, starts)))
+
+    def find(self, text: np.ndarray, starts: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        edge = np.zeros(len(text) + 1, dtype=bool)
+        edge[starts] = edge[-1] = True
+        edge[first] = True
+        done = set()
+        for size, known in self.items.items():
+            some = starts[starts + size <= len(text)]
+            some = some[edge[some + size]]
+            hashes = word_hashes(text, Words(some, some + size, some))
+            place = np.minimum(np.searchsorted(self.hashes[size], hashes), len(self.hashes[size]) - 1)
+            for at in some[self.hashes[size][place] == hashes].tolist():
+                row = int(np.searchsorted(first, at, side="right")) - 1
+                for item_id in known.get(text[at : at + size].tobytes(), ()) if at + size <= first[row + 1] else ():
+                    if (row, item_id) not in done:
+                        done.add((row, item_id))
+                        yield row, item_id, at, at + size, 0
+
+
+class ItemSearch:
+    """An index of benchmark items (item_id, text)."""
+
+    def __init__(self, items: list[tuple[int, str]], seed: int = 0):
+        random = np.random.default_rng(seed)
+        groups: dict[int, list] = {}
+        for item_id, text in items:
+            for block in blocks(pa.array([text or ""])):
+                own, _, starts, _ = letters(block)
+                if len(own):
+                    fitting = [size for size in WINDOWS if 3 * size <= 2 * len(own)]
+                    groups.setdefault(max(fitting, default=0), []).append((item_id, own, starts))
+        self.parts = [LikeItems(group, size, random) if size else ExactItems(group) for size, group in sorted(groups.items())]
+
+    def find(self, block: Block) -> Iterator[tuple[int, int, int, int, int]]:
+        """(row, item_id, start, stop, edits), with places in the block's bytes, once for each text and item."""
+        if not self.parts:
+            return
+        text, places, starts, first = letters(block)
+        if not len(text):
+            return
+        before = np.searchsorted(starts, first)[np.searchsorted(first, starts, side="right") - 1]
+        place = np.arange(len(starts)) - before
+        for part in self.parts:
+            some = starts[place % part.stride == 0]
+            for row, item_id, start, stop, edits in part.find(text, some, first):
+                yield row, item_id, int(places[start]), int(places[stop - 1]) + 1, edits
+
+
 def item_searches(items: DataFrame) -> Iterator[Broadcast]:
     """``items`` (item_id, text) sent to all tasks, in blocks of about ITEM_BYTES."""
     items = items.select("item_id", "text").where("text is not null").distinct()
@@ -175,6 +249,7 @@ def find_items(documents: DataFrame, items: DataFrame) -> DataFrame:
 
     ``items`` (item_id, text) may be in the text with up to a fifth of their
     letters changed; white space, punctuation and the case of A-Z don't count.
+    Items of under 30 letters must be there unchanged, as whole words.
     ``start`` and ``stop`` are character places, the start to within the edits.
     Each item is reported once for a document. Null and empty texts hold none,
     and items without a letter are in none. Repeated rows are searched each.

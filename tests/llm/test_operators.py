@@ -124,6 +124,16 @@ def test_recall_at_the_most_edits(words):
     assert hits >= 90
 
 
+def test_short_items_neither_slow_down_others_nor_match_parts_of_words():
+    items = [(i, prose(100 + i, 40)) for i in range(20)] + [(30, "Yes."), (31, "ka1 lo2"), (32, "é"), (33, "?!"), (34, None), (35, "yes")]
+    texts = [prose(7, 20) + " " + items[3][1], "oh, YES", "yesterday eyes", "xka1 lo2", "so KA-1 lo2", "ka1 lo", "2", "É é", "", None, "ye", "s"]
+    search = contamination.ItemSearch(items)
+    found = {(row, item) for block in contamination.blocks(pa.array(texts)) for row, item, *_ in search.find(block)}
+    assert found == {(0, 3), (1, 30), (1, 35), (4, 31), (7, 32)}
+    size = sum(len(part.items) for part in search.parts if isinstance(part, contamination.LikeItems))
+    assert size == 20
+
+
 def test_toxic_texts_are_told_apart():
     texts = [prose(i, 60) + (" you grobnik " if i % 4 == 0 else " ") + prose(i + 500, 20) for i in range(240)]
     model = toxicity.train(texts[:200], [int(i % 4 == 0) for i in range(200)])
