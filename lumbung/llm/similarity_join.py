@@ -133,7 +133,7 @@ def _multiply(width: int, percent: int):
 
 
 def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75, rounds: int = 6) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``documents`` (doc_id, text).
+    """(doc_id, n_shingles, component_id, text_id, set_id) for every row of ``documents`` (doc_id, text).
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A
     text's set holds its distinct runs of ``width`` words, or its whole word
@@ -143,6 +143,8 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75, r
     with nothing. Rows that repeat a doc_id are documents of their own. A null
     doc_id is kept, and is a component's id only if all its ids are null. An
     empty table gives no rows. Sets are compared by 64-bit hashes of n-grams.
+    ``text_id`` is the text's hash, and ``set_id`` that of its component, which tells
+    components apart even if doc_ids repeat; it is null where nothing can link.
 
     While many pairs are open, up to ``rounds`` rounds compare one document of
     each column with those outside its component; then all open pairs are tested.
@@ -204,12 +206,34 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75, r
     classes = classes.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
     classes = classes.withColumn("component", F.coalesce("component", "set_id"))
     least = classes.groupBy("component").agg(F.min("low").alias("component_id"))
-    classes = classes.join(least, "component").select("set_id", "component_id")
-    filled = filled.join(classes, "set_id").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
-    blank = sets.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+    classes = classes.join(least, "component").select("set_id", "component", "component_id")
+    filled = filled.join(classes, "set_id").select(
+        "doc_id", F.col("n").alias("n_shingles"), "component_id", "text_id", F.col("component").alias("set_id")
+    )
+    blank = sets.where("n = 0").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"), "text_id", F.lit(None).cast("long").alias("set_id")
+    )
     return filled.unionByName(blank)
 
 
+def without_similar(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` (doc_id, text, ...) with one row left of each group of similar texts.
+
+    The row with the least doc_id stays (a null comes last), then the one with the least
+    hash of its text, then any of equal rows. So a text that merely shares its
+    doc_id with a copy stays. Texts without words are no copies of each other.
+    """
+    alike = stored(similar_documents(documents).where("set_id is not null"), new_run_dir(documents.sparkSession, "alike"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_id")).alias("first")
+    groups = alike.groupBy("set_id").agg(F.count("*").alias("members"), first).where("members > 1")
+    members = alike.join(groups.select("set_id"), "set_id").select("text_id").distinct()
+    given = documents.select(F.xxhash64("text").alias("text_id"), F.struct(*documents.columns).alias("given"))
+    alone = given.join(members, "text_id", "left_anti").select("given.*")
+    chosen = groups.select("first.text_id", F.col("first.doc_id").alias("first_id"))
+    kept = given.join(chosen, "text_id").where(F.col("given.doc_id").eqNullSafe(F.col("first_id")))
+    return alone.unionByName(kept.dropDuplicates(["text_id"]).select("given.*"))
+
+
 def _member_texts(rows: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
     """(node, text): one text for each set that shares a column."""
     holders = sets.join(members.select(F.col("node").alias("set_id")).distinct(), "set_id")
