@@ -9,11 +9,11 @@ Spark can aggregate partially before every shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumbung.functions import rules
-from lumbung.functions.calendar import utc_date
+from lumbung.functions.calendar import as_date, utc_date
 from lumbung.functions.columns import label_by_rules
 from lumbung.operators.ordering import top_k
 from lumbung.operators.pairs import products_bought_together
@@ -56,6 +56,23 @@ def daily_sales(staging: DataFrame) -> DataFrame:
     )
 
 
+def overdue_customers(staging: DataFrame, as_of) -> DataFrame:
+    """Customers who have gone longer without an order than is usual for them, as of a local day.
+
+    The usual gap is the median number of days between neighbouring order days. A
+    customer with a single order day has none and is never overdue.
+    """
+    day = F.lit(as_date(as_of))
+    days = staging.where((F.col("tanggal") <= day) & F.col("user_id").isNotNull())
+    days = days.groupBy("user_id", "tanggal").agg(F.max("referral_by").alias("referral_by"))
+    earlier = F.lag("tanggal").over(Window.partitionBy("user_id").orderBy("tanggal"))
+    customers = days.withColumn("gap", F.date_diff("tanggal", earlier)).groupBy("user_id").agg(
+        F.max("referral_by").alias("referral_by"), F.max("tanggal").alias("last_day"), F.median("gap").alias("usual_gap_days")
+    )
+    waiting = customers.withColumn("days_since_last", F.date_diff(day, "last_day"))
+    return waiting.where("days_since_last > usual_gap_days")
+
+
 def sales_by_region(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Customers, orders and line sales per province and regency of the customer.
 
@@ -300,6 +317,14 @@ def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_summary(_staging(spark, source_dir))
 
 
+DUE_AS_OF = "2024-06-30"
+
+
+def customers_due_to_reorder(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers overdue for an order at the end of June 2024, with their sales rep's code, for follow-up."""
+    return overdue_customers(_staging(spark, source_dir), DUE_AS_OF)
+
+
 def new_registrations_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly new registered customers per province, from user staging."""
     return registrations_by_province(user_staging(load_sources(spark, source_dir)))
@@ -436,6 +461,14 @@ CUSTOMER_ORDER_SUMMARY_SQL = (
     "SELECT user_id, count(DISTINCT order_id) AS orders, min(tanggal) AS first_day, max(tanggal) AS last_day, "
     f"CAST(sum(subtotal) AS DECIMAL(28,2)) AS line_subtotal FROM {S} s WHERE user_id IS NOT NULL GROUP BY user_id"
 )
+CUSTOMERS_DUE_TO_REORDER_SQL = f"""
+WITH days AS (
+    SELECT user_id, tanggal, max(referral_by) AS rep, tanggal - lag(tanggal) OVER (PARTITION BY user_id ORDER BY tanggal) AS gap
+    FROM {S} s WHERE user_id IS NOT NULL AND tanggal <= DATE '{DUE_AS_OF}' GROUP BY user_id, tanggal
+)
+SELECT user_id, max(rep), max(tanggal), median(gap), DATE '{DUE_AS_OF}' - max(tanggal) FROM days
+GROUP BY user_id HAVING DATE '{DUE_AS_OF}' - max(tanggal) > median(gap)
+"""
 NEW_REGISTRATIONS_BY_PROVINCE_SQL = (
     "SELECT CAST(date_trunc('month', tanggal_regist) AS DATE) AS month, provinsi, count(DISTINCT user_id) AS users "
     f"FROM {U} u GROUP BY 1, 2"

@@ -60,6 +60,7 @@ PAIRS = [
     (reports.brand_sales_hub_split, reports.BRAND_SALES_HUB_SPLIT_SQL),
     (reports.top_products_by_subtotal, reports.TOP_PRODUCTS_BY_SUBTOTAL_SQL),
     (reports.customer_order_summary, reports.CUSTOMER_ORDER_SUMMARY_SQL),
+    (reports.customers_due_to_reorder, reports.CUSTOMERS_DUE_TO_REORDER_SQL),
     (reports.new_registrations_by_province, reports.NEW_REGISTRATIONS_BY_PROVINCE_SQL),
     (reports.depot_daily_orders, reports.DEPOT_DAILY_ORDERS_SQL),
     (reports.referral_code_performance, reports.REFERRAL_CODE_PERFORMANCE_SQL),
