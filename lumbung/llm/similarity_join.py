@@ -11,16 +11,18 @@ wanted Jaccard similarity are worked out:
    stand in many documents last, so boilerplate seldom brings two documents
    together.
 3. Pairs are dropped if they share too few of these columns for their sizes, or
-   if the sizes alone rule out the similarity. For the rest, blocks of pairs are
-   multiplied out over all their columns.
+   if the sizes alone rule out the similarity.
 
 Copies are never expanded into all pairs. Within each column, documents are
-first compared with one of them; later rounds compare only documents that are
-still in different components, until no such pair is left untested.
+first compared with one of them, which joins most near copies. Documents that
+share columns but no component yet are gathered into blocks of rows that have
+their largest column in common. Blocks that share a column are multiplied over
+all their n-grams, and each product returns no more links than it has rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +37,9 @@ from lumbung.session import new_run_dir
 
 FREQUENT_IN_BLOCK = 3
 MAX_FREQUENT = 1 << 19
+BLOCK_CELLS = 1 << 17  # n-grams in a block of rows, about a megabyte of text
+BLOCK_ROWS = 1 << 10
+COLUMNS_AT_ONCE = 1 << 11
 
 
 def _count_frequent(width: int):
@@ -132,7 +137,104 @@ def _multiply(width: int, percent: int):
     return multiply
 
 
-def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75, rounds: int = 6) -> DataFrame:
+def _cells(sets: list[np.ndarray], columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cells (row, place in ``columns``) that the sets fill, by column."""
+    grams, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(own) for own in sets])
+    place = np.minimum(np.searchsorted(columns, grams), len(columns) - 1)
+    here = columns[place] == grams
+    rows, place = rows[here], place[here]
+    order = np.argsort(place, kind="stable")
+    return rows[order], place[order]
+
+
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``left`` shares with each of ``right``; every set is sorted and distinct."""
+    counts = np.zeros((len(left), len(right)), dtype=np.float32)
+    columns = np.intersect1d(np.concatenate(left), np.concatenate(right)) if left and right else ()
+    if not len(columns):
+        return counts.astype(np.int64)
+    sides = [(len(sets), *_cells(sets, columns)) for sets in (left, right)]
+    for begin in range(0, len(columns), COLUMNS_AT_ONCE):
+        parts = []
+        for size, rows, place in sides:
+            here = slice(*np.searchsorted(place, (begin, begin + COLUMNS_AT_ONCE)))
+            part = np.zeros((size, min(COLUMNS_AT_ONCE, len(columns) - begin)), dtype=np.float32)
+            part[rows[here], place[here] - begin] = 1
+            parts.append(part)
+        counts += parts[0] @ parts[1].T
+    return counts.astype(np.int64)
+
+
+def joining_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """Cells of ``linked`` that join all components (``left`` of its rows, ``right`` of its columns) which any cell joins."""
+    _, labels = np.unique(np.concatenate((left, right)), return_inverse=True)
+    chosen = []
+    for row in np.flatnonzero(linked.any(axis=1)):
+        partners = np.flatnonzero(linked[row])
+        parts, first = np.unique(labels[len(left) + partners], return_index=True)
+        new = parts != labels[row]
+        if new.any():
+            chosen += [(int(row), int(partner)) for partner in partners[first[new]]]
+            labels[np.isin(labels, parts[new])] = labels[row]
+    return chosen
+
+
+def _multiply_blocks(width: int, percent: int):
+    """Links (a, b) that join components, from the rows (node, component, text, side) of two blocks.
+
+    The rows of one block have side 0, those of the other side 1; a block alone is compared with itself.
+    """
+
+    def multiply(table: pa.Table) -> pa.Table:
+        table = table.select(["node", "component", "text", "side"]).combine_chunks()
+        node, component, side = (table.column(name).to_numpy() for name in ("node", "component", "side"))
+        sets = [own for part in table.column("text").chunks for _, own in shingle_sets(part, width)]
+        left = np.flatnonzero(side == 0)
+        right = np.flatnonzero(side == 1) if side.any() else left
+        both = overlaps([sets[row] for row in left], [sets[row] for row in right])
+        sizes = np.array([len(own) for own in sets], dtype=np.int64)
+        linked = 100 * both >= percent * (sizes[left][:, None] + sizes[right][None, :] - both)
+        pairs = np.array(joining_links(linked, component[left], component[right]), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": node[left[pairs[:, 0]]], "b": node[right[pairs[:, 1]]]})
+
+    return multiply
+
+
+def _links_between_blocks(placed: DataFrame, mixed: DataFrame, texts: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
+    """Links (a, b) that join the components of all similar documents, by a product of blocks of rows.
+
+    Similar documents of n and more n-grams share over n / 16 columns, so each document can do
+    without that many of its largest ones and still meets every similar one in another.
+    """
+    by_size = Window.partitionBy("node").orderBy(F.desc("members"), "gram")
+    cells = placed.join(mixed.select("gram", "members", "main"), "gram").withColumn("place", F.row_number().over(by_size))
+    cells = stored(cells.where(f"place > {percent} * n div 1600").drop("place"), f"{folder}/cells")
+
+    # Sizes that differ by more than one level rule out the similarity.
+    level = F.floor(F.log("n") / math.log(100 / percent)).alias("level")
+    home = F.max(F.struct("members", "gram", "main")).alias("home")
+    rows = cells.groupBy("node", "n", "component").agg(home)
+    rows = rows.select("node", "n", "component", level, F.col("home.gram").alias("home"), F.expr("component = home.main").alias("inside"))
+    weight = F.sum(F.greatest("n", F.lit(BLOCK_CELLS // BLOCK_ROWS)))
+    sizes = rows.groupBy("home", "level", "inside").agg(F.ceil(weight / BLOCK_CELLS).alias("parts"))
+    part = F.expr("pmod(xxhash64(node), parts)")
+    rows = rows.join(sizes, ["home", "level", "inside"])
+    rows = stored(rows.select("node", "component", "level", F.xxhash64("home", "level", "inside", part).alias("block")), f"{folder}/rows")
+
+    held = cells.select("gram", "node").join(rows, "node").groupBy("gram", "block", "level")
+    held = held.agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    other = held.toDF("gram", "other", "other_level", "other_low", "other_high")
+    met = held.join(other, "gram").where("block <= other and abs(level - other_level) <= 1")
+    met = met.where("least(low, other_low) < greatest(high, other_high)").select("block", "other").distinct()
+    met = stored(met, f"{folder}/blocks")
+    sides = met.select("block", "other", F.col("block").alias("held"), F.lit(0).alias("side")).unionByName(
+        met.where("block < other").select("block", "other", F.col("other").alias("held"), F.lit(1).alias("side"))
+    )
+    given = rows.join(texts, "node").select(F.col("block").alias("held"), "node", "component", "text")
+    return sides.join(given, "held").groupBy("block", "other").applyInArrow(_multiply_blocks(width, percent), "a long, b long")
+
+
+def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75, rounds: int = 1) -> DataFrame:
     """(doc_id, n_shingles, component_id, text_id, set_id) for every row of ``documents`` (doc_id, text).
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A
@@ -146,8 +248,8 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75, r
     ``text_id`` is the text's hash, and ``set_id`` that of its component, which tells
     components apart even if doc_ids repeat; it is null where nothing can link.
 
-    While many pairs are open, up to ``rounds`` rounds compare one document of
-    each column with those outside its component; then all open pairs are tested.
+    After the first comparison, ``rounds`` rounds compare one document of each
+    column with those outside its component; then blocks of documents are multiplied.
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "similarity-join")
@@ -180,7 +282,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75, r
         F.col("node").alias("a"), F.col("head").alias("b"), F.least("n", "head_n").alias("n")
     )
     open_pairs = _often_shared(open_pairs)
-    tested, links, turn, complete = None, None, 0, False
+    tested, links, turn = None, None, 0
     while True:
         here = f"{folder}/round-{turn}"
         pairs = stored(open_pairs, f"{here}/pairs")
@@ -188,18 +290,15 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75, r
         tested = pairs if tested is None else tested.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
         parts = stored(connected_components(spark, links, f"{here}/components"), f"{here}/parts")
-        if complete:
-            break
         placed = members.select("gram", "node", "n").join(parts, "node", "left")
         placed = placed.withColumn("component", F.coalesce("component", "node"))
         mixed = stored(_mixed_columns(placed), f"{here}/mixed")
-        members_left, pairs_left = mixed.agg(F.sum("members"), F.sum(F.expr("outside * members"))).first()
-        if not members_left:
+        if turn == rounds or mixed.isEmpty():
             break
         turn += 1
-        complete = pairs_left <= 100 * members_left or turn > rounds
-        open_pairs = _pairs_across(placed, mixed, percent, None if complete else turn)
-        open_pairs = open_pairs.join(tested, ["a", "b"], "left_anti")
+        open_pairs = _pairs_across(placed, mixed, percent, turn).join(tested, ["a", "b"], "left_anti")
+    found = stored(_links_between_blocks(placed, mixed, texts, width, percent, f"{folder}/product"), f"{folder}/product/links")
+    parts = stored(connected_components(spark, links.unionByName(found), f"{folder}/components"), f"{folder}/parts")
 
     filled = sets.where("n > 0")
     classes = filled.groupBy("set_id").agg(F.min("doc_id").alias("low"))
@@ -250,31 +349,24 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
 
 
 def _mixed_columns(placed: DataFrame) -> DataFrame:
-    """Columns whose documents are in several components: their size, largest component and the number outside it."""
+    """Columns (gram, members, main) whose documents are in several components: their size and largest component."""
     parts = placed.groupBy("gram", "component").agg(F.count("*").alias("size"))
     columns = parts.groupBy("gram").agg(
         F.count("*").alias("parts"), F.sum("size").alias("members"), F.max(F.struct("size", "component")).alias("main")
     )
-    columns = columns.where("parts > 1")
-    return columns.select("gram", "members", F.expr("members - main.size").alias("outside"), F.expr("main.component").alias("main"))
+    return columns.where("parts > 1").select("gram", "members", F.col("main.component").alias("main"))
 
 
-def _pairs_across(placed: DataFrame, mixed: DataFrame, percent: int, turn: int | None) -> DataFrame:
-    """Pairs (a, b) that share a column, but not yet a component, and whose sizes allow the similarity.
+def _pairs_across(placed: DataFrame, mixed: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs (a, b) of one member of each column's largest component, another in each turn, and those outside it.
 
-    With ``turn``, each column gives those of one member of its largest component, another in each turn.
+    Only pairs whose sizes allow the similarity are given.
     """
-    here = placed.join(mixed.select("gram", "main"), "gram").select("gram", "node", "n", "component", "main")
-    others = here.toDF("gram", "other", "other_n", "other_component", "main")
-    if turn is not None:
-        one = F.min_by(F.struct("other", "other_n", "other_component"), F.xxhash64("other", F.lit(turn)))
-        others = others.where("other_component = main").groupBy("gram").agg(one.alias("one")).select("gram", "one.*")
-    others = others.drop("main")
-    across = here.where("component <> main").join(others, "gram").where(
-        f"component <> other_component and 100 * n >= {percent} * other_n and 100 * other_n >= {percent} * n"
-    )
-    # Where both lie outside the main component, the column gives the pair in both directions.
-    across = across.where("other_component = main or node > other")
+    here = placed.join(mixed.select("gram", "main"), "gram")
+    one = F.min_by(F.struct(F.col("node").alias("other"), F.col("n").alias("other_n")), F.xxhash64("node", F.lit(turn)))
+    others = here.where("component = main").groupBy("gram").agg(one.alias("one")).select("gram", "one.*")
+    across = here.where("component <> main").join(others, "gram")
+    across = across.where(f"100 * n >= {percent} * other_n and 100 * other_n >= {percent} * n")
     return _often_shared(
         across.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"), F.least("n", "other_n").alias("n"))
     )
