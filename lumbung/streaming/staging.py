@@ -1,35 +1,32 @@
 """Keeping staging current from streamed source rows.
 
 Orders and their lines (or users and their profiles) arrive as two unbounded
-streams, in any order relative to each other. Both streams are unioned into
-one envelope keyed by the business key (order id, user id). A keyed state
-store (``applyInPandasWithState``) holds each key's header and rows, so a line
-may arrive before its order and a profile before its user; nothing is dropped
-as late and no watermark closes a key. State entries cover blocks of
-neighbouring ids, which keeps the state store's fixed cost per group low.
-Each micro-batch emits the complete current rows of every key it touched.
+streams, in any order relative to each other. Each micro-batch's source rows are
+kept as a table beside staging, so a line may arrive before its order and a
+profile before its user; nothing is dropped as late and no watermark closes a
+key. For every key that a micro-batch touches, its rows and the kept earlier
+ones together are the key's complete current rows.
 
 A ``foreachBatch`` sink flattens those rows with the static lookup tables,
 reduces them exactly as the batch staging does, and replaces the touched keys'
 rows in staging. Staging is held as one part per month, so a micro-batch
 rewrites only the months it touches. Each commit records its epoch, so a
-micro-batch replayed after a failure is recognised and skipped: with the
-checkpointed source offsets and state, a restart resumes without loss or
-double counting. After both streams are consumed, staging equals staging
-built in one batch from the same rows.
+micro-batch replayed after a failure is recognised: its kept rows are replaced by
+the same rows, and its staging commit isn't repeated. With the checkpointed
+source offsets, a restart resumes without loss or double counting. After both
+streams are consumed, staging equals staging built in one batch from the same rows.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from lumbung.functions.calendar import JAKARTA
+from lumbung.operators.dedup import keep_greatest
 from lumbung.operators.lookups import checked_broadcast
 from lumbung.plans.extract import flatten_orders, flatten_users
 from lumbung.plans.reports import DAILY_SALES_BY_LOCAL_DAY_SQL
@@ -42,33 +39,18 @@ from lumbung.streaming.sales import DAILY_PART, daily_sales_updater
 
 ORDER_FIELDS = [f.name for f in SOURCE_SCHEMAS["shop_orders"].fields if f.name != "id"]
 LINE_FIELDS = [f.name for f in SOURCE_SCHEMAS["order_lines"].fields if f.name != "order_id"]
-USER_FIELDS = [f.name for f in SOURCE_SCHEMAS["app_users"].fields if f.name != "id"]
-PROFILE_FIELDS = ["id", "postal_code_id", "first_name", "last_name", "address", "x", "y"]
 
-STATE_SCHEMA = T.StructType([T.StructField("blob", T.BinaryType())])
+EPOCH = "epoch"
+BATCH_BYTES = 1 << 30  # of each table's files that one micro-batch takes, at least one file
 
 
-def _text_fields(names) -> list[T.StructField]:
-    return [T.StructField(n, T.StringType()) for n in names]
+def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """A source table read as an unbounded stream of Parquet files with its declared schema.
 
-
-# Envelopes carry payload as text so values round-trip exactly through pandas.
-ORDER_ENVELOPE = T.StructType(
-    [T.StructField("order_id", T.LongType()), T.StructField("kind", T.StringType())]
-    + _text_fields(ORDER_FIELDS)
-    + _text_fields(LINE_FIELDS)
-)
-USER_ENVELOPE = T.StructType(
-    [T.StructField("user_id", T.LongType()), T.StructField("kind", T.StringType())]
-    + _text_fields(USER_FIELDS)
-    + _text_fields([f"p_{n}" for n in PROFILE_FIELDS])
-)
-
-
-def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A source table read as an unbounded stream of Parquet files with its declared schema."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    A micro-batch takes ``files_per_trigger`` files, or with None as many as BATCH_BYTES holds.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    return spark.readStream.schema(SOURCE_SCHEMAS[table]).option(*limit).parquet(path)
 
 
 def table_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -77,124 +59,66 @@ def table_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     A stream takes a folder or a pattern, but not the path of a single file. The
     pattern here matches the table's own name only.
     """
-    return read_stream(spark, f"{source_dir}/{table}.parque[t]", table)
-
-
-def _as_text(cols, prefix: str = ""):
-    return [F.col(c).cast("string").alias(prefix + c) for c in cols]
-
-
-def _nulls(names):
-    return [F.lit(None).cast("string").alias(n) for n in names]
+    return read_stream(spark, f"{source_dir}/{table}.parque[t]", table, files_per_trigger=None)
 
 
 def order_events(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    o = orders.select(F.col("id").alias("order_id"), F.lit("order").alias("kind"), *_as_text(ORDER_FIELDS), *_nulls(LINE_FIELDS))
-    l_ = lines.select("order_id", F.lit("line").alias("kind"), *_nulls(ORDER_FIELDS), *_as_text(LINE_FIELDS))
-    return o.unionByName(l_)
+    """Orders and lines as one stream; a row has the fields of an order, or those of a line."""
+    o = orders.withColumnRenamed("id", "order_id").withColumns({"kind": F.lit("order"), "has_line": F.lit(False)})
+    l_ = lines.withColumns({"kind": F.lit("line"), "has_line": F.lit(True)})
+    return o.unionByName(l_, allowMissingColumns=True)
 
 
 def user_events(users: DataFrame, profiles: DataFrame) -> DataFrame:
-    u = users.select(
-        F.col("id").alias("user_id"), F.lit("user").alias("kind"), *_as_text(USER_FIELDS),
-        *_nulls([f"p_{n}" for n in PROFILE_FIELDS]),
-    )
-    p = profiles.select(
-        "user_id",
-        F.lit("profile").alias("kind"),
-        *_nulls(USER_FIELDS),
-        F.col("id").cast("string").alias("p_id"),
-        *_as_text(["postal_code_id", "first_name", "last_name", "address"], "p_"),
-        F.col("location.x").cast("string").alias("p_x"),
-        F.col("location.y").cast("string").alias("p_y"),
-    )
-    return u.unionByName(p)
-
+    """Users and profiles as one stream; a row has one of both."""
+    u = users.select(F.struct(*users.columns).alias("user"))
+    return u.unionByName(profiles.select(F.struct(*profiles.columns).alias("profile")), allowMissingColumns=True)
 
-BLOCK = "__block"
 
-# Keys (order or user ids) share one state entry per block of this many ids.
-# Streaming state has a fixed cost per group; blocks of neighbouring ids keep
-# that cost low while each entry stays small (a few dozen keys and their rows).
-BLOCK_SIZE = 64
+def _typed(schema: T.StructType, rename=None) -> list:
+    rename = rename or {}
+    return [F.col(rename.get(f.name, f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
 
 
-def keyed_assembler(key_name: str, header_kind: str, header_fields, row_fields, row_identity: str | None):
-    """Per-block state: for every key in the block, its latest header and its rows.
+def _current_rows(
+    spark: SparkSession, staging_root: str, epoch: int, headers: DataFrame, rows: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """Keep a micro-batch's headers (by id) and rows (by ``key``); returns all kept ones of the ids that it touches.
 
-    Rows are a multiset (repeats kept) unless ``row_identity`` names a field
-    that identifies a row, in which case a re-sent row replaces the old one.
-    For every key touched in a micro-batch whose header is known, emits the
-    key's complete current rows: one per row, or one row-less row. Built in a
-    function so it ships by value to executors.
+    A header that was sent again counts as it came last. Rows have the epoch that
+    they came with. A replayed epoch replaces what it kept before.
     """
-    header_fields = list(header_fields)
-    row_fields = list(row_fields)
-    columns = [key_name, "kind", *header_fields, *row_fields]
-
-    def assemble(block, batches, state):
-        entries = pickle.loads(state.get[0]) if state.exists else {}
-        touched = set()
-        for pdf in batches:
-            pdf = pdf.astype(object).where(pdf.notna(), None)
-            for rec in pdf.to_dict("records"):
-                key = rec[key_name]
-                header, rows = entries.get(key, (None, []))
-                if rec["kind"] == header_kind:
-                    header = {f: rec[f] for f in header_fields}
-                else:
-                    row = {f: rec[f] for f in row_fields}
-                    if row_identity is not None:
-                        rows = [r for r in rows if r[row_identity] != row[row_identity]]
-                    rows = rows + [row]
-                entries[key] = (header, rows)
-                touched.add(key)
-        state.update((pickle.dumps(entries),))
-        out = []
-        for key in touched:
-            header, rows = entries[key]
-            if header is None:
-                continue
-            for r in rows or [{f: None for f in row_fields}]:
-                out.append({key_name: key, "kind": "row", **header, **r})
-        if out:
-            yield pd.DataFrame(out, columns=columns)
-
-    return assemble
-
-
-def _assembled(events: DataFrame, key: str, envelope, assembler) -> DataFrame:
-    blocked = events.withColumn(BLOCK, F.floor(F.col(key) / BLOCK_SIZE))
-    return blocked.groupBy(BLOCK).applyInPandasWithState(
-        assembler, envelope, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-
-
-def _typed(df: DataFrame, schema: T.StructType, rename=None) -> list:
-    rename = rename or {}
-    return [F.col(rename.get(f.name, f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    store = VersionedStore(spark, f"{staging_root}/_arrived")
+    arrived = {"headers": headers.withColumn(EPOCH, F.lit(epoch)), "rows": rows.withColumn(EPOCH, F.lit(epoch))}
+    store.publish({f"{name}-{epoch}": df for name, df in arrived.items()})
+    snapshot = store.snapshot()
+    new = {name: store.read(f"{name}-{epoch}", df.schema, snapshot) for name, df in arrived.items()}
+    earlier = {name: [part for part in snapshot if part.startswith(f"{name}-") and part != f"{name}-{epoch}"] for name in new}
+    if earlier["headers"]:
+        touched = new["headers"].select(F.col("id").alias("touched")).union(new["rows"].select(key))
+        low, high = touched.agg(F.min("touched"), F.max("touched")).first()
+        touched = checked_broadcast(touched.distinct())
+        for name, column in (("headers", "id"), ("rows", key)):
+            # The range lets Parquet skip most rows where new ids lie close together.
+            old = store.read_parts(earlier[name], new[name].schema, snapshot).where(F.col(column).between(low, high))
+            new[name] = new[name].unionByName(old.join(touched, F.col(column) == F.col("touched"), "left_semi"))
+    columns = [c for c in new["headers"].columns if c not in ("id", EPOCH)]
+    return keep_greatest(new["headers"], ["id"], [EPOCH, *columns], headers.columns), new["rows"]
 
 
 def _replace_keys(
-    spark: SparkSession,
-    store: VersionedStore,
-    fresh: DataFrame,
-    key: str,
-    month_of: str,
-    schema: T.StructType,
-    epoch: int,
-) -> list[str]:
-    """Replace every row of the keys in ``fresh`` within the months they fall in."""
-    month = F.date_format(F.col(month_of), "yyyy-MM")
-    touched = sorted(r[0] for r in fresh.select(month.alias("m")).distinct().collect() if r[0] is not None)
-    if touched:
-        old = store.read_parts(touched, schema)
-        # The touched ids of one micro-batch are few: broadcast them (after a
+    spark: SparkSession, store: VersionedStore, fresh: DataFrame, headers: DataFrame, key: str, day: str, schema: T.StructType, epoch: int
+) -> None:
+    """Replace every staged row of the ``headers``' keys by those in ``fresh``, within the months they fall in."""
+    month = F.date_format(JAKARTA.local_date(F.col("created_at")), "yyyy-MM")
+    touched = sorted(r[0] for r in headers.select(month.alias("m")).distinct().collect())
+    old = store.read_parts(touched, schema)
+    if old is not None:
+        # The touched ids of one micro-batch are mostly few: broadcast them (after a
         # size check) so the untouched rows of old staging are not shuffled.
-        keys = checked_broadcast(fresh.select(key).distinct())
-        kept = fresh if old is None else old.join(keys, key, "left_anti").select(*schema.fieldNames()).unionByName(fresh)
-        store.publish_split(kept.withColumn("month", month), "month", touched, info={"epoch": epoch})
-    return touched
+        keys = checked_broadcast(headers.select(F.col("id").alias(key)))
+        fresh = old.join(keys, key, "left_anti").select(*schema.fieldNames()).unionByName(fresh)
+    store.publish_split(fresh.withColumn("month", F.date_format(day, "yyyy-MM")), "month", None, info={"epoch": epoch})
 
 
 def _already_done(store: VersionedStore, epoch: int) -> bool:
@@ -208,57 +132,46 @@ def order_staging_sink(
     staging_root: str,
     on_commit: Callable[[SparkSession, DataFrame, int], None] | None = None,
 ):
-    """The foreachBatch function that merges assembled orders into order staging."""
+    """The foreachBatch function that merges arrived orders and lines into order staging.
+
+    ``on_commit`` gets the touched orders' local days, as a column ``tanggal``.
+    """
     store = VersionedStore(spark, staging_root)
 
     def sink(batch: DataFrame, epoch: int) -> None:
         staged = _already_done(store, epoch)
         if staged and on_commit is None:
             return
-        orders = batch.select(
-            *_typed(batch, SOURCE_SCHEMAS["shop_orders"], {"id": "order_id"})
-        ).distinct()
-        lines = batch.where(F.coalesce(F.col("has_line"), F.lit(False))).select(
-            *_typed(batch, SOURCE_SCHEMAS["order_lines"])
-        )
-        src = lookups.replace(order_lines=lines)
-        fresh = reduce_order_rows(flatten_orders(orders.where(F.col("created_at").isNotNull()), src)).persist()
-        try:
-            # A replayed epoch that reached staging before a stop only redoes
-            # the follow-up step, which checks its own epoch.
-            if not staged:
-                _replace_keys(spark, store, fresh, "order_id", "tanggal", ORDER_STAGING, epoch)
-            if on_commit is not None:
-                on_commit(spark, fresh, epoch)
-        finally:
-            fresh.unpersist()
+        orders = batch.where("kind <> 'line'").select(*_typed(SOURCE_SCHEMAS["shop_orders"], {"id": "order_id"}))
+        lines = batch.where("has_line").select(*_typed(SOURCE_SCHEMAS["order_lines"]))
+        orders, lines = _current_rows(spark, staging_root, epoch, orders, lines, "order_id")
+        orders = orders.where("created_at is not null")
+        # A replayed epoch that reached staging before a stop only redoes
+        # the follow-up step, which checks its own epoch.
+        if not staged:
+            fresh = reduce_order_rows(flatten_orders(orders, lookups.replace(order_lines=lines)))
+            _replace_keys(spark, store, fresh, orders, "order_id", "tanggal", ORDER_STAGING, epoch)
+        if on_commit is not None:
+            on_commit(spark, orders.select(JAKARTA.local_date(F.col("created_at")).alias("tanggal")).distinct(), epoch)
 
     return sink
 
 
 def user_staging_sink(spark: SparkSession, lookups: Sources, staging_root: str):
-    """The foreachBatch function that merges assembled users into user staging."""
+    """The foreachBatch function that merges arrived users and profiles into user staging."""
     store = VersionedStore(spark, staging_root)
 
     def sink(batch: DataFrame, epoch: int) -> None:
         if _already_done(store, epoch):
             return
-        users = batch.select(*_typed(batch, SOURCE_SCHEMAS["app_users"], {"id": "user_id"})).distinct()
-        profiles = batch.where(F.col("p_id").isNotNull()).select(
-            F.col("p_id").cast("long").alias("id"),
-            "user_id",
-            F.col("p_postal_code_id").cast("long").alias("postal_code_id"),
-            F.col("p_first_name").alias("first_name"),
-            F.col("p_last_name").alias("last_name"),
-            F.col("p_address").alias("address"),
-            F.struct(F.col("p_x").cast("double").alias("x"), F.col("p_y").cast("double").alias("y")).alias("location"),
-        )
-        src = lookups.replace(user_profiles=profiles)
-        fresh = reduce_user_rows(flatten_users(users.where(F.col("created_at").isNotNull()), src)).persist()
-        try:
-            _replace_keys(spark, store, fresh, "user_id", "tanggal_regist", USER_STAGING, epoch)
-        finally:
-            fresh.unpersist()
+        users, profiles = (batch.where(f"{kind} is not null").select(f"{kind}.*") for kind in ("user", "profile"))
+        users, profiles = _current_rows(spark, staging_root, epoch, users, profiles, "user_id")
+        users = users.where("created_at is not null")
+        # A profile that was sent again replaces the old one.
+        ranking = [EPOCH, *(c for c in profiles.columns if c not in ("user_id", "id", EPOCH))]
+        src = lookups.replace(user_profiles=keep_greatest(profiles, ["user_id", "id"], ranking))
+        fresh = reduce_user_rows(flatten_users(users, src))
+        _replace_keys(spark, store, fresh, users, "user_id", "tanggal_regist", USER_STAGING, epoch)
 
     return sink
 
@@ -274,12 +187,8 @@ def start_order_staging_stream(
     available_now: bool = True,
 ):
     """Start the stream that keeps order staging current; returns the StreamingQuery."""
-    events = order_events(orders, lines).withColumn("has_line", F.col("kind") == "line")
-    envelope = T.StructType(ORDER_ENVELOPE.fields + [T.StructField("has_line", T.BooleanType())])
-    assembler = keyed_assembler("order_id", "order", ORDER_FIELDS, LINE_FIELDS + ["has_line"], None)
-    assembled = _assembled(events, "order_id", envelope, assembler)
-    writer = assembled.writeStream.foreachBatch(order_staging_sink(spark, lookups, staging_root, on_commit))
-    writer = writer.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = order_events(orders, lines).writeStream.foreachBatch(order_staging_sink(spark, lookups, staging_root, on_commit))
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -294,11 +203,8 @@ def start_user_staging_stream(
     available_now: bool = True,
 ):
     """Start the stream that keeps user staging current; returns the StreamingQuery."""
-    events = user_events(users, profiles)
-    assembler = keyed_assembler("user_id", "user", USER_FIELDS, [f"p_{n}" for n in PROFILE_FIELDS], "p_id")
-    assembled = _assembled(events, "user_id", USER_ENVELOPE, assembler)
-    writer = assembled.writeStream.foreachBatch(user_staging_sink(spark, lookups, staging_root))
-    writer = writer.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = user_events(users, profiles).writeStream.foreachBatch(user_staging_sink(spark, lookups, staging_root))
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
