@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumbung.operators.lookups import checked_broadcast
 from lumbung.plans.reports import daily_sales
 from lumbung.sources.schemas import ORDER_STAGING
 from lumbung.sources.store import VersionedStore
@@ -22,21 +21,18 @@ DAILY_PART = "all"
 def daily_sales_updater(staging_root: str, sales_root: str):
     """An ``on_commit`` hook for the order staging stream that maintains daily sales."""
 
-    def update(spark: SparkSession, fresh: DataFrame, epoch: int) -> None:
+    def update(spark: SparkSession, touched: DataFrame, epoch: int) -> None:
         staging_store = VersionedStore(spark, staging_root)
         sales_store = VersionedStore(spark, sales_root)
         info = sales_store.latest_info()
         if info and info.get("epoch", -1) >= epoch:
             return
-        days = fresh.select("tanggal").distinct()
-        months = sorted(
-            r[0] for r in fresh.select(F.date_format("tanggal", "yyyy-MM").alias("m")).distinct().collect()
-            if r[0] is not None
-        )
-        if not months:
+        touched_days = sorted(r["tanggal"] for r in touched.collect())
+        if not touched_days:
             return
-        staging = staging_store.read_parts(months, ORDER_STAGING)
-        recomputed = daily_sales(staging.join(checked_broadcast(days), "tanggal", "left_semi"))
+        days = F.broadcast(spark.createDataFrame([(day,) for day in touched_days], "tanggal date"))
+        staging = staging_store.read_parts(sorted({f"{day:%Y-%m}" for day in touched_days}), ORDER_STAGING)
+        recomputed = daily_sales(staging.join(days, "tanggal", "left_semi"))
         old = sales_store.read_parts([DAILY_PART])
         merged = recomputed if old is None else old.join(days, "tanggal", "left_anti").unionByName(recomputed)
         sales_store.publish({DAILY_PART: merged}, info={"epoch": epoch})
