@@ -8,7 +8,7 @@ from lumbung.sources.schemas import ORDER_STAGING, USER_STAGING
 from lumbung.sources.store import VersionedStore
 from lumbung.sources.tables import load_sources
 from lumbung.streaming.sales import DAILY_PART, daily_sales_updater
-from lumbung.streaming.staging import read_stream, start_order_staging_stream, start_user_staging_stream
+from lumbung.streaming.staging import read_stream, start_order_staging_stream, start_user_staging_stream, table_stream
 
 
 def multiset(df):
@@ -94,3 +94,22 @@ def test_a_replayed_epoch_finishes_the_sales_update_after_a_stop(spark, small_di
     assert multiset(VersionedStore(spark, staging_root).read_parts(None, ORDER_STAGING)) == multiset(expected)
     assert multiset(VersionedStore(spark, sales_root).read(DAILY_PART)) == multiset(daily_sales(expected))
     assert calls == [0, 0]
+
+
+def test_small_files_share_a_micro_batch_and_a_profile_sent_again_replaces_the_old_one(spark, small_dir, scratch):
+    src = load_sources(spark, small_dir)
+    split_into_files(src.app_users, f"{scratch}/in/app_users.parquet", 3, "id")
+    split_into_files(src.user_profiles, f"{scratch}/in/user_profiles.parquet", 3, "user_id")
+    store = VersionedStore(spark, f"{scratch}/staging")
+
+    def run():
+        users, profiles = (table_stream(spark, f"{scratch}/in", table) for table in ("app_users", "user_profiles"))
+        start_user_staging_stream(spark, users, profiles, src, f"{scratch}/staging", f"{scratch}/ck").awaitTermination()
+
+    run()
+    assert store.commits().select("commit").distinct().count() == 1
+    moved = src.user_profiles.where("user_id % 2 = 0").withColumn("address", F.lit("a"))
+    moved.write.mode("append").parquet(f"{scratch}/in/user_profiles.parquet")
+    run()
+    now = src.user_profiles.where("user_id % 2 = 1").unionByName(moved)
+    assert multiset(store.read_parts(None, USER_STAGING)) == multiset(user_staging(src.replace(user_profiles=now)))
