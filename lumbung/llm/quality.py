@@ -3,7 +3,8 @@
 Two fixed rules reject very short and very repetitive texts. Beyond them, an
 isolation forest, grown on good documents, separates each document from them by
 random splits of its rule statistics: the fewer splits it takes, the odder it is. The path
-length below which documents are rejected is calibrated on labelled rows.
+length below which documents are rejected is calibrated on all labelled rows. Every
+good one of them takes part in a tree.
 """
 
 from __future__ import annotations
@@ -17,15 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.llm.arrays import Block, Words, blocks, find_words, mix, shingles, word_hashes
+from lumbung.operators.components import stored
+from lumbung.session import new_run_dir
 
 WINDOW = 3  # words that must recur together
 MIN_WORDS = 50
 MAX_REPEATED = 50  # percent of words in recurring windows
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
 
-FOREST_ROWS = 4000  # labelled rows that the forest and its threshold are fitted to, at most
 TREES = 100
-TREE_ROWS = 256
+TREE_ROWS = 256  # rows of a tree, at least; with fewer good rows than all trees need, rows take part in several
+DEPTH = 8
 CLEAN_KEPT = 0.995  # share of the good labelled rows that the threshold must keep
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -111,6 +114,7 @@ class IsolationForest:
     least: float = 0.0
 
     def path_lengths(self, measures: np.ndarray) -> np.ndarray:
+        """The mean path of each row, to three digits."""
         total = np.zeros(len(measures))
         every = np.arange(len(measures))
         for feature, value, path in zip(self.feature, self.value, self.path, strict=True):
@@ -119,7 +123,7 @@ class IsolationForest:
                 right = measures[every, feature[node]] >= value[node]
                 node = np.where(inner, 2 * node + 1 + right, node)
             total += path[node]
-        return total / len(self.feature)
+        return np.round(total / len(self.feature), 3)
 
 
 def _expected_path(rows: int) -> float:
@@ -127,47 +131,71 @@ def _expected_path(rows: int) -> float:
     return 0.0 if rows <= 1 else 2 * (np.log(rows - 1) + 0.5772156649) - 2 * (rows - 1) / rows if rows > 2 else 1.0
 
 
-def grow_forest(measures: np.ndarray, margin: np.ndarray, seed: int = 0) -> IsolationForest:
-    """Trees that split random samples at random values until each row stands alone or the depth is reached.
+def grow_tree(measures: np.ndarray, margin: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(feature, value, path) by node of a tree that splits rows at random values until each stands alone or DEPTH is reached.
 
     Values are drawn from up to ``margin`` beyond the rows' own range, so that a
     document outside the range of all good ones is isolated soon.
     """
     random = np.random.default_rng(seed)
-    depth = int(np.ceil(np.log2(TREE_ROWS)))
-    shape = (TREES, 2 ** (depth + 1) - 1)
-    feature, value, path = np.zeros(shape, dtype=np.int64), np.zeros(shape), np.zeros(shape)
-    for tree in range(TREES):
-        todo = [(0, 0, measures[random.permutation(len(measures))[:TREE_ROWS]])]
-        while todo:
-            node, level, rows = todo.pop()
-            if level == depth or len(rows) <= 1:
-                path[tree, node] = level + _expected_path(len(rows))
-                continue
-            of = random.integers(rows.shape[1])
-            at = random.uniform(rows[:, of].min() - margin[of], rows[:, of].max() + margin[of])
-            right = rows[:, of] >= at
-            feature[tree, node], value[tree, node], path[tree, node] = of, at, np.nan
-            todo += [(2 * node + 1, level + 1, rows[~right]), (2 * node + 2, level + 1, rows[right])]
-    return IsolationForest(feature, value, path)
-
-
-def calibrate(forest: IsolationForest, measures: np.ndarray, good: np.ndarray) -> IsolationForest:
-    """Set the threshold that tells good from bad rows best among those that keep CLEAN_KEPT of the good."""
-    if good.any() and not good.all():
-        paths = forest.path_lengths(measures)
-        cuts = np.unique(paths)
-        kept = len(paths[good]) - np.searchsorted(np.sort(paths[good]), cuts)
-        rejected = np.searchsorted(np.sort(paths[~good]), cuts)
-        right = np.where(kept >= CLEAN_KEPT * good.sum(), kept + rejected, -1)
-        forest.least = float(cuts[np.argmax(right)])
+    size = 2 ** (DEPTH + 1) - 1
+    feature, value, path = np.zeros(size, dtype=np.int64), np.zeros(size), np.zeros(size)
+    todo = [(0, 0, measures)]
+    while todo:
+        node, level, rows = todo.pop()
+        if level == DEPTH or len(rows) <= 1:
+            path[node] = level + _expected_path(len(rows))
+            continue
+        of = random.integers(rows.shape[1])
+        at = random.uniform(rows[:, of].min() - margin[of], rows[:, of].max() + margin[of])
+        right = rows[:, of] >= at
+        feature[node], value[node], path[node] = of, at, np.nan
+        todo += [(2 * node + 1, level + 1, rows[~right]), (2 * node + 2, level + 1, rows[right])]
+    return feature, value, path
+
+
+def grow_forest(rows: DataFrame, margin: np.ndarray, count: int) -> IsolationForest:
+    """A forest grown on all ``count`` rows (doc_id, MEASURES), which are dealt over its trees."""
+    more = TREES * TREE_ROWS // count  # further trees that a row takes part in
+    trees = F.expr(
+        f"""explode(filter(sequence(0, {TREES - 1}), t ->
+            t = pmod(xxhash64(doc_id), {TREES}) or pmod(xxhash64(doc_id, t), {TREES}) < {more})) as tree"""
+    )
+
+    def grow(table: pa.Table) -> pa.Table:
+        tree = table.column("tree")[0].as_py()
+        measures = np.stack([table.column(name).to_numpy() for name in MEASURES], axis=1)
+        nodes = [pa.array([part]) for part in grow_tree(measures, margin, tree)]
+        return pa.Table.from_arrays([pa.array([tree], pa.int32()), *nodes], names=["tree", "feature", "value", "path"])
+
+    grown = rows.select(trees, *MEASURES).groupBy("tree").applyInArrow(
+        grow, "tree int, feature array<long>, value array<double>, path array<double>"
+    )
+    found = sorted(grown.collect())
+    return IsolationForest(*(np.array([row[name] for row in found]) for name in ("feature", "value", "path")))
+
+
+def calibrate(forest: IsolationForest, rows: DataFrame) -> IsolationForest:
+    """Set the threshold that tells good from bad ``rows`` (quality, MEASURES) best among those that keep CLEAN_KEPT of the good."""
+
+    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            measures = np.stack([column.to_numpy() for column in batch.columns[1:]], axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(forest.path_lengths(measures))], names=["quality", "path"])
+
+    # Paths have three digits and are short, so that there are some thousand different ones at most.
+    counted = rows.select("quality", *MEASURES).mapInArrow(paths, "quality int, path double").groupBy("path")
+    found = sorted(counted.agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")).collect())
+    cuts, good, bad = (np.array([row[name] for row in found]) for name in ("path", "good", "bad"))
+    if good.sum() and bad.sum():
+        kept, rejected = good.sum() - np.cumsum(good) + good, np.cumsum(bad) - bad
+        forest.least = float(cuts[np.argmax(np.where(kept >= CLEAN_KEPT * good.sum(), kept + rejected, -1))])
     return forest
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> IsolationForest:
-    """A forest fitted to at most FOREST_ROWS of ``documents`` (doc_id, text) with ``labels`` (doc_id, quality)."""
-    known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FOREST_ROWS))
+    """A forest fitted to all ``documents`` (doc_id, text) that have ``labels`` (doc_id, quality)."""
+    known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,13 +204,12 @@ def fit(documents: DataFrame, labels: DataFrame) -> IsolationForest:
             yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "quality", "passed", *MEASURES])
 
     columns = "doc_id long, quality int, passed boolean, " + ", ".join(f"{name} double" for name in MEASURES)
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "quality", "text")
-    rows = texts.mapInArrow(measured, columns).where("passed").toPandas().sort_values(["doc_id", *MEASURES])
-    if rows.empty:
+    texts = documents.select("doc_id", "text").join(known, "doc_id").select("doc_id", "quality", "text")
+    rows = stored(texts.mapInArrow(measured, columns).where("passed"), f"{new_run_dir(documents.sparkSession, 'quality')}/measures")
+    count, good, *margin = rows.agg(F.count("*"), F.sum("quality"), *(F.stddev_pop(name) for name in MEASURES)).first()
+    if not count:
         return IsolationForest(np.zeros((1, 1), np.int64), np.zeros((1, 1)), np.ones((1, 1)))
-    measures = rows[MEASURES].to_numpy()
-    good = rows["quality"].to_numpy() == 1
-    return calibrate(grow_forest(measures[good] if good.any() else measures, measures.std(axis=0)), measures, good)
+    return calibrate(grow_forest(rows.where("quality = 1") if good else rows, np.array(margin), good or count), rows)
 
 
 def _fails(counts: np.ndarray) -> np.ndarray:

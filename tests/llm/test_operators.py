@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from lumbung.llm import chat, contamination, notices, packing, passages, quality, similarity_join, toxicity, url_rules
@@ -153,6 +154,19 @@ def test_notices_with_errors_and_phrases(spark):
     assert found[4].n_base == found[5].n_base == 0
 
 
+def test_every_labelled_document_counts_for_the_quality_threshold(spark, monkeypatch):
+    """The texts are made up for the test; one in a hundred is labelled as bad."""
+    words = F.expr("concat_ws(' ', transform(sequence(1, 60 + cast(id % 7 as int)), n -> concat('word', n * (id % 11 + 1))))")
+    documents = spark.range(5000).select(F.col("id").alias("doc_id"), words.alias("text"))
+    labels = documents.select("doc_id", F.when(F.col("doc_id") % 100 == 0, 0).otherwise(1).alias("quality"))
+    seen = []
+    calibrate = quality.calibrate
+    monkeypatch.setattr(quality, "calibrate", lambda forest, rows: seen.append(rows.count()) or calibrate(forest, rows))
+    judged = quality.judge_documents(documents, quality.fit(documents, labels)).join(labels, "doc_id")
+    assert seen == [5000]
+    assert judged.where("quality = 1 and kept").count() >= quality.CLEAN_KEPT * 4950
+
+
 def test_quality_counts(spark, documents):
     text = "a b c\n\na b c\nx | y\na b c"
     counts, _ = quality.measure(pa.array([text, None, "", "ü é"]))
