@@ -23,11 +23,10 @@ def six_significant(value: Column) -> Column:
     a million on are written with an exponent.
     """
     size = F.abs(value)
-    decimals = F.when(size == 0, 0)
-    for power in range(5, -5, -1):
-        decimals = decimals.when(size >= 10.0**power, 5 - power)
-    plain = F.replace(F.call_function("format_number", value, decimals.otherwise(0)), F.lit(","), F.lit(""))
-    plain = F.when(F.contains(plain, F.lit(".")), F.regexp_replace(plain, r"\.?0+$", "")).otherwise(plain)
+    # A pattern for each power of ten keeps the expression small enough for Spark to compile it with the rest of its stage.
+    patterns = F.array(*(F.lit("0." + "#" * decimals if decimals else "0") for decimals in range(10, -1, -1)))
+    place = sum(((size >= 10.0**power).cast("int") for power in range(-4, 6)), F.lit(1))
+    plain = F.call_function("format_number", value, F.element_at(patterns, place))
     exponent = F.regexp_replace(F.format_string("%.5e", value), r"\.?0+e", "e")
     return F.when((size == 0) | ((size >= 1e-4) & (size < 999999.5)), plain).otherwise(exponent)
 

@@ -203,23 +203,28 @@ def postal_chain(src: Sources) -> DataFrame:
 
 
 def flatten_users(users: DataFrame, src: Sources, calendar: LocalCalendar = JAKARTA) -> DataFrame:
-    """The user extract for the given (already filtered) users."""
+    """The user extract for the given (already filtered) users.
+
+    Texts are made before the joins: together with the joins and a later sort they
+    would be one method too large for the JVM to compile.
+    """
     u = users.select(
-        F.col("id").alias("user_id"), "bosnet_id", "phone", F.col("referral_by").alias("u_referral_by"), "created_at"
+        F.col("id").alias("user_id"),
+        "bosnet_id",
+        "phone",
+        normalize_code(F.col("referral_by")).alias("referral_by"),
+        calendar.local_date(F.col("created_at")).alias("tanggal_regist"),
     )
     p = src.user_profiles.select(
-        F.col("user_id").alias("p_user_id"), "postal_code_id", "first_name", "last_name", "address", "location"
+        F.col("user_id").alias("p_user_id"),
+        "postal_code_id",
+        full_name(F.col("first_name"), F.col("last_name")).alias("name"),
+        "address",
+        point_to_text(F.col("location")).alias("longlat"),
     )
     x = u.join(p, u.user_id == p.p_user_id, "inner")
     geo = src.cached("postal_chain", ["postal_codes", "regions"], lambda: checked_broadcast(postal_chain(src)))
-    x = x.join(geo, x.postal_code_id == geo.pc_id, "left")
-    out = {
-        "name": full_name(F.col("first_name"), F.col("last_name")),
-        "referral_by": normalize_code(F.col("u_referral_by")),
-        "longlat": point_to_text(F.col("location")),
-        "tanggal_regist": calendar.local_date(F.col("created_at")),
-    }
-    return x.select(*[out[c].alias(c) if c in out else F.col(c) for c in USER_STAGING_COLUMNS])
+    return x.join(geo, x.postal_code_id == geo.pc_id, "left").select(*USER_STAGING_COLUMNS)
 
 
 def users_extract(

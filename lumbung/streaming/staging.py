@@ -110,9 +110,11 @@ def _replace_keys(
     spark: SparkSession, store: VersionedStore, fresh: DataFrame, headers: DataFrame, key: str, day: str, schema: T.StructType, epoch: int
 ) -> None:
     """Replace every staged row of the ``headers``' keys by those in ``fresh``, within the months they fall in."""
-    month = F.date_format(JAKARTA.local_date(F.col("created_at")), "yyyy-MM")
-    touched = sorted(r[0] for r in headers.select(month.alias("m")).distinct().collect())
-    old = store.read_parts(touched, schema)
+    old, snapshot = None, store.snapshot()
+    if snapshot:
+        month = F.date_format(JAKARTA.local_date(F.col("created_at")), "yyyy-MM")
+        touched = sorted(r[0] for r in headers.select(month.alias("m")).distinct().collect())
+        old = store.read_parts(touched, schema, snapshot)
     if old is not None:
         # The touched ids of one micro-batch are mostly few: broadcast them (after a
         # size check) so the untouched rows of old staging are not shuffled.
@@ -157,6 +159,15 @@ def order_staging_sink(
     return sink
 
 
+def latest_profiles(profiles: DataFrame) -> DataFrame:
+    """Arrived profiles, of which one that was sent again replaces the old one.
+
+    They are dealt out by user, so that they need no further shuffle to meet their users.
+    """
+    ranking = [EPOCH, *(c for c in profiles.columns if c not in ("user_id", "id", EPOCH))]
+    return keep_greatest(profiles.repartition("user_id"), ["user_id", "id"], ranking)
+
+
 def user_staging_sink(spark: SparkSession, lookups: Sources, staging_root: str):
     """The foreachBatch function that merges arrived users and profiles into user staging."""
     store = VersionedStore(spark, staging_root)
@@ -167,9 +178,7 @@ def user_staging_sink(spark: SparkSession, lookups: Sources, staging_root: str):
         users, profiles = (batch.where(f"{kind} is not null").select(f"{kind}.*") for kind in ("user", "profile"))
         users, profiles = _current_rows(spark, staging_root, epoch, users, profiles, "user_id")
         users = users.where("created_at is not null")
-        # A profile that was sent again replaces the old one.
-        ranking = [EPOCH, *(c for c in profiles.columns if c not in ("user_id", "id", EPOCH))]
-        src = lookups.replace(user_profiles=keep_greatest(profiles, ["user_id", "id"], ranking))
+        src = lookups.replace(user_profiles=latest_profiles(profiles))
         fresh = reduce_user_rows(flatten_users(users, src))
         _replace_keys(spark, store, fresh, users, "user_id", "tanggal_regist", USER_STAGING, epoch)
 

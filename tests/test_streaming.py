@@ -1,14 +1,17 @@
 """Streams over split source files equal batch staging, including across a restart."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from lumbung.plans.extract import flatten_users
 from lumbung.plans.reports import daily_sales
-from lumbung.plans.staging import order_staging, user_staging
+from lumbung.plans.staging import order_staging, reduce_user_rows, user_staging
 from lumbung.sources.schemas import ORDER_STAGING, USER_STAGING
 from lumbung.sources.store import VersionedStore
 from lumbung.sources.tables import load_sources
 from lumbung.streaming.sales import DAILY_PART, daily_sales_updater
-from lumbung.streaming.staging import read_stream, start_order_staging_stream, start_user_staging_stream, table_stream
+from lumbung.streaming.staging import EPOCH, latest_profiles, read_stream, start_order_staging_stream, start_user_staging_stream, table_stream
 
 
 def multiset(df):
@@ -113,3 +116,15 @@ def test_small_files_share_a_micro_batch_and_a_profile_sent_again_replaces_the_o
     run()
     now = src.user_profiles.where("user_id % 2 = 1").unionByName(moved)
     assert multiset(store.read_parts(None, USER_STAGING)) == multiset(user_staging(src.replace(user_profiles=now)))
+
+
+def test_arrived_users_and_profiles_are_shuffled_once_each(spark, small_dir):
+    src = load_sources(spark, small_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        profiles = latest_profiles(src.user_profiles.withColumn(EPOCH, F.lit(0)))
+        rows = reduce_user_rows(flatten_users(src.app_users, src.replace(user_profiles=profiles)))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"Exchange hashpartitioning\((?:p_)?user_id#", plan)) == 2
