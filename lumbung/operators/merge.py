@@ -32,7 +32,9 @@ def _ranked_union(history: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return keep_greatest(tagged, keys, ranking=ranking, output=columns)
 
 
-def upsert(history: DataFrame, batch: DataFrame, keys: Sequence[str], history_keyed: bool = False) -> DataFrame:
+def upsert(
+    history: DataFrame, batch: DataFrame, keys: Sequence[str], history_keyed: bool = False, day: str | None = None
+) -> DataFrame:
     """History and batch merged on ``keys`` (NULL equal to NULL); batch rows win whole.
 
     ``history_keyed`` says history already holds one row per key, as staging
@@ -40,19 +42,36 @@ def upsert(history: DataFrame, batch: DataFrame, keys: Sequence[str], history_ke
     range of the first key can change. The rest pass through a plain filter, so
     a daily merge, whose new ids lie close together, shuffles about a day's rows
     and not all of staging. The range costs one small job over the batch.
+
+    ``day`` names a column that a key mostly keeps, such as its order's day. Then
+    only history rows within the batch's days are shuffled, also where ids of all
+    days are mixed. A look at the other rows' keys comes first: if the batch holds
+    one of them, its day has changed, and the whole id range is merged.
     """
     columns = history.columns
     if not history_keyed:
         return _ranked_union(history, batch, keys)
     first = F.col(keys[0])
-    low, high = batch.agg(F.min(first), F.max(first)).first()
+    since = F.lit(None) if day is None else F.col(day)
+    low, high, first_day, last_day = batch.agg(F.min(first), F.max(first), F.min(since), F.max(since)).first()
     within = first.isNull()
     if low is not None:
         within = within | first.between(low, high)
+    if first_day is not None:
+        near = F.coalesce(F.col(day).between(first_day, last_day), F.lit(True))
+        if _shared_keys(history.where(within & ~near), batch, keys).isEmpty():
+            within = within & near
     untouched = history.where(~within).select(*columns)
     return untouched.unionByName(_ranked_union(history.where(within), batch, keys))
 
 
+def _shared_keys(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The history rows' keys that the batch holds too, NULL equal to NULL."""
+    held = checked_broadcast(batch.select(*(F.col(k).alias(f"new_{k}") for k in keys)).distinct())
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys))
+    return history.select(*keys).join(held, same, "left_semi")
+
+
 def replace_groups(history: DataFrame, rows: DataFrame, changed: DataFrame, key: str) -> DataFrame:
     """History with every group of ``key`` that ``changed`` names replaced by its rows in ``rows``, or by none.
 

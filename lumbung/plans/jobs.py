@@ -86,6 +86,11 @@ def covered_until(day) -> dict:
     return {"covered": [[FIRST_DAY.isoformat(), as_date(day).isoformat()]]}
 
 
+def _day_column(schema) -> str:
+    """The local day of a staged row: its order's, or its customer's registration."""
+    return "tanggal" if "tanggal" in schema.names else "tanggal_regist"
+
+
 def covered_days(store: VersionedStore, schema, snapshot: dict | None = None) -> list[tuple[dt.date, dt.date]]:
     """The ranges of local days that a staging table holds in full, in order.
 
@@ -98,8 +103,7 @@ def covered_days(store: VersionedStore, schema, snapshot: dict | None = None) ->
         return []
     if "covered" in info:
         return [(as_date(first), as_date(last)) for first, last in info["covered"]]
-    day = "tanggal" if "tanggal" in schema.names else "tanggal_regist"
-    latest = store.read_parts(None, schema, snapshot).agg(F.max(day)).first()[0]
+    latest = store.read_parts(None, schema, snapshot).agg(F.max(_day_column(schema))).first()[0]
     return [] if latest is None else [(FIRST_DAY, latest - ONE_DAY)]
 
 
@@ -141,8 +145,8 @@ def _stage(spark, landing_root, dataset, batch, staging_root, schema, keys, appe
     if appending:
         merged, keyed_after = append(history, incoming), False
     else:
-        # A keyed staging only reshuffles the id range of the batch.
-        merged, keyed_after = upsert(history, incoming, keys, history_keyed=keyed), True
+        # A keyed staging only reshuffles the days of the batch.
+        merged, keyed_after = upsert(history, incoming, keys, history_keyed=keyed, day=_day_column(schema)), True
     info = {"batch": batch, "keyed": keyed_after} | _covered_with(covered_days(store, schema, snapshot), batch)
     info |= _merged_changes(store, snapshot)
 
@@ -265,7 +269,7 @@ def stage_orders_by_month(spark: SparkSession, landing_root: str, batch: str, st
     history = store.read_parts(touched, ORDER_STAGING, snapshot)
     if history is None:
         history = incoming.limit(0)
-    merged = upsert(history, incoming, ORDER_KEY, history_keyed=keyed).withColumn("month", month)
+    merged = upsert(history, incoming, ORDER_KEY, history_keyed=keyed, day="tanggal").withColumn("month", month)
     if touched:
         info = {"batch": batch, "keyed": keyed} | _covered_with(covered_days(store, ORDER_STAGING, snapshot), batch)
         store.publish_split(merged, "month", touched, info=info)

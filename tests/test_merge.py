@@ -1,3 +1,5 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from lumbung.operators.dedup import keep_greatest
@@ -103,5 +105,26 @@ def test_keyed_history_outside_the_batch_range_is_not_shuffled(spark, scratch):
     assert merged.count() == 1001 and merged.where("subtotal = 2").count() == 2
 
 
+def test_keyed_history_of_other_days_is_not_shuffled_where_ids_are_mixed(spark):
+    schema = "order_id long, product_id long, tanggal date, subtotal int"
+    keys = ["order_id", "product_id"]
+    h = spark.range(1000).selectExpr("id AS order_id", "id AS product_id", "date_add(DATE '2024-01-01', int(id % 100)) AS tanggal", "1 AS subtotal")
+    day = dt.date(2024, 1, 6)
+    b = spark.createDataFrame([(5, 5, day, 2), (905, 905, day, 2), (1001, None, day, 2)], schema)
+    merged = upsert(h, b, keys, history_keyed=True, day="tanggal")
+    assert rows_nullsafe(merged) == rows_nullsafe(upsert(h, b, keys))
+    filters = [line for line in merged._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Filter" in line]
+    assert sum("2024-01-06" in line for line in filters) == 2
+
+
+def test_keyed_merge_replaces_rows_whose_day_changed(spark):
+    schema = "order_id long, product_id long, tanggal date, subtotal int"
+    old, new = dt.date(2024, 1, 1), dt.date(2024, 1, 9)
+    h = spark.createDataFrame([(1, 10, old, 1), (2, None, old, 1), (3, 30, None, 1), (4, 40, new, 1)], schema)
+    b = spark.createDataFrame([(1, 10, new, 2), (2, None, new, 2), (4, 41, new, 2)], schema)
+    keys = ["order_id", "product_id"]
+    assert rows_nullsafe(upsert(h, b, keys, history_keyed=True, day="tanggal")) == rows_nullsafe(upsert(h, b, keys))
+
+
 def rows_nullsafe(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
