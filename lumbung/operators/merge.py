@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumbung.operators.dedup import keep_greatest
@@ -32,9 +32,7 @@ def _ranked_union(history: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return keep_greatest(tagged, keys, ranking=ranking, output=columns)
 
 
-def upsert(
-    history: DataFrame, batch: DataFrame, keys: Sequence[str], history_keyed: bool = False, day: str | None = None
-) -> DataFrame:
+def upsert(history: DataFrame, batch: DataFrame, keys: Sequence[str], history_keyed: bool = False, day: str | None = None) -> DataFrame:
     """History and batch merged on ``keys`` (NULL equal to NULL); batch rows win whole.
 
     ``history_keyed`` says history already holds one row per key, as staging
@@ -45,26 +43,48 @@ def upsert(
 
     ``day`` names a column that a key mostly keeps, such as its order's day. Then
     only history rows within the batch's days are shuffled, also where ids of all
-    days are mixed. A look at the other rows' keys comes first: if the batch holds
-    one of them, its day has changed, and the whole id range is merged.
+    days are mixed (see ``days_to_merge``).
     """
     columns = history.columns
     if not history_keyed:
         return _ranked_union(history, batch, keys)
-    first = F.col(keys[0])
-    since = F.lit(None) if day is None else F.col(day)
-    low, high, first_day, last_day = batch.agg(F.min(first), F.max(first), F.min(since), F.max(since)).first()
-    within = first.isNull()
-    if low is not None:
-        within = within | first.between(low, high)
-    if first_day is not None:
-        near = F.coalesce(F.col(day).between(first_day, last_day), F.lit(True))
-        if _shared_keys(history.where(within & ~near), batch, keys).isEmpty():
-            within = within & near
+    days = None if day is None else days_to_merge(history, batch, keys, day)
+    if days is not None:
+        within = _within(day, days)
+    else:
+        first = F.col(keys[0])
+        low, high = batch.agg(F.min(first), F.max(first)).first()
+        within = first.isNull() if low is None else first.isNull() | first.between(low, high)
     untouched = history.where(~within).select(*columns)
     return untouched.unionByName(_ranked_union(history.where(within), batch, keys))
 
 
+def upsert_days(history: DataFrame, batch: DataFrame, keys: Sequence[str], day: str, days: tuple) -> DataFrame:
+    """The merged rows of the given ``days_to_merge`` alone; all other rows of history stay as they are."""
+    return _ranked_union(history.where(_within(day, days)), batch, keys)
+
+
+def _within(day: str, days: tuple) -> Column:
+    return F.lit(False) if days[0] is None else F.coalesce(F.col(day).between(*days), F.lit(False))
+
+
+def days_to_merge(history: DataFrame, batch: DataFrame, keys: Sequence[str], day: str) -> tuple | None:
+    """The first and last ``day`` of a batch, if merging it into keyed history changes rows of these days only.
+
+    None if a key of the batch is staged under another day, or has none: then any row may change.
+    An empty batch has the days (None, None).
+    """
+    first = F.col(keys[0])
+    low, high, first_day, last_day, unknown = batch.agg(
+        F.min(first), F.max(first), F.min(day), F.max(day), F.count_if(F.col(day).isNull())
+    ).first()
+    if unknown:
+        return None
+    days = (first_day, last_day)
+    near = first.isNull() if low is None else first.isNull() | first.between(low, high)
+    return days if _shared_keys(history.where(near & ~_within(day, days)), batch, keys).isEmpty() else None
+
+
 def _shared_keys(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The history rows' keys that the batch holds too, NULL equal to NULL."""
     held = checked_broadcast(batch.select(*(F.col(k).alias(f"new_{k}") for k in keys)).distinct())

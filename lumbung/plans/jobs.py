@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumbung.functions.calendar import JAKARTA, as_date, ntz_literal
-from lumbung.operators.merge import append, replace_groups, upsert
+from lumbung.operators.merge import append, days_to_merge, replace_groups, upsert, upsert_days
 from lumbung.plans.extract import order_extract_sql, order_lines_extract, user_extract_sql, users_extract
 from lumbung.plans.revisions import MERGE_CHANGED_ORDERS_SQL, ORDERS_CHANGED_AFTER_LANDING_SQL
 from lumbung.plans.revisions import Position, changed_order_lines, last_position, latest_states, newer, staged_states
@@ -142,22 +142,25 @@ def _stage(spark, landing_root, dataset, batch, staging_root, schema, keys, appe
     keyed = history is not None and _is_keyed(store, snapshot)
     if history is None:  # no staging yet: the batch alone, reduced the same way
         history = incoming.limit(0)
-    if appending:
-        merged, keyed_after = append(history, incoming), False
-    else:
-        # A keyed staging only reshuffles the days of the batch.
-        merged, keyed_after = upsert(history, incoming, keys, history_keyed=keyed, day=_day_column(schema)), True
-    info = {"batch": batch, "keyed": keyed_after} | _covered_with(covered_days(store, schema, snapshot), batch)
+    day = _day_column(schema)
+    days = days_to_merge(history, incoming, keys, day) if keyed and not appending else None
+    info = {"batch": batch, "keyed": not appending} | _covered_with(covered_days(store, schema, snapshot), batch)
     info |= _merged_changes(store, snapshot)
 
     def with_counts(written: dict[str, DataFrame]) -> dict:
-        # Row counts come from the file footers; only the batch's keys are counted anew.
+        # Staged rows are counted from footers or days alone; only the batch's keys are counted anew.
         staged, rows = written[STAGING_PART].count(), incoming.count() if appending else incoming.select(*keys).distinct().count()
         before = history.count() if keyed or appending else history.select(*keys).distinct().count()
         added = staged - before
         return info | {"rows_added": added, "rows_replaced": rows - added, "rows_staged": staged}
 
-    commit = store.publish({STAGING_PART: merged}, info=with_counts)
+    if days is not None and not store.is_scattered(STAGING_PART, snapshot):
+        # Only the days of the batch are merged and written; the others stay in their files.
+        merged = upsert_days(history, incoming, keys, day, days)
+        commit = store.publish_range(STAGING_PART, merged, day, *days, info=with_counts, snapshot=snapshot)
+    else:
+        merged = append(history, incoming) if appending else upsert(history, incoming, keys, history_keyed=keyed, day=day if days else None)
+        commit = store.publish({STAGING_PART: merged}, info=with_counts)
     return store.read_version(STAGING_PART, commit, schema)
 
 

@@ -186,9 +186,10 @@ def build_mart(
     facts = {fact_lines: partial(fact_lines, keyed=keyed), narrow_fact_lines: partial(narrow_fact_lines, keyed=keyed)}
     parts = {name: facts.get(builder, builder)(staging if which == 1 else second) for name, builder, which in tables}
     store = VersionedStore(spark, target_root)
-    commit = store.publish(parts)
+    store.publish(parts)
+    snapshot = store.snapshot()
     counts = [
-        store.read_version(name, commit).agg(F.count(F.lit(1)).alias("row_count")).select(
+        store.read(name, snapshot=snapshot).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
         for name, _, _ in tables

@@ -5,9 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from lumbung.operators.merge import changed_rows, replace_groups
+from lumbung.operators.merge import changed_rows, days_to_merge, replace_groups, upsert
 from lumbung.plans import jobs
 from lumbung.plans.revisions import last_position, latest_states, total_periods, totals_as_of
+from lumbung.plans.staging import order_staging
 from lumbung.sources.store import VersionedStore
 from lumbung.sources.tables import load_revisions, load_sources
 
@@ -142,3 +143,39 @@ def test_merging_a_batch_again_adds_no_rows(spark, small_dir, scratch):
     first, again = sorted(jobs.staging_history(spark, f"{scratch}/staging").collect())
     assert first.rows_added == first.rows_staged == again.rows_replaced == again.rows_staged > 0
     assert first.rows_replaced == again.rows_added == 0 and first.first_day == dt.date(2024, 2, 1)
+
+
+def test_a_merge_writes_only_its_days(spark, small_dir, scratch):
+    src, staging = load_sources(spark, small_dir), f"{scratch}/staging"
+    jobs.initial_load_orders(spark, src, staging, last_day="2024-02-10")
+    for day in ("2024-02-11", "2024-02-12", "2024-02-11"):
+        out = jobs.stage_orders(spark, f"{scratch}/landing", jobs.land_orders(spark, src, f"{scratch}/landing", day), staging)
+    store = VersionedStore(spark, staging)
+    written = spark.read.parquet(store.latest()[jobs.STAGING_PART][0])
+    assert {str(r.tanggal) for r in written.select("tanggal").distinct().collect()} == {"2024-02-11"}
+    assert multiset(out) == multiset(order_staging(src).where("tanggal <= date'2024-02-12'"))
+    assert store.prune(1) == 1 and multiset(store.read(jobs.STAGING_PART)) == multiset(out)  # the replaced 11th alone
+
+
+def test_ranges_replace_only_their_rows(spark, scratch):
+    def rows(*found):
+        return spark.createDataFrame([(dt.date(2024, 1, day) if day else None, key) for day, key in found], "day date, key long")
+
+    store = VersionedStore(spark, scratch)
+    store.publish({"t": rows((1, 1), (2, 2), (3, 3), (None, 4))})
+    store.publish_range("t", rows((2, 20), (3, 30)), "day", dt.date(2024, 1, 2), dt.date(2024, 1, 3))
+    middle = store.publish_range("t", rows((3, 31), (4, 41)), "day", dt.date(2024, 1, 3), dt.date(2024, 1, 4))
+    store.publish_range("t", rows(), "day", None, None)
+    assert sorted(r.key for r in store.read("t").collect()) == [1, 4, 20, 31, 41]
+    assert sorted(r.key for r in store.read_version("t", middle).collect()) == [1, 4, 20, 31, 41]
+    assert store.prune(1) == 0  # every folder still holds rows of the newest version
+
+
+def test_a_key_staged_under_another_day_is_replaced(spark):
+    day = dt.date(2024, 1, 1)
+    history = spark.createDataFrame([(1, day, "old"), (2, None, "old"), (3, day, "old")], "id long, day date, v string")
+    for key in (1, 2):
+        batch = spark.createDataFrame([(key, dt.date(2024, 1, 5), "new")], "id long, day date, v string")
+        assert days_to_merge(history, batch, ["id"], "day") is None
+        merged = upsert(history, batch, ["id"], history_keyed=True, day="day")
+        assert {r.id: r.v for r in merged.collect()} == {1: "old", 2: "old", 3: "old"} | {key: "new"}
