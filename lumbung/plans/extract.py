@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from lumbung.functions.calendar import JAKARTA, LocalCalendar, as_date
 from lumbung.functions.columns import full_name, normalize_code, point_to_text
-from lumbung.operators.lookups import checked_broadcast
+from lumbung.operators.lookups import MAX_BROADCAST_ROWS, checked_broadcast
 from lumbung.sources.schemas import ORDER_STAGING_COLUMNS, USER_STAGING_COLUMNS
 from lumbung.sources.tables import Sources, load_sources
 
@@ -172,14 +172,25 @@ def order_lines_extract(
     first (a small aggregate over the pushed-down day filter) and pushed into
     the lines scan as ``order_id BETWEEN lo AND hi``. Lines are stored in the
     order they were written, so Parquet skips the row groups of other days
-    instead of reading the whole history for one day. The filter only removes
-    lines that could not join, so the result is the same either way.
+    instead of reading the whole history for one day. Where ids of all days are
+    mixed, the range holds most lines. So lines, users and profiles are also
+    filtered by the selected orders, if these are few enough to be broadcast,
+    before any join shuffles them. The filters only remove rows that could not
+    join, so the result is the same either way.
     """
     orders = src.shop_orders.where(calendar.created_between(F.col("created_at"), first, last))
     if prune_lines:
-        lo, hi = orders.agg(F.min("id"), F.max("id")).first()
+        lo, hi, count = orders.agg(F.min("id"), F.max("id"), F.count("*")).first()
         lines = src.order_lines.where(F.col("order_id").between(lo, hi)) if lo is not None else src.order_lines.limit(0)
         src = src.replace(order_lines=lines)
+        if 0 < count <= MAX_BROADCAST_ROWS:
+            chosen = F.broadcast(orders.select(F.col("id").alias("chosen")))
+            buyers = F.broadcast(orders.select(F.col("user_id").alias("buyer")))
+            src = src.replace(
+                order_lines=lines.join(chosen, F.col("order_id") == F.col("chosen"), "left_semi"),
+                app_users=src.app_users.join(buyers, F.col("id") == F.col("buyer"), "left_semi"),
+                user_profiles=src.user_profiles.join(buyers, F.col("user_id") == F.col("buyer"), "left_semi"),
+            )
     return flatten_orders(orders, src, calendar)
 
 

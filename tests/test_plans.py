@@ -42,3 +42,9 @@ def test_staging_reuses_the_order_partitioning_of_the_line_join(spark, small_dir
     assert window < union
     assert not any("Exchange" in line for line in lines[window:union])
     assert "SortMergeJoin" in text and ", Inner" in text
+
+
+def test_a_day_joins_only_its_own_lines_and_customers(spark, small_dir):
+    text = plan_text(order_lines_extract(load_sources(spark, small_dir), "2024-03-10", "2024-03-10"))
+    for key in ("order_id", "id", "user_id"):
+        assert any(f"BroadcastHashJoin [{key}#" in line and "LeftSemi" in line for line in text.split("\n"))
