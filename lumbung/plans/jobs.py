@@ -286,9 +286,9 @@ def split_staging_by_month(spark: SparkSession, staging: DataFrame, staging_root
     merges leave untouched keys in place.
     """
     month = F.date_format(F.col("tanggal"), "yyyy-MM")
-    months = sorted(r[0] for r in staging.select(month.alias("m")).distinct().collect() if r[0] is not None)
     store = VersionedStore(spark, staging_root)
-    store.publish_split(staging.withColumn("month", month), "month", months, info={"keyed": keyed})
+    # The months are found in what was written, so that staging is computed once.
+    store.publish_split(staging.where("tanggal is not null").withColumn("month", month), "month", None, info={"keyed": keyed})
 
 
 def initial_load_orders(spark: SparkSession, src: Sources, staging_root: str, last_day=None) -> DataFrame:

@@ -135,6 +135,19 @@ def test_monthly_staging_rewrites_only_touched_months(spark, small_dir, scratch)
     assert multiset(out) == multiset(expected)
 
 
+def test_splitting_staging_by_month_computes_it_once(spark, small_dir, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    staging = order_staging(load_sources(spark, small_dir))
+    jobs.split_staging_by_month(spark, staging.mapInArrow(counted, staging.schema), f"{scratch}/staging", keyed=True)
+    assert seen.value == VersionedStore(spark, f"{scratch}/staging").read_parts().count() > 0
+
+
 def test_upsert_after_an_append_reduces_the_whole_table(spark, small_dir, scratch):
     from lumbung.plans.staging import user_staging
 
