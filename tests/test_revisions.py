@@ -168,7 +168,8 @@ def test_ranges_replace_only_their_rows(spark, scratch):
     store.publish_range("t", rows(), "day", None, None)
     assert sorted(r.key for r in store.read("t").collect()) == [1, 4, 20, 31, 41]
     assert sorted(r.key for r in store.read_version("t", middle).collect()) == [1, 4, 20, 31, 41]
-    assert store.prune(1) == 0  # every folder still holds rows of the newest version
+    assert store.prune(2) == 0 and len(store.versions()) == 2  # every folder still holds rows of the newest version
+    assert sorted(r.key for r in store.read("t").collect()) == [1, 4, 20, 31, 41]
 
 
 def test_a_key_staged_under_another_day_is_replaced(spark):
