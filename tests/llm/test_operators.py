@@ -90,6 +90,30 @@ def test_passages_of_common_sentences(spark):
     assert passages_of(spark, texts) == {(20, 10)}
 
 
+@pytest.mark.parametrize("holders", [1, 64])
+def test_changed_passages_of_common_sentences(spark, monkeypatch, holders):
+    monkeypatch.setattr(passages, "MOST_HOLDERS", holders)
+    a, b = "Zuri " + prose(50, 29).lower(), "Zuri " + prose(51, 29).lower()
+    parts = {1: (a,), 2: (b,), 10: (a, "first", b), 15: (a,), 16: (b,), 20: (a, "second", b), 25: (a,), 26: (b,), 30: (a, "third", b)}
+    texts = {key: " ".join([prose(key + 400, 30), *own, prose(key + 500, 30)]) for key, own in parts.items()}
+    found = passages_of(spark, texts)
+    assert {doc for doc, _ in found} == {20, 30} and (20, 10) in found and {kept for _, kept in found} <= {10, 20}
+
+
+def test_changed_passages_equal_a_comparison_of_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(passages, "MOST_HOLDERS", 2)
+    chosen, sentences = random.Random(8), [prose(600 + n, 22) for n in range(6)]
+    texts = {}
+    for key in range(60):
+        own = " ".join(chosen.sample(sentences, 3)).split(" ")
+        for place in chosen.sample(range(len(own)), 4):
+            own[place] = f"new{key}"
+        texts[key] = " ".join([prose(key + 700, 20), *own, prose(key + 800, 20)])
+    hashes = [text for text, _, _ in passages._hashed(pa.array(list(texts.values())))]
+    expected = {key for key in texts if any(passages.shared_runs(hashes[key], hashes[other]) for other in range(key))}
+    assert {doc for doc, _ in passages_of(spark, texts)} == expected and len(expected) < len(texts)
+
+
 def test_items_are_found_with_changes(spark, documents):
     item = prose(2, 70)[40:260]
     changed = item[:50] + "q" + item[52:120] + item[121:]
