@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,12 +51,13 @@ def upsert(history: DataFrame, batch: DataFrame, keys: Sequence[str], history_ke
         return _ranked_union(history, batch, keys)
     days = None if day is None else days_to_merge(history, batch, keys, day)
     if days is not None:
-        within = _within(day, days)
+        within, outside = _within(day, days), _outside(day, days)
     else:
         first = F.col(keys[0])
         low, high = batch.agg(F.min(first), F.max(first)).first()
         within = first.isNull() if low is None else first.isNull() | first.between(low, high)
-    untouched = history.where(~within).select(*columns)
+        outside = ~within
+    untouched = history.where(outside).select(*columns)
     return untouched.unionByName(_ranked_union(history.where(within), batch, keys))
 
 
@@ -65,7 +67,40 @@ def upsert_days(history: DataFrame, batch: DataFrame, keys: Sequence[str], day:
 
 
 def _within(day: str, days: tuple) -> Column:
-    return F.lit(False) if days[0] is None else F.coalesce(F.col(day).between(*days), F.lit(False))
+    """For filters: a NULL day isn't within. A plain comparison lets Parquet skip files of other days."""
+    return F.lit(False) if days[0] is None else F.col(day).between(*days)
+
+
+def _outside(day: str, days: tuple) -> Column:
+    """All rows but those ``_within``, the ones without a day included."""
+    return F.lit(True) if days[0] is None else F.col(day).isNull() | ~F.col(day).between(*days)
+
+
+class MergeScope(NamedTuple):
+    """What merging a batch into keyed history changes."""
+
+    days: tuple | None  # see days_to_merge
+    added: int  # keys of the batch that history lacks
+    replaced: int  # keys of the batch that history holds
+
+
+def merge_scope(history: DataFrame, batch: DataFrame, keys: Sequence[str], day: str) -> MergeScope:
+    """The days, and the numbers of keys, that merging a batch into keyed history changes.
+
+    The batch's keys are counted together with their range and days. Then they are
+    looked up once in the rows of history near them, of which only keys and days are read.
+    """
+    held = batch.groupBy(*keys).agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.count_if(F.col(day).isNull()).alias("unknown"))
+    count, low, high, first_day, last_day, unknown = held.agg(
+        F.count("*"), F.min(keys[0]), F.max(keys[0]), F.min("first_day"), F.max("last_day"), F.sum("unknown")
+    ).first()
+    if not count:
+        return MergeScope((None, None), 0, 0)
+    first, days = F.col(keys[0]), (first_day, last_day)
+    near = first.isNull() if low is None else first.isNull() | first.between(low, high)
+    shared = _shared_keys(history.where(near).select(*keys, day), batch, keys, count)
+    replaced, elsewhere = shared.agg(F.count("*"), F.count_if(_outside(day, days))).first()
+    return MergeScope(None if unknown or elsewhere else days, count - replaced, replaced)
 
 
 def days_to_merge(history: DataFrame, batch: DataFrame, keys: Sequence[str], day: str) -> tuple | None:
@@ -74,22 +109,14 @@ def days_to_merge(history: DataFrame, batch: DataFrame, keys: Sequence[str], day
     None if a key of the batch is staged under another day, or has none: then any row may change.
     An empty batch has the days (None, None).
     """
-    first = F.col(keys[0])
-    low, high, first_day, last_day, unknown = batch.agg(
-        F.min(first), F.max(first), F.min(day), F.max(day), F.count_if(F.col(day).isNull())
-    ).first()
-    if unknown:
-        return None
-    days = (first_day, last_day)
-    near = first.isNull() if low is None else first.isNull() | first.between(low, high)
-    return days if _shared_keys(history.where(near & ~_within(day, days)), batch, keys).isEmpty() else None
+    return merge_scope(history, batch, keys, day).days
 
 
-def _shared_keys(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The history rows' keys that the batch holds too, NULL equal to NULL."""
-    held = checked_broadcast(batch.select(*(F.col(k).alias(f"new_{k}") for k in keys)).distinct())
+def _shared_keys(history: DataFrame, batch: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """The history rows whose keys are among the batch's ``count`` different ones, NULL equal to NULL."""
+    held = checked_broadcast(batch.select(*(F.col(k).alias(f"new_{k}") for k in keys)).distinct(), rows=count)
     same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys))
-    return history.select(*keys).join(held, same, "left_semi")
+    return history.join(held, same, "left_semi")
 
 
 def replace_groups(history: DataFrame, rows: DataFrame, changed: DataFrame, key: str) -> DataFrame:

@@ -15,13 +15,14 @@ Folders:
 from __future__ import annotations
 
 import datetime as dt
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumbung.functions.calendar import JAKARTA, as_date, ntz_literal
-from lumbung.operators.merge import append, days_to_merge, replace_groups, upsert, upsert_days
+from lumbung.operators.merge import MergeScope, append, merge_scope, replace_groups, upsert, upsert_days
 from lumbung.plans.extract import order_extract_sql, order_lines_extract, user_extract_sql, users_extract
 from lumbung.plans.revisions import MERGE_CHANGED_ORDERS_SQL, ORDERS_CHANGED_AFTER_LANDING_SQL
 from lumbung.plans.revisions import Position, changed_order_lines, last_position, latest_states, newer, staged_states
@@ -134,6 +135,14 @@ def _is_keyed(store: VersionedStore, snapshot: dict | None = None) -> bool:
     return bool(info and info.get("keyed") is True)
 
 
+def _counts_after(scope: MergeScope, history: DataFrame, snapshot: dict) -> dict:
+    """What a merge into keyed staging records: its rows before, as their own commit recorded or else counted, and the keys added."""
+    _commit, _path, info = snapshot[STAGING_PART]
+    before = json.loads(info or "{}").get("rows_staged")
+    before = history.count() if before is None else before
+    return {"rows_added": scope.added, "rows_replaced": scope.replaced, "rows_staged": before + scope.added}
+
+
 def _stage(spark, landing_root, dataset, batch, staging_root, schema, keys, appending=False) -> DataFrame:
     incoming = landing.read_landed(spark, landing_root, dataset, batch, schema)
     store = VersionedStore(spark, staging_root)
@@ -143,24 +152,25 @@ def _stage(spark, landing_root, dataset, batch, staging_root, schema, keys, appe
     if history is None:  # no staging yet: the batch alone, reduced the same way
         history = incoming.limit(0)
     day = _day_column(schema)
-    days = days_to_merge(history, incoming, keys, day) if keyed and not appending else None
+    scope = merge_scope(history, incoming, keys, day) if keyed and not appending else None
+    days = scope.days if scope else None
     info = {"batch": batch, "keyed": not appending} | _covered_with(covered_days(store, schema, snapshot), batch)
     info |= _merged_changes(store, snapshot)
 
     def with_counts(written: dict[str, DataFrame]) -> dict:
-        # Staged rows are counted from footers or days alone; only the batch's keys are counted anew.
         staged, rows = written[STAGING_PART].count(), incoming.count() if appending else incoming.select(*keys).distinct().count()
-        before = history.count() if keyed or appending else history.select(*keys).distinct().count()
+        before = history.count() if appending else history.select(*keys).distinct().count()
         added = staged - before
         return info | {"rows_added": added, "rows_replaced": rows - added, "rows_staged": staged}
 
+    record = info | _counts_after(scope, history, snapshot) if scope else with_counts
     if days is not None and not store.is_scattered(STAGING_PART, snapshot):
         # Only the days of the batch are merged and written; the others stay in their files.
         merged = upsert_days(history, incoming, keys, day, days)
-        commit = store.publish_range(STAGING_PART, merged, day, *days, info=with_counts, snapshot=snapshot)
+        commit = store.publish_range(STAGING_PART, merged, day, *days, info=record, snapshot=snapshot)
     else:
         merged = append(history, incoming) if appending else upsert(history, incoming, keys, history_keyed=keyed, day=day if days else None)
-        commit = store.publish({STAGING_PART: merged}, info=with_counts)
+        commit = store.publish({STAGING_PART: merged}, info=record)
     return store.read_version(STAGING_PART, commit, schema)
 
 

@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lumbung.operators.dedup import keep_greatest
-from lumbung.operators.merge import append, pair_with_history, rows_absent_from_batch, upsert
+from lumbung.operators.merge import append, merge_scope, pair_with_history, rows_absent_from_batch, upsert, upsert_days
 
 ORDER = "order_id long, product_id long, subtotal int"
 USER = "user_id long, bosnet_id string, name string"
@@ -126,5 +126,30 @@ def test_keyed_merge_replaces_rows_whose_day_changed(spark):
     assert rows_nullsafe(upsert(h, b, keys, history_keyed=True, day="tanggal")) == rows_nullsafe(upsert(h, b, keys))
 
 
+def test_scope_counts_added_and_replaced_keys(spark):
+    schema = "order_id long, product_id long, tanggal date"
+    old, new, keys = dt.date(2024, 1, 1), dt.date(2024, 1, 9), ["order_id", "product_id"]
+    h = spark.createDataFrame([(1, 10, old), (2, None, new), (3, 30, None), (None, None, new)], schema)
+    b = spark.createDataFrame([(2, None, new), (2, None, new), (2, 20, new), (None, None, new)], schema)
+    assert merge_scope(h, b, keys, "tanggal") == ((new, new), 1, 2)
+    assert merge_scope(h, b.limit(0), keys, "tanggal") == ((None, None), 0, 0)
+    unknown = spark.createDataFrame([(2, None, None), (7, 70, new)], schema)
+    assert merge_scope(h, unknown, keys, "tanggal") == (None, 1, 1)
+    assert merge_scope(h, spark.createDataFrame([(1, 10, new), (3, 30, new)], schema), keys, "tanggal") == (None, 0, 2)
+
+
+def test_a_merge_by_day_skips_files_of_other_days(spark, scratch):
+    schema = "order_id long, product_id long, tanggal date"
+    day, keys = dt.date(2024, 1, 9), ["order_id", "product_id"]
+    rows = [(1, 10, dt.date(2024, 1, 1)), (2, 20, day), (3, 30, None)]
+    spark.createDataFrame(rows, schema).write.parquet(scratch)
+    b = spark.createDataFrame([(2, 20, day), (4, 40, day)], schema)
+    merged = upsert_days(spark.read.parquet(scratch), b, keys, "tanggal", (day, day))
+    pushed = [line for line in merged._jdf.queryExecution().toString().split("\n") if "PushedFilters" in line]
+    assert any("GreaterThanOrEqual(tanggal,2024-01-09)" in line for line in pushed)
+    assert rows_nullsafe(merged) == [(2, 20, day), (4, 40, day)]
+    assert len(rows_nullsafe(upsert(spark.read.parquet(scratch), b, keys, history_keyed=True, day="tanggal"))) == 4
+
+
 def rows_nullsafe(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)

@@ -145,6 +145,19 @@ def test_merging_a_batch_again_adds_no_rows(spark, small_dir, scratch):
     assert first.rows_replaced == again.rows_added == 0 and first.first_day == dt.date(2024, 2, 1)
 
 
+@pytest.mark.parametrize("recorded", [True, False])
+def test_a_merge_records_how_many_rows_are_staged(spark, small_dir, scratch, recorded):
+    src, staging = load_sources(spark, small_dir), f"{scratch}/staging"
+    loaded = jobs.initial_load_orders(spark, src, staging, last_day="2024-02-10")
+    if not recorded:  # staging whose last commit doesn't say how many rows it has
+        VersionedStore(spark, staging).publish({jobs.STAGING_PART: loaded}, info={"keyed": True})
+    batch = jobs.land_orders(spark, src, f"{scratch}/landing", "2024-02-08", "2024-02-14")
+    merged = jobs.stage_orders(spark, f"{scratch}/landing", batch, staging)
+    last = max(jobs.staging_history(spark, staging).collect())
+    assert last.rows_staged == merged.count() == loaded.count() + last.rows_added
+    assert last.rows_replaced == loaded.where("tanggal >= '2024-02-08'").count() > 0
+
+
 def test_a_merge_writes_only_its_days(spark, small_dir, scratch):
     src, staging = load_sources(spark, small_dir), f"{scratch}/staging"
     jobs.initial_load_orders(spark, src, staging, last_day="2024-02-10")
