@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -244,13 +243,12 @@ def staging_version_totals(spark: SparkSession, staging_root: str) -> DataFrame:
     """(commit_no, rows_staged, line_subtotal) of each version of order staging that can still be read, from its own rows."""
     store = VersionedStore(spark, staging_root)
     numbers = {commit: number for number, commit in enumerate(sorted(r["commit"] for r in store.commits().select("commit").distinct().collect()), 1)}
-    totals = [
-        store.read_version(STAGING_PART, commit, ORDER_STAGING).agg(
-            F.lit(numbers[commit]).alias("commit_no"), F.count("*").alias("rows_staged"), F.sum("subtotal").alias("line_subtotal")
-        )
-        for commit, _ in store.versions()
-    ]
-    return reduce(DataFrame.unionByName, totals)
+    kept = [commit for commit, _ in store.versions()]
+    rows = store.read_versions(STAGING_PART, kept, ORDER_STAGING)
+    totals = rows.groupBy("commit").agg(F.count("*").alias("rows_staged"), F.sum("subtotal").alias("line_subtotal"))
+    versions = spark.createDataFrame([(commit, numbers[commit]) for commit in kept], "commit string, commit_no int")
+    # A version without rows has a total, too.
+    return versions.join(totals, "commit", "left").select("commit_no", F.coalesce("rows_staged", F.lit(0)).alias("rows_staged"), "line_subtotal")
 
 
 def stage_users(spark: SparkSession, landing_root: str, batch: str, staging_root: str) -> DataFrame:

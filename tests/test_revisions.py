@@ -9,6 +9,7 @@ from lumbung.operators.merge import changed_rows, days_to_merge, replace_groups,
 from lumbung.plans import jobs
 from lumbung.plans.revisions import last_position, latest_states, total_periods, totals_as_of
 from lumbung.plans.staging import order_staging
+from lumbung.sources.schemas import ORDER_STAGING
 from lumbung.sources.store import VersionedStore
 from lumbung.sources.tables import load_revisions, load_sources
 
@@ -185,6 +186,30 @@ def test_ranges_replace_only_their_rows(spark, scratch):
     assert sorted(r.key for r in store.read("t").collect()) == [1, 4, 20, 31, 41]
 
 
+def test_several_versions_are_read_from_each_folder_once(spark, scratch):
+    def rows(*found):
+        return spark.createDataFrame([(dt.date(2024, 1, day) if day else None, key) for day, key in found], "day date, key long")
+
+    store = VersionedStore(spark, scratch)
+    commits = [store.publish({"t": rows((1, 1), (2, 2), (3, 3), (None, 4), (None, 4))})]
+    commits += [store.publish_range("t", rows((2, 20)), "day", dt.date(2024, 1, 2), dt.date(2024, 1, 2))]
+    commits += [store.publish_range("t", rows((3, 30), (3, 30)), "day", dt.date(2024, 1, 3), dt.date(2024, 1, 3))]
+    found = store.read_versions("t", commits)
+    for commit in commits:
+        assert multiset(found.where(found.commit == commit).drop("commit")) == multiset(store.read_version("t", commit))
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == len(commits)
+    assert {r.commit for r in store.read_versions("t", commits[1:]).collect()} == set(commits[1:])
+
+
+def test_totals_of_versions_include_empty_ones(spark, scratch):
+    row = {field.name: None for field in ORDER_STAGING} | {"tanggal": dt.date(2024, 1, 1), "order_id": 1}
+    one = spark.createDataFrame([tuple(row.values())], ORDER_STAGING)
+    store = VersionedStore(spark, scratch)
+    for rows in (one.limit(0), one):
+        store.publish({jobs.STAGING_PART: rows})
+    assert sorted(tuple(r) for r in jobs.staging_version_totals(spark, scratch).collect()) == [(1, 0, None), (2, 1, None)]
+
+
 def test_a_key_staged_under_another_day_is_replaced(spark):
     day = dt.date(2024, 1, 1)
     history = spark.createDataFrame([(1, day, "old"), (2, None, "old"), (3, day, "old")], "id long, day date, v string")
