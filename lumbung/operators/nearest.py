Nearest neighbours: compare an owner with as many places however dense they lie

Symptom: nearest_other_customer took more and more time per customer as customers lay closer together.
Evidence: Search cubes came in steps of eight, so ten times the customers in the same area meant up to ten times the comparisons for each; every point was also copied to 27 cubes twice, and all compared pairs were shuffled to find the winners.
Fix: The first search radius now follows how densely places lie. A point goes only to the cubes its radius touches, and winners are looked for within the distance already found. Results are unchanged.
Effect: at 1 GB of input CPU 1418 -> 505 s, shuffle 9.27 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.06 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 371 -> 225 MB; at 6 GB of input CPU 6061 -> 1163 s, shuffle 31.48 -> 7.88 GB, spill 1.20 -> 0.00 GB, read 5.39 -> 6.66 GB, longest task 96 -> 10 s, peak JVM execution memory of a task 919 -> 369 MB; with hot keys, at 1 GB of input CPU 1430 -> 517 s, shuffle 9.27 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.06 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 371 -> 225 MB.

@@ -2,15 +2,18 @@
 
 Points are placed in space, so that neither the date line nor the poles need
 care, and space is cut into cubes. An owner is compared only with points in
-the cubes around its own. If one lies within a cube's edge, nothing outside can
-be nearer and the owner is done; the others go on with larger cubes. As they
-have no neighbour within the smaller edge, only a few of them fit near any
+the cubes that a radius around its own touches. If one lies within the radius, nothing
+outside can be nearer and the owner is done; the others go on with a larger radius. As they
+have no neighbour within the smaller one, only a few of them fit near any
 cube, so each round compares each point with a few owners at most, however dense the
-points are elsewhere.
+points are elsewhere. The first radius follows how densely the points lie, so an
+owner is compared with about as many of them in a large table as in a small one.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +23,11 @@ from lumbung.session import new_run_dir
 
 RADIUS_KM = 6371.0
 SAME_KM = 1e-6  # points within a millimetre count as equally far
-EDGES_KM = [4e-6 * 8**step for step in range(12)]  # the last cube holds the whole globe
-PAIRS_PER_POINT = 64  # comparisons that the first round may cost for each point, on average
+EDGES_KM = [4e-6 * 8**step for step in range(12)]  # cubes in which places are counted; the last are larger than the globe
+PLACES_PER_CUBE = 16  # in the first round, around each place on average
 
 _SPACE = ["px", "py", "pz"]
+_CUBE = ["cx", "cy", "cz"]
 
 
 def _in_space(points: DataFrame) -> DataFrame:
@@ -38,15 +42,18 @@ def _in_space(points: DataFrame) -> DataFrame:
     )
 
 
-def _cell(edge: float, dx=0, dy=0, dz=0) -> Column:
-    steps = zip(_SPACE, (dx, dy, dz), strict=True)
-    return F.struct(*((F.floor(F.col(axis) / F.lit(edge)) + F.lit(step)).alias(axis[1]) for axis, step in steps))
+def _in_cubes(points: DataFrame, edge: float) -> DataFrame:
+    """Adds the cube that holds each point."""
+    return points.withColumns({cube: F.floor(F.col(axis) / edge) for axis, cube in zip(_SPACE, _CUBE, strict=True)})
 
 
-def _around(edge: float) -> Column:
-    """The cube of a point and the 26 that touch it."""
-    steps = (-1, 0, 1)
-    return F.explode(F.array(*(_cell(edge, dx, dy, dz) for dx in steps for dy in steps for dz in steps)))
+def _in_reach(points: DataFrame, reach: Column, edge: float) -> DataFrame:
+    """Each point once for every cube that lies within ``reach`` kilometres of it on each axis."""
+    points = _in_space(points).withColumn("reach", reach)
+    for axis, cube in zip(_SPACE, _CUBE, strict=True):
+        low, high = (F.floor((F.col(axis) + side * F.col("reach")) / edge) for side in (-1, 1))
+        points = points.withColumn(cube, F.explode(F.sequence(low, high)))
+    return points.drop("reach", *_SPACE)
 
 
 def great_circle_km(x: Column, y: Column, other_x: Column, other_y: Column) -> Column:
@@ -56,21 +63,29 @@ def great_circle_km(x: Column, y: Column, other_x: Column, other_y: Column) -> C
     return 2 * RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(half)))
 
 
-def _pairs(searching: DataFrame, places: DataFrame, edge: float) -> DataFrame:
-    """(owner, other, km): owners beside the others at every place in the cubes around theirs."""
-    near = searching.select("owner", "x", "y", _around(edge).alias("cell"))
-    here = places.select(F.col("x").alias("there_x"), F.col("y").alias("there_y"), "one", "two", _cell(edge).alias("cell"))
+def _pairs(searching: DataFrame, reach: Column, places: DataFrame, edge: float) -> DataFrame:
+    """The searching points with every place in the cubes within ``reach``: its owner ``other`` and the distance ``km``."""
+    here = _in_cubes(places, edge).select(F.col("x").alias("there_x"), F.col("y").alias("there_y"), "one", "two", *_CUBE)
     other = F.when(F.col("one") != F.col("owner"), F.col("one")).otherwise(F.col("two"))
     km = great_circle_km(F.col("x"), F.col("y"), F.col("there_x"), F.col("there_y"))
-    return near.join(here, "cell").select("owner", other.alias("other"), km.alias("km")).where("other is not null")
+    near = _in_reach(searching, reach, edge).join(here, _CUBE)
+    return near.withColumns({"other": other, "km": km}).where("other is not null")
+
 
+def _first_edge(places: DataFrame) -> float:
+    """The edge of cubes that hold about ``PLACES_PER_CUBE`` places.
 
-def _first_round(places: DataFrame) -> int:
-    """The largest cubes in which comparing all points stays cheap, by the points counted in each cube."""
-    sizes = F.explode(F.array(*(F.struct(F.lit(n).alias("round"), _cell(edge).alias("cell")) for n, edge in enumerate(EDGES_KM))))
-    counted = places.select(sizes.alias("at")).groupBy("at").agg(F.count("*").alias("n"))
-    costs = counted.groupBy("at.round").agg(F.sum(F.expr("cast(n as double) * n")).alias("pairs"), F.sum("n").alias("points"))
-    return max([row["round"] for row in costs.collect() if row["pairs"] <= PAIRS_PER_POINT * row["points"]], default=0)
+    Places are counted in ever smaller cubes, so that each count shuffles few rows.
+    Between two sizes, the number is taken to grow as a power of the edge.
+    """
+    larger = None
+    for edge in reversed(EDGES_KM):
+        cubes = _in_cubes(places, edge).groupBy(*_CUBE).agg(F.count("*").cast("double").alias("n"))
+        number = cubes.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] or 0
+        if number <= PLACES_PER_CUBE:
+            return edge if larger is None else edge * 8 ** (math.log(PLACES_PER_CUBE / number) / math.log(larger / number))
+        larger = number
+    return EDGES_KM[0]
 
 
 def nearest_others(points: DataFrame, folder: str | None = None) -> DataFrame:
@@ -91,35 +106,35 @@ def nearest_others(points: DataFrame, folder: str | None = None) -> DataFrame:
     places = stored(_in_space(places), f"{folder}/places")
 
     # Owners that share a place: the distance is 0, and the least owner within a millimetre of any of their places wins.
-    owned = points.join(places.select("x", "y", F.col("two").isNotNull().alias("shared")), ["x", "y"])
-    sharing = owned.groupBy("owner").agg(F.max("shared").alias("shared"))
-    owned = stored(owned.drop("shared").join(sharing, "owner"), f"{folder}/owned")
+    occupied = places.where("two is not null").select("x", "y")
+    sharing = points.join(occupied, ["x", "y"], "left_semi").select("owner").distinct().withColumn("shared", F.lit(True))
+    owned = stored(points.join(sharing, "owner", "left"), f"{folder}/owned")
     shared = owned.where("shared")
-    spots = _in_space(shared.select("x", "y").distinct())
-    around = spots.select(F.struct("x", "y").alias("spot"), "x", "y", _around(EDGES_KM[0]).alias("cell"))
-    here = places.select(F.col("x").alias("there_x"), F.col("y").alias("there_y"), F.explode(F.array("one", "two")).alias("other"), _cell(EDGES_KM[0]).alias("cell"))
+    spots = shared.select("x", "y").distinct().withColumn("spot", F.struct("x", "y"))
+    around = _in_reach(spots, F.lit(2 * SAME_KM), EDGES_KM[0])
+    here = _in_cubes(places, EDGES_KM[0]).select(F.col("x").alias("there_x"), F.col("y").alias("there_y"), F.explode(F.array("one", "two")).alias("other"), *_CUBE)
     km = great_circle_km(F.col("x"), F.col("y"), F.col("there_x"), F.col("there_y"))
-    close = around.join(here.where("other is not null"), "cell").where(km <= SAME_KM).select("spot", "other").distinct()
+    close = around.join(here.where("other is not null"), _CUBE).where(km <= SAME_KM).select("spot", "other").distinct()
     close = first_in_groups(close, ["spot"], ["other"], 2)
     found = shared.select("owner", F.struct("x", "y").alias("spot")).join(close, "spot").where("other <> owner")
     results = [found.groupBy("owner").agg(F.min("other").alias("nearest")).withColumn("km", F.lit(0.0))]
 
-    searching = _in_space(owned.where("not shared").drop("shared"))
-    for number in range(_first_round(places), len(EDGES_KM)):
-        edge = EDGES_KM[number]
-        pairs = _pairs(searching, places, edge)
-        lowest = pairs.groupBy("owner").agg(F.min("km").alias("low"))
-        if number < len(EDGES_KM) - 1:
-            # Points outside the cubes are at least an edge away. The factor allows for rounding.
-            lowest = lowest.where(F.col("low") + SAME_KM <= 0.999 * edge)
-        lowest = stored(lowest, f"{folder}/lowest-{number}")
-        winners = pairs.join(lowest, "owner").where(F.col("km") <= F.col("low") + SAME_KM)
-        winners = winners.groupBy("owner", "low").agg(F.min("other").alias("nearest"))
+    searching = owned.where("shared is null").drop("shared")
+    radius, number = _first_edge(places) / 3, 0
+    while not searching.isEmpty():
+        edge = 3 * radius  # so that what lies within the radius fills one cube or two on each axis
+        lowest = _pairs(searching, F.lit(radius), places, edge).groupBy("owner").agg(F.min("km").alias("low"))
+        # Points outside the cubes are farther than the radius. The factor allows for rounding.
+        lowest = stored(lowest.where(F.col("low") + SAME_KM <= 0.999 * radius), f"{folder}/lowest-{number}")
+        # All that are as near lie within the distance found, for most owners in one cube or two.
+        winners = _pairs(searching.join(lowest, "owner"), F.col("low") + 2 * SAME_KM, places, edge)
+        winners = winners.where(F.col("km") <= F.col("low") + SAME_KM).groupBy("owner", "low").agg(F.min("other").alias("nearest"))
         km = F.when(F.col("low") < SAME_KM, 0.0).otherwise(F.col("low"))
         results.append(stored(winners.select("owner", "nearest", km.alias("km")), f"{folder}/found-{number}"))
         searching = stored(searching.join(lowest, "owner", "left_anti"), f"{folder}/left-{number}")
-        if searching.isEmpty():
-            return _together(results)
+        if radius > 4 * RADIUS_KM:  # all points of the globe were within it
+            break
+        radius, number = 4 * radius, number + 1
     alone = searching.select("owner").distinct().withColumns({"nearest": F.lit(None).cast("long"), "km": F.lit(None).cast("double")})
     return _together([*results, alone])
 

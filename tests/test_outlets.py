@@ -86,6 +86,14 @@ def test_neighbours_equal_a_comparison_of_all_pairs(spark, points):
     assert all(found[o][1] == pytest.approx(d, abs=1e-6) for o, (_, d) in wanted.items())
 
 
+@pytest.mark.parametrize("side", [12, 30, 75])
+def test_an_owner_is_compared_with_as_many_places_however_dense_they_are(spark, side):
+    square = spark.range(side * side).selectExpr("id AS one", f"110 + id % {side} / {side} AS x", f"-7 + int(id / {side}) / {side} AS y")
+    places = nearest._in_space(square)
+    cubes = nearest._in_cubes(places, nearest._first_edge(places)).groupBy("cx", "cy", "cz").count()
+    assert 6 <= cubes.selectExpr("sum(count * count) / sum(count)").first()[0] <= 25
+
+
 def test_unusable_locations_are_left_out(spark):
     users = spark.createDataFrame([(n,) for n in range(1, 9)], "id long")
     places = [(1, (0.0, 0.0)), (2, (0.0, 5.0)), (3, (181.0, 1.0)), (4, (None, 1.0)), (5, None), (6, (-180.0, 90.0)), (7, (float("nan"), 1.0)), (99, (1.0, 1.0))]
